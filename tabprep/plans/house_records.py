@@ -174,3 +174,98 @@ def approx_distinct_zips_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.approx_distinct(both, "regionidcounty", "regionidzip").select(
         "regionidcounty", F.col("distinct").cast("long").alias("zips")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return; the tests compare each job with its statement.
+
+PROJECTED_HOUSE_COLUMNS = """
+SELECT parcelid AS parcel, regionidcounty AS county, yearbuilt AS built, taxvaluedollarcnt AS value
+FROM properties_2017
+"""
+
+HOUSES_WITHOUT_SPARSE_COLUMNS = """
+SELECT * EXCLUDE (buildingclasstypeid, finishedsquarefeet13, basementsqft, storytypeid, yardbuildingsqft26,
+                  architecturalstyletypeid, typeconstructiontypeid, finishedsquarefeet6, pooltypeid10, decktypeid,
+                  pooltypeid2, hashottuborspa, yardbuildingsqft17, taxdelinquencyflag, finishedsquarefeet15,
+                  finishedfloor1squarefeet, finishedsquarefeet50, threequarterbathnbr, pooltypeid7, poolcnt,
+                  numberofstories, airconditioningtypeid, garagecarcnt, regionidneighborhood)
+FROM properties_2016
+"""
+
+BUILDING_QUALITY_KNOWN = """
+SELECT parcelid, buildingqualitytypeid IS NOT NULL AS target_known FROM properties_2016
+"""
+
+SALES_JOINED_TO_HOUSES = """
+SELECT p.*, t.logerror, t.transactiondate
+FROM properties_2016 p JOIN transactions_2016 t ON p.parcelid = t.parcelid
+"""
+
+CATEGORY_CODES_WITH_SENTINEL = """
+SELECT parcelid,
+       coalesce(buildingqualitytypeid, 404) AS buildingqualitytypeid,
+       coalesce(heatingorsystemtypeid, 404) AS heatingorsystemtypeid,
+       coalesce(propertylandusetypeid, 404) AS propertylandusetypeid,
+       coalesce(regionidcity, 404) AS regionidcity,
+       coalesce(regionidzip, 404) AS regionidzip,
+       coalesce(regionidcounty, 404) AS regionidcounty
+FROM properties_2016
+"""
+
+HEATING_CODE_FREQUENCIES = """
+SELECT heatingorsystemtypeid AS value, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM properties_2016 WHERE heatingorsystemtypeid IS NOT NULL GROUP BY heatingorsystemtypeid
+"""
+
+HEATING_CODE_CUMULATIVE_COUNTS = """
+WITH c AS (
+  SELECT heatingorsystemtypeid AS value, count(*) AS n
+  FROM properties_2016 WHERE heatingorsystemtypeid IS NOT NULL GROUP BY heatingorsystemtypeid
+)
+SELECT value, n,
+       CAST(sum(n) OVER (ORDER BY n, value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative,
+       sum(n) OVER (ORDER BY n, value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / sum(n) OVER () AS cumulative_share
+FROM c
+"""
+
+FIRST_TWENTY_HOUSES = """
+SELECT parcelid, regionidcity, yearbuilt, taxvaluedollarcnt FROM properties_2017 ORDER BY parcelid LIMIT 20
+"""
+
+HOUSE_COLUMN_SUMMARIES = """
+SELECT 'yearbuilt' AS column_name, count(yearbuilt) AS count, avg(yearbuilt) AS mean,
+       CASE WHEN count(yearbuilt) >= 2 THEN stddev_samp(yearbuilt) END AS stddev,
+       CAST(min(yearbuilt) AS DOUBLE) AS min, CAST(max(yearbuilt) AS DOUBLE) AS max
+FROM properties_2016
+UNION ALL
+SELECT 'taxamount', count(taxamount), avg(taxamount),
+       CASE WHEN count(taxamount) >= 2 THEN stddev_samp(taxamount) END,
+       CAST(min(taxamount) AS DOUBLE), CAST(max(taxamount) AS DOUBLE)
+FROM properties_2016
+UNION ALL
+SELECT 'calculatedfinishedsquarefeet', count(calculatedfinishedsquarefeet), avg(calculatedfinishedsquarefeet),
+       CASE WHEN count(calculatedfinishedsquarefeet) >= 2 THEN stddev_samp(calculatedfinishedsquarefeet) END,
+       CAST(min(calculatedfinishedsquarefeet) AS DOUBLE), CAST(max(calculatedfinishedsquarefeet) AS DOUBLE)
+FROM properties_2016
+"""
+
+_LAND_USE_RANKS = """
+WITH c AS (
+  SELECT propertylandusetypeid AS code, count(*) AS n
+  FROM properties_2017 WHERE propertylandusetypeid IS NOT NULL GROUP BY propertylandusetypeid
+),
+r AS (
+  SELECT code, row_number() OVER (ORDER BY n DESC, CAST(code AS VARCHAR)) - 1 AS idx FROM c
+)
+"""
+
+LAND_USE_FREQUENCY_INDEX = _LAND_USE_RANKS + """
+SELECT p.parcelid, p.propertylandusetypeid,
+       CAST(coalesce(r.idx, (SELECT count(*) FROM c)) AS DOUBLE) AS landuse_index
+FROM properties_2017 p LEFT JOIN r ON p.propertylandusetypeid = r.code
+"""
+
+LAND_USE_INDEX_DECODED = _LAND_USE_RANKS + """
+SELECT CAST(idx AS INTEGER) AS landuse_index, code AS propertylandusetypeid FROM r
+"""

@@ -303,3 +303,48 @@ def impute_tree_job(spark: SparkSession, base_dir: str) -> DataFrame:
     filled = tree_fill(tables.properties(spark, base_dir, 2016))
     return filled.select(P.PARCEL_KEY, F.col(P.TREE_TARGET).cast("int"))
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): the
+# date-split regression in closed form.  With two features a, b and population
+# (co)variances S over the training rows, the least-squares weights are
+# wa = (Say*Sbb - Sby*Sab) / (Saa*Sbb - Sab^2) and wb symmetrically.
+DATE_SPLIT_TWO_FEATURE_REGRESSION = """
+WITH pooled AS (
+  SELECT t.logerror AS y, t.transactiondate < DATE '2017-01-01' AS is_train,
+         CASE WHEN isnan(p.calculatedfinishedsquarefeet) THEN NULL ELSE p.calculatedfinishedsquarefeet END AS a0,
+         CASE WHEN isnan(p.bedroomcnt) THEN NULL ELSE p.bedroomcnt END AS b0
+  FROM transactions_2016 t JOIN properties_2016 p ON p.parcelid = t.parcelid
+  UNION ALL
+  SELECT t.logerror, t.transactiondate < DATE '2017-01-01',
+         CASE WHEN isnan(p.calculatedfinishedsquarefeet) THEN NULL ELSE p.calculatedfinishedsquarefeet END,
+         CASE WHEN isnan(p.bedroomcnt) THEN NULL ELSE p.bedroomcnt END
+  FROM transactions_2017 t JOIN properties_2017 p ON p.parcelid = t.parcelid
+),
+filled AS (
+  SELECT is_train, y,
+         coalesce(a0, avg(a0) OVER (PARTITION BY is_train)) AS a,
+         coalesce(b0, avg(b0) OVER (PARTITION BY is_train)) AS b
+  FROM pooled
+),
+stats AS (
+  SELECT count(*) AS n, avg(a) AS ma, avg(b) AS mb, avg(y) AS my,
+         var_pop(a) AS saa, var_pop(b) AS sbb, covar_pop(a, b) AS sab, covar_pop(a, y) AS say, covar_pop(b, y) AS sby
+  FROM filled WHERE is_train
+),
+coef AS (
+  SELECT *, (say * sbb - sby * sab) / (saa * sbb - sab * sab) AS wa,
+            (sby * saa - say * sab) / (saa * sbb - sab * sab) AS wb
+  FROM stats
+),
+scored AS (
+  SELECT f.y, c.my + c.wa * (f.a - c.ma) + c.wb * (f.b - c.mb) AS p
+  FROM filled f CROSS JOIN coef c WHERE NOT f.is_train
+)
+SELECT (SELECT n FROM coef) AS n_train, count(*) AS n_test,
+       sqrt(avg((p - y) * (p - y))) AS rmse, avg(abs(p - y)) AS mae,
+       var_pop(p) + (avg(p) - avg(y)) * (avg(p) - avg(y)) AS explained_variance,
+       avg((p - y) * (p - y)) AS mse,
+       CASE WHEN var_pop(y) > 0 THEN 1 - avg((p - y) * (p - y)) / var_pop(y) END AS r2
+FROM scored
+"""

@@ -154,3 +154,14 @@ def revenue_by_city_group_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def regression_report(holdout: Holdout) -> DataFrame:
     """Five error metrics of the mixed model on the held-out rows."""
     return metrics.regression_metrics(holdout.predictions, LABEL, "prediction_mixed")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the job above returns; the tests compare the job with it.
+
+REVENUE_BY_CITY_GROUP_AND_TYPE = """
+SELECT city_group, type, count(*) AS n, avg(revenue) AS mean_revenue,
+       CASE WHEN count(*) >= 2 THEN stddev_samp(revenue) END AS stddev_revenue,
+       min(revenue) AS min_revenue, max(revenue) AS max_revenue
+FROM restaurants GROUP BY city_group, type
+"""

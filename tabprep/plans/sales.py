@@ -131,3 +131,72 @@ def approx_logerror_quantiles_job(spark: SparkSession, base_dir: str) -> DataFra
 def sample_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """A seeded Bernoulli tenth of the 2017 sale rows; copies decide independently."""
     return sample_rows(tables.transactions(spark, base_dir, 2017), 0.10, seed=42)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return; the tests compare each job with its statement.
+
+_BOTH_SALE_TABLES = """
+(SELECT 2016 AS period, parcelid, logerror, transactiondate FROM transactions_2016
+ UNION ALL
+ SELECT 2017 AS period, parcelid, logerror, transactiondate FROM transactions_2017)
+"""
+
+_BOTH_YEARS_JOINED = """
+(SELECT 2016 AS period, p.regionidcounty, p.propertylandusetypeid, t.logerror
+ FROM transactions_2016 t JOIN properties_2016 p ON p.parcelid = t.parcelid
+ UNION ALL
+ SELECT 2017 AS period, p.regionidcounty, p.propertylandusetypeid, t.logerror
+ FROM transactions_2017 t JOIN properties_2017 p ON p.parcelid = t.parcelid)
+"""
+
+REPEATED_SALES_PER_PARCEL = f"""
+WITH s AS (SELECT DISTINCT parcelid, logerror, transactiondate FROM {_BOTH_SALE_TABLES})
+SELECT parcelid, count(*) AS sales, min(transactiondate) AS first_date, max(transactiondate) AS last_date,
+       max(logerror) - min(logerror) AS logerror_spread
+FROM s GROUP BY parcelid HAVING count(*) >= 2
+"""
+
+SALE_ROWS_DELIVERED_TWICE = f"""
+SELECT period, parcelid, logerror, transactiondate, count(*) AS copies
+FROM {_BOTH_SALE_TABLES} GROUP BY period, parcelid, logerror, transactiondate HAVING count(*) >= 2
+"""
+
+SALES_OUTSIDE_THEIR_PERIOD = """
+SELECT 2016 AS period, parcelid, logerror, transactiondate,
+       CAST(CASE WHEN transactiondate < DATE '2016-01-01' THEN DATE '2016-01-01' - transactiondate
+                 ELSE transactiondate - DATE '2016-12-31' END AS INTEGER) AS days_outside
+FROM transactions_2016 WHERE transactiondate < DATE '2016-01-01' OR transactiondate > DATE '2016-12-31'
+UNION ALL
+SELECT 2017, parcelid, logerror, transactiondate,
+       CAST(CASE WHEN transactiondate < DATE '2017-01-01' THEN DATE '2017-01-01' - transactiondate
+                 ELSE transactiondate - DATE '2017-12-31' END AS INTEGER)
+FROM transactions_2017 WHERE transactiondate < DATE '2017-01-01' OR transactiondate > DATE '2017-12-31'
+"""
+
+SALES_WITHOUT_HOUSE_RECORD = """
+SELECT 2016 AS period, t.parcelid, t.logerror, t.transactiondate FROM transactions_2016 t
+WHERE NOT EXISTS (SELECT 1 FROM properties_2016 p WHERE p.parcelid = t.parcelid)
+UNION ALL
+SELECT 2017, t.parcelid, t.logerror, t.transactiondate FROM transactions_2017 t
+WHERE NOT EXISTS (SELECT 1 FROM properties_2017 p WHERE p.parcelid = t.parcelid)
+"""
+
+MONTHLY_LOGERROR_PROFILE = f"""
+SELECT CAST(date_trunc('month', transactiondate) AS DATE) AS month, count(*) AS sales,
+       avg(logerror) AS mean_logerror, avg(abs(logerror)) AS mean_abs_logerror,
+       CASE WHEN count(*) >= 2 THEN stddev_samp(logerror) END AS stddev_logerror
+FROM {_BOTH_SALE_TABLES} GROUP BY 1
+"""
+
+LOGERROR_BY_COUNTY_AND_YEAR = f"""
+SELECT period, regionidcounty, count(*) AS sales, avg(logerror) AS mean_logerror,
+       avg(abs(logerror)) AS mean_abs_logerror
+FROM {_BOTH_YEARS_JOINED} GROUP BY period, regionidcounty
+"""
+
+LOGERROR_BY_LAND_USE = f"""
+SELECT propertylandusetypeid, count(*) AS sales, avg(logerror) AS mean_logerror,
+       quantile_disc(logerror, 0.5) AS median_logerror, count(*) / sum(count(*)) OVER () AS share
+FROM {_BOTH_YEARS_JOINED} GROUP BY propertylandusetypeid
+"""

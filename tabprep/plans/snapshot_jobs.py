@@ -71,3 +71,24 @@ def unseen_levels_job(spark: SparkSession, base_dir: str) -> DataFrame:
     codes = code_columns(old)
     out = snapshots.unseen_levels(old, new, codes)
     return out.select("column_name", F.col("value").cast("int"), F.col("rows_new").alias("rows_2017"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return; the tests compare each job with its statement.
+
+ASSESSED_VALUE_CHANGE = """
+SELECT a.parcelid, a.taxvaluedollarcnt AS value_2016, b.taxvaluedollarcnt AS value_2017,
+       b.taxvaluedollarcnt - a.taxvaluedollarcnt AS change,
+       CASE WHEN a.taxvaluedollarcnt <> 0 THEN b.taxvaluedollarcnt / a.taxvaluedollarcnt END AS change_ratio
+FROM properties_2016 a JOIN properties_2017 b ON a.parcelid = b.parcelid
+WHERE a.taxvaluedollarcnt IS NOT NULL AND NOT isnan(a.taxvaluedollarcnt)
+  AND b.taxvaluedollarcnt IS NOT NULL AND NOT isnan(b.taxvaluedollarcnt)
+"""
+
+PARCELS_IN_ONE_SNAPSHOT = """
+SELECT parcelid, 'removed' AS status FROM properties_2016
+WHERE parcelid NOT IN (SELECT parcelid FROM properties_2017)
+UNION ALL
+SELECT parcelid, 'added' FROM properties_2017
+WHERE parcelid NOT IN (SELECT parcelid FROM properties_2016)
+"""
