@@ -95,42 +95,101 @@ def impute_mean(df: DataFrame, columns: list[str]) -> DataFrame:
     return fit_mean_fill(df, columns).transform(df)
 
 
+def _array_sql(items: list, element_type: str) -> str:
+    """SQL for a typed array constant built from one text literal.
+
+    Constant folding turns it into a single array literal, so long lists do not
+    add one expression node per element to the plan.
+    """
+    text = ",".join(repr(float(x)) if element_type == "double" else str(int(x)) for x in items)
+    return f"CAST(split('{text}', ',') AS array<{element_type}>)"
+
+
 @dataclass
 class WeightedFill:
     """Learned value distributions of several columns, for frequency-weighted draws.
 
     ``table`` holds, per column and value, the half-open integer range
     [lower, cumulative) of the value among the column's known rows ordered from
-    rarest to commonest; ``stats`` holds (total, distinct) per column.
+    rarest to commonest; ``stats`` holds (total, distinct) per column and
+    ``inline`` the (cumulative, value) lists of the columns with at most
+    ``max_inline_values`` distinct values.
     """
 
     table: DataFrame
     stats: dict[str, tuple[int, int]]
     seed: int
     max_broadcast_rows: int
+    inline: dict[str, tuple[list[int], list[float]]]
+
+    def _draw(self, c: str, key_cols: list[str]):
+        """An integer uniform on [0, total) for the NULL cells of ``c``, else NULL."""
+        total = self.stats[c][0]
+        u = keyed_uniform(self.seed, c, *key_cols)
+        r = F.least(F.floor(u * F.lit(total)).cast("long"), F.lit(total - 1))
+        return F.when(F.col(c).isNull(), r)
+
+    def _inline_lookup(self, c: str) -> F.Column:
+        """Value whose range holds ``r``, found inside the expression (no join).
+
+        The ranges are cut into as many equal buckets as there are values; a bucket
+        names the first value that can hold its draws, so the scan after it meets
+        about two candidates.  The arrays are size-checked literals of the plan.
+        """
+        cumulative, values = self.inline[c]
+        total, k = self.stats[c]
+
+        def holder(r_value: int, start: int) -> int:
+            """0-based index of the value whose range holds ``r_value``, scanning from ``start``."""
+            while cumulative[start] <= r_value:
+                start += 1
+            return start
+
+        starts, lengths = [], []
+        i = 0
+        for b in range(k):
+            first_r = (b * total + k - 1) // k  # smallest r with r * k div total == b
+            last_r = ((b + 1) * total + k - 1) // k - 1
+            i = holder(first_r, i)
+            starts.append(i + 1)
+            lengths.append(holder(last_r, i) - i + 1)
+        # One SQL expression per column keeps plan construction to a single call.
+        r = f"`_r_{c}`"
+        bucket = f"(CAST({r} * {k}L div {total}L AS INT) + 1)"
+        first = f"element_at({_array_sql(starts, 'int')}, {bucket})"
+        length = f"element_at({_array_sql(lengths, 'int')}, {bucket})"
+        window = f"slice({_array_sql(cumulative, 'bigint')}, {first}, {length})"
+        found = f"element_at({_array_sql(values, 'double')}, {first} + size(filter({window}, x -> x <= {r})))"
+        return F.expr(f"CASE WHEN {r} IS NOT NULL THEN {found} END")
 
     def transform(self, df: DataFrame, key_cols: list[str]) -> DataFrame:
         """Fill each NULL with a draw keyed on (seed, column, row key); known values stay.
 
-        A draw is an integer r uniform on [0, total).  The value whose range holds r
-        is found with an equi-join on a bucket of r plus a range condition: each
-        column's ranges are cut into as many buckets as it has values, so a probe
-        meets about two candidate ranges.  The lookup table is broadcast when its
-        row count is under ``max_broadcast_rows``; otherwise it is a shuffle join
-        in which known rows carry spread-out non-matching keys, so no partition
-        collects them.
+        A draw is an integer r uniform on [0, total); the value whose range holds r
+        is the draw.  Small distributions are looked up inside the projection.
+        Larger ones use an equi-join on a bucket of r plus a range condition: the
+        lookup table is broadcast when its row count is under ``max_broadcast_rows``,
+        otherwise shuffled, with known rows carrying spread-out non-matching keys so
+        no partition collects them.
         """
-        out = df
-        fills = {}
-        for i, c in enumerate([c for c in df.columns if c in self.stats]):
+        active = [c for c in df.columns if c in self.stats and self.stats[c][0] > 0]
+        inline = [c for c in active if c in self.inline]
+        joined = [c for c in active if c not in self.inline]
+        # One projection adds every draw and a second looks up the inline values,
+        # so the plan grows by two nodes however many columns are filled.
+        out = df.select("*", *[self._draw(c, key_cols).alias(f"_r_{c}") for c in active])
+        fills = {c: f"_v_{c}" for c in active}
+        out = out.select(
+            "*",
+            *[
+                self._inline_lookup(c).alias(f"_v_{c}")
+                for c in inline
+            ],
+        )
+        for i, c in enumerate(joined):
             total, distinct = self.stats[c]
-            if total == 0:
-                continue
             buckets = max(1, min(distinct, (1 << 62) // max(total, 1)))
-            u = keyed_uniform(self.seed, c, *key_cols)
-            r = F.least(F.floor(u * F.lit(total)).cast("long"), F.lit(total - 1))
-            out = out.withColumn(f"_r{i}", F.when(F.col(c).isNull(), r))
-            bucket = F.expr(f"`_r{i}` * {buckets}L div {total}L")
+            bucket = F.expr(f"`_r_{c}` * {buckets}L div {total}L")
             lookup = (
                 self.table.where(F.col("column_name") == c)
                 .select(
@@ -142,7 +201,7 @@ class WeightedFill:
                     ).alias(f"_b{i}"),
                     F.col("lower").alias(f"_lo{i}"),
                     F.col("cumulative").alias(f"_hi{i}"),
-                    F.col("value").alias(f"_v{i}"),
+                    F.col("value").alias(f"_v_{c}"),
                 )
             )
             if distinct + buckets <= self.max_broadcast_rows:
@@ -153,11 +212,10 @@ class WeightedFill:
                 out = out.withColumn(f"_k{i}", F.coalesce(bucket, spread))
             cond = (
                 (F.col(f"_k{i}") == F.col(f"_b{i}"))
-                & (F.col(f"_r{i}") >= F.col(f"_lo{i}"))
-                & (F.col(f"_r{i}") < F.col(f"_hi{i}"))
+                & (F.col(f"_r_{c}") >= F.col(f"_lo{i}"))
+                & (F.col(f"_r_{c}") < F.col(f"_hi{i}"))
             )
             out = out.join(lookup, on=cond, how="left")
-            fills[c] = f"_v{i}"
         return out.select(
             *[
                 F.coalesce(F.col(c), F.col(fills[c]).cast(data_type(df, c))).alias(c) if c in fills else F.col(c)
@@ -166,11 +224,19 @@ class WeightedFill:
         )
 
 
-def fit_weighted_fill(df: DataFrame, columns: list[str], seed: int = 42, max_broadcast_rows: int = 1_000_000) -> WeightedFill:
+def fit_weighted_fill(
+    df: DataFrame,
+    columns: list[str],
+    seed: int = 42,
+    max_broadcast_rows: int = 1_000_000,
+    max_inline_values: int = 10_000,
+) -> WeightedFill:
     """Learn every column's value counts in one aggregation and their running totals.
 
-    The small distribution table is checkpointed to the shared checkpoint folder so
-    later lookups never recompute the aggregation over the source table.
+    The distribution table is checkpointed to the shared checkpoint folder so later
+    lookups never recompute the aggregation over the source table.  Only the
+    per-column totals, and the value lists of columns with at most
+    ``max_inline_values`` distinct values, reach the driver.
     """
     cols = present(df, columns)
     checkpoint_root(df.sparkSession)
@@ -178,7 +244,14 @@ def fit_weighted_fill(df: DataFrame, columns: list[str], seed: int = 42, max_bro
     stats = {c: (0, 0) for c in cols}
     for r in table.groupBy("column_name").agg(F.max("total").alias("total"), F.count(F.lit(1)).alias("k")).collect():
         stats[r["column_name"]] = (int(r["total"]), int(r["k"]))
-    return WeightedFill(table, stats, seed, max_broadcast_rows)
+    small = [c for c in cols if 0 < stats[c][1] <= max_inline_values]
+    inline: dict[str, tuple[list[int], list[float]]] = {c: ([], []) for c in small}
+    if small:
+        rows = table.where(F.col("column_name").isin(small)).select("column_name", "cumulative", "value").collect()
+        for r in sorted(rows, key=lambda r: (r["column_name"], r["cumulative"])):
+            inline[r["column_name"]][0].append(int(r["cumulative"]))
+            inline[r["column_name"]][1].append(float(r["value"]))
+    return WeightedFill(table, stats, seed, max_broadcast_rows, inline)
 
 
 def impute_weighted(df: DataFrame, columns: list[str], key_cols: list[str], seed: int = 42) -> DataFrame:

@@ -98,13 +98,29 @@ def test_weighted_fill_ignores_partitioning(spark):
     assert one == many
 
 
-def test_weighted_fill_shuffle_path_matches_broadcast_path(spark):
+def test_weighted_fill_lookup_paths_agree(spark):
     df = weighted_input(spark, 3000)
     fitted = impute.fit_weighted_fill(df, ["a", "b"], seed=5)
+    assert set(fitted.inline) == {"a", "b"}
+    inline = fitted.transform(df, ["k"]).orderBy("k").collect()
+    fitted.inline = {}
     broadcast = fitted.transform(df, ["k"]).orderBy("k").collect()
     fitted.max_broadcast_rows = 0
     shuffled = fitted.transform(df, ["k"]).orderBy("k").collect()
-    assert broadcast == shuffled
+    assert inline == broadcast == shuffled
+
+
+def test_weighted_fill_many_values(spark):
+    # Made-up codes with 500 levels of uneven frequency, so buckets span several values.
+    rows = [(i, None if i % 4 == 0 else (i * 7919) % 500 + (i % 3) * 1000) for i in range(20000)]
+    df = spark.createDataFrame(rows, "k long, a int")
+    fitted = impute.fit_weighted_fill(df, ["a"], seed=2)
+    inline = fitted.transform(df, ["k"]).orderBy("k").collect()
+    fitted.inline = {}
+    joined = fitted.transform(df, ["k"]).orderBy("k").collect()
+    assert inline == joined
+    known = {r["a"] for r in df.where(F.col("a").isNotNull()).collect()}
+    assert {r["a"] for r in inline} <= known
 
 
 def test_tree_fill_recovers_planted_rule(spark):
