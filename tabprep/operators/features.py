@@ -45,6 +45,22 @@ def one_hot_codes(df: DataFrame, columns: list[str], suffix: str = "vect") -> Da
     return encoder.fit(df).transform(df)
 
 
+def _fold_unseen(indexed: DataFrame, indexer: StringIndexerModel, columns: list[str]) -> DataFrame:
+    """Fold the unseen-level index k into the reference level k-1.
+
+    The folded column is declared nominal with k values, so the encoder takes its
+    width from the fitted labels instead of scanning the data for the largest index.
+    """
+    folded = []
+    for c, labels in zip(columns, indexer.labelsArray):
+        k = max(len(labels), 1)
+        # A nominal attribute needs two values; a single level is left for the encoder to scan.
+        meta = {"ml_attr": {"type": "nominal", "name": c + "_idx", "vals": list(labels)}} if k >= 2 else {}
+        folded.append(F.least(F.col(c + "_idx"), F.lit(float(k - 1))).alias(c + "_idx", metadata=meta))
+    names = {c + "_idx" for c in columns}
+    return indexed.select(*[F.col(n) for n in indexed.columns if n not in names], *folded)
+
+
 @dataclass
 class CategoryEncoding:
     """Fitted frequency indexing plus one-hot encoding for several string columns.
@@ -58,14 +74,7 @@ class CategoryEncoding:
     columns: list[str]
 
     def transform(self, df: DataFrame) -> DataFrame:
-        indexed = self.indexer.transform(df)
-        sizes = [len(labels) for labels in self.indexer.labelsArray]
-        # Unseen levels (index k) fold into the reference level k-1; the column
-        # metadata is dropped so the encoder's width comes from the fitted data.
-        for c, k in zip(self.columns, sizes):
-            idx = F.col(c + "_idx")
-            indexed = indexed.withColumn(c + "_idx", F.least(idx, F.lit(float(max(k - 1, 0)))).alias(c + "_idx", metadata={}))
-        return self.encoder.transform(indexed)
+        return self.encoder.transform(_fold_unseen(self.indexer.transform(df), self.indexer, self.columns))
 
 
 def fit_category_encoding(df: DataFrame, columns: list[str]) -> CategoryEncoding:
@@ -76,10 +85,7 @@ def fit_category_encoding(df: DataFrame, columns: list[str]) -> CategoryEncoding
         stringOrderType="frequencyDesc",
         handleInvalid="keep",
     ).fit(df)
-    sizes = [len(labels) for labels in indexer.labelsArray]
-    indexed = indexer.transform(df)
-    for c, k in zip(columns, sizes):
-        indexed = indexed.withColumn(c + "_idx", F.least(F.col(c + "_idx"), F.lit(float(max(k - 1, 0)))).alias(c + "_idx", metadata={}))
+    indexed = _fold_unseen(indexer.transform(df), indexer, columns)
     encoder = OneHotEncoder(
         inputCols=[c + "_idx" for c in columns], outputCols=[c + "_enc" for c in columns], dropLast=True
     ).fit(indexed)

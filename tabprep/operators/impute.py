@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tabprep.functions.columns import data_type, present, value_or_null
 from tabprep.functions.random import keyed_uniform
-from tabprep.operators.features import assemble_features, fit_category_encoding
+from tabprep.operators.features import assemble_features
 from tabprep.operators.models import fit_tree_classifier
 from tabprep.operators.profiling import category_counts, cumulative_distribution, null_profile
 from tabprep.session import checkpoint_root
@@ -276,7 +276,7 @@ def impute_tree(
 ) -> DataFrame:
     """Fill NULLs of ``target`` with a classification tree trained where it is known.
 
-    Inputs: ``category_features`` (NULL as ``sentinel``, indexed and one-hot encoded)
+    Inputs: ``category_features`` (NULL as ``sentinel``, indexed as nominal features)
     and ``numeric_features`` (NULL and NaN as means of the known-target rows).  The
     target and its source columns are never inputs.  Every row is scored in the
     same pass that keeps known values, so the table is read once for the fill; the
@@ -307,13 +307,21 @@ def impute_tree(
         train.withColumn(target, F.col(target).cast("string"))
     )
     train = label_indexer.transform(train.withColumn(target, F.col(target).cast("string")))
-    encoding = fit_category_encoding(train, cat_names) if cat_names else None
+    # The codes enter the tree as nominal features (indexed, with an extra level for
+    # codes unseen in training), so the tree splits on sets of levels and the
+    # feature count stays at one per column rather than one per level.
+    indexer = (
+        StringIndexer(inputCols=cat_names, outputCols=[f"{c}_idx" for c in cat_names], handleInvalid="keep").fit(train)
+        if cat_names
+        else None
+    )
+    arity = max([len(labels) + 1 for labels in indexer.labelsArray] if indexer else [0])
 
     def features(part: DataFrame) -> DataFrame:
-        encoded = encoding.transform(part) if encoding is not None else part
-        return assemble_features(encoded, [f"{c}_enc" for c in cat_names] + num_names, "_features")
+        indexed = indexer.transform(part) if indexer is not None else part
+        return assemble_features(indexed, [f"{c}_idx" for c in cat_names] + num_names, "_features")
 
-    tree = fit_tree_classifier(features(train), "_features", "_label", max_depth, max_bins, seed)
+    tree = fit_tree_classifier(features(train), "_features", "_label", max_depth, max(max_bins, arity), seed)
     scored = tree.transform(features(prepare(df)))
     decoded = IndexToString(inputCol="_predicted_index", outputCol="_predicted", labels=label_indexer.labels).transform(scored)
     target_type = data_type(df, target)
