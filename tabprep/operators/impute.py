@@ -317,11 +317,21 @@ def impute_tree(
     )
     arity = max([len(labels) + 1 for labels in indexer.labelsArray] if indexer else [0])
 
+    # The tree needs at least as many training rows as levels per nominal feature;
+    # on smaller samples the indexes are used as ordered codes instead.
+    nominal = arity <= counts["known"]
+    idx_names = {f"{c}_idx" for c in cat_names}
+
     def features(part: DataFrame) -> DataFrame:
         indexed = indexer.transform(part) if indexer is not None else part
+        if not nominal:
+            indexed = indexed.select(
+                *[F.col(n).alias(n, metadata={}) if n in idx_names else F.col(n) for n in indexed.columns]
+            )
         return assemble_features(indexed, [f"{c}_idx" for c in cat_names] + num_names, "_features")
 
-    tree = fit_tree_classifier(features(train), "_features", "_label", max_depth, max(max_bins, arity), seed)
+    bins = max(max_bins, arity) if nominal else max_bins
+    tree = fit_tree_classifier(features(train), "_features", "_label", max_depth, bins, seed)
     scored = tree.transform(features(prepare(df)))
     decoded = IndexToString(inputCol="_predicted_index", outputCol="_predicted", labels=label_indexer.labels).transform(scored)
     target_type = data_type(df, target)
