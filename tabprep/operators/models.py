@@ -42,10 +42,19 @@ class LinearModel:
     label: str
     regression: LinearRegressionModel | None
     constant: float | None = None
+    rows: int = 0
 
     def filled_inputs(self, df: DataFrame) -> list[Column]:
-        """``_x0..`` columns: the used features as double, missing values taking the means."""
-        return [F.coalesce(_clean(c), F.lit(float(self.means[c]))).alias(f"_x{i}") for i, c in enumerate(self.used)]
+        """``_x0..`` columns: the used features as double, missing values taking the means.
+
+        Each input is centred by its training mean.  Fitted values are unchanged,
+        but the solver's sums of squares no longer cancel for features whose mean
+        is large next to their spread (coordinates, years, assessed values).
+        """
+        return [
+            (F.coalesce(_clean(c), F.lit(float(self.means[c]))) - F.lit(float(self.means[c]))).alias(f"_x{i}")
+            for i, c in enumerate(self.used)
+        ]
 
     def transform(self, df: DataFrame, prediction_col: str = "prediction") -> DataFrame:
         """Add ``prediction_col``; the input columns are returned unchanged."""
@@ -62,7 +71,11 @@ class LinearModel:
         return dict(zip(self.used, self.regression.coefficients.toArray().tolist()))
 
     def intercept(self) -> float | None:
-        return self.constant if self.regression is None else float(self.regression.intercept)
+        """Intercept on the original (uncentred) feature scale."""
+        if self.regression is None:
+            return self.constant
+        shift = sum(self.coefficients()[c] * float(self.means[c]) for c in self.used)
+        return float(self.regression.intercept) - shift
 
 
 def fit_linear_regression(
@@ -93,10 +106,10 @@ def fit_linear_regression(
 
     used = [c for i, c in enumerate(feats) if c in kept and not constant_after_fill(i, c)]
     if row["rows"] == 0:
-        return LinearModel(kept, kept_means, [], label, None, None)
+        return LinearModel(kept, kept_means, [], label, None, None, 0)
     if not used:
-        return LinearModel(kept, kept_means, [], label, None, float(row["ybar"]))
-    model = LinearModel(kept, kept_means, used, label, None)
+        return LinearModel(kept, kept_means, [], label, None, float(row["ybar"]), int(row["rows"]))
+    model = LinearModel(kept, kept_means, used, label, None, None, int(row["rows"]))
     prepared = df.select(F.col(label).cast("double").alias("_label"), *model.filled_inputs(df))
     assembled = assemble_features(prepared, [f"_x{i}" for i in range(len(used))], "_features")
     lr = LinearRegression(

@@ -60,10 +60,13 @@ class Evaluation:
     model: models.LinearModel
 
 
-def evaluate(model: models.LinearModel, train: DataFrame, test: DataFrame) -> Evaluation:
-    """Score ``test`` and return (n_train, n_test, rmse, mae, explained_variance, mse, r2)."""
+def evaluate(model: models.LinearModel, test: DataFrame) -> Evaluation:
+    """Score ``test`` and return (n_train, n_test, rmse, mae, explained_variance, mse, r2).
+
+    ``n_train`` is the training row count recorded by the fit's statistics pass.
+    """
     scored = model.transform(test)
-    n_train = train.count()
+    n_train = model.rows
     m = metrics.regression_metrics(scored, P.LABEL, "prediction")
     out = m.select(
         F.lit(n_train).cast("long").alias("n_train"),
@@ -89,7 +92,7 @@ def cross_period_regression(
     test_house = test_house.withColumn("recorded_county", F.col("regionidcounty"))
     test = prepare_dataset(test_house, test_sales, seed)
     model = fit_logerror_model(train)
-    return evaluate(model, train, test)
+    return evaluate(model, test)
 
 
 def cross_period_regression_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,7 +127,7 @@ def prepared_regression(spark: SparkSession, train_path: str, test_path: str) ->
     train = read_csv_inferred(spark, train_path, text_columns=text)
     test = read_csv_inferred(spark, test_path, text_columns=text)
     model = fit_logerror_model(train)
-    return evaluate(model, train, test)
+    return evaluate(model, test)
 
 
 def joined_period(spark: SparkSession, base_dir: str, year: int) -> DataFrame:
@@ -140,7 +143,7 @@ def date_split_regression(
     train = impute.impute_mean(before, features)
     test = impute.impute_mean(after, features)
     model = models.fit_linear_regression(train, features, P.LABEL)
-    return evaluate(model, train, test)
+    return evaluate(model, test)
 
 
 def date_split_regression_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -75,3 +75,28 @@ def test_undefined_metrics_are_null(spark):
     empty = spark.createDataFrame([], "prediction double, logerror double")
     r = metrics.regression_metrics(empty).first()
     assert r["n"] == 0 and all(r[c] is None for c in ["rmse", "mae", "explained_variance", "mse", "r2"])
+
+
+def test_house_model_matches_scaled_numpy(spark, sf001):
+    """The 24-feature logerror model on real joined sales, against a scaled numpy solve."""
+    from tabprep import presets as P
+    from tabprep.plans import housing
+
+    train = housing.joined_period(spark, sf001, 2016)
+    test = housing.joined_period(spark, sf001, 2017)
+    model = housing.fit_logerror_model(train)
+    keys = ["parcelid", "transactiondate", "logerror", "prediction"]
+    tr = model.transform(train).toPandas().sort_values(keys).reset_index(drop=True)
+    te = model.transform(test).toPandas().sort_values(keys).reset_index(drop=True)
+    feats = [c for c in P.REGRESSION_FEATURES if c in tr.columns]
+    x = tr[feats].astype(float)
+    means = x.mean()
+    keep = [c for c in feats if not np.isnan(means[c])]
+    x = x[keep].fillna(means[keep])
+    mu, sd = x.mean(), x.std().replace(0, 1.0)
+    design = np.column_stack([np.ones(len(x))] + [((x[c] - mu[c]) / sd[c]).values for c in keep])
+    beta, *_ = np.linalg.lstsq(design, tr["logerror"].values, rcond=1e-12)
+    xt = te[keep].astype(float).fillna(means[keep])
+    expected = np.column_stack([np.ones(len(xt))] + [((xt[c] - mu[c]) / sd[c]).values for c in keep]) @ beta
+    assert np.allclose(tr["prediction"].values, design @ beta, atol=1e-10)
+    assert np.allclose(te["prediction"].values, expected, atol=1e-10)
