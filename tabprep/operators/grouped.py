@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,25 +67,43 @@ def fit_grouped_least_squares(
             for i, c in enumerate(feats)
         ],
     )
-    sums = [F.count(F.lit(1)).alias("n_train"), F.avg("_y").alias("ybar")]
-    for i in range(d):
-        sums.append(F.sum(F.col(f"_x{i}") * F.col("_y")).alias(f"_t{i}"))
-        for j in range(i, d):
-            sums.append(F.sum(F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"_s{i}_{j}"))
-    gram = centred.groupBy(group_col).agg(*sums)
+    # Every row contributes the upper triangle of v v^T for v = (1, x_0..x_{d-1}, y):
+    # one vector whose group sum holds the count, the sums of y and every centred
+    # cross-product.  Summing it with Summarizer is a single aggregate with map-side
+    # partial sums, however many features there are.
+    width = d + 2
+    pairs = [(i, j) for i in range(width) for j in range(i, width)]
+    left = ",".join(str(i + 1) for i, _ in pairs)
+    right = ",".join(str(j + 1) for _, j in pairs)
+    vectors = centred.select(
+        group_col, F.expr("array(1D, " + "".join(f"_x{i}, " for i in range(d)) + "_y)").alias("_v")
+    )
+    products = F.expr(
+        f"transform(CAST(split('{left}', ',') AS array<int>), "
+        f"(a, k) -> element_at(_v, a) * element_at(_v, element_at(CAST(split('{right}', ',') AS array<int>), k + 1)))"
+    )
+    gram = (
+        vectors.groupBy(group_col)
+        .agg(Summarizer.sum(array_to_vector(products)).alias("_sums"))
+        .select(group_col, vector_to_array("_sums").alias("_sums"))
+    )
+    position = {pair: k for k, pair in enumerate(pairs)}
 
     group_type = df.schema[group_col].dataType
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        for _, r in pdf.iterrows():
+        for key, sums in zip(pdf[group_col], pdf["_sums"]):
+            sums = np.asarray(sums, dtype=float)
+            n = sums[position[(0, 0)]]
+            ybar = sums[position[(0, d + 1)]] / n
             s = np.zeros((d, d))
             t = np.zeros(d)
             for i in range(d):
-                t[i] = r[f"_t{i}"] if r[f"_t{i}"] == r[f"_t{i}"] else 0.0
+                # Centred features sum to zero, so sum(x_i * y) is the centred cross-product.
+                t[i] = sums[position[(i + 1, d + 1)]]
                 for j in range(i, d):
-                    v = r[f"_s{i}_{j}"]
-                    s[i, j] = s[j, i] = v if v == v else 0.0
+                    s[i, j] = s[j, i] = sums[position[(i + 1, j + 1)]]
             beta = np.zeros(d)
             diag = np.diag(s).copy()
             scale = np.sqrt(np.where(diag > 0, diag, 0.0))
@@ -94,7 +114,7 @@ def fit_grouped_least_squares(
                 rhs = t[idx] / scale[idx]
                 gamma, *_ = np.linalg.lstsq(sub, rhs, rcond=1e-12)
                 beta[idx] = gamma / scale[idx]
-            rows.append({group_col: r[group_col], "n_train": int(r["n_train"]), "ybar": float(r["ybar"]), "beta": beta.tolist()})
+            rows.append({group_col: key, "n_train": int(round(n)), "ybar": float(ybar), "beta": beta.tolist()})
         return pd.DataFrame(rows, columns=[group_col, "n_train", "ybar", "beta"])
 
     schema = T.StructType(
