@@ -269,3 +269,98 @@ FROM properties_2017 p LEFT JOIN r ON p.propertylandusetypeid = r.code
 LAND_USE_INDEX_DECODED = _LAND_USE_RANKS + """
 SELECT CAST(idx AS INTEGER) AS landuse_index, code AS propertylandusetypeid FROM r
 """
+
+_MEAN_FILL_LIST = (
+    "['bathroomcnt', 'bedroomcnt', 'calculatedbathnbr', 'calculatedfinishedsquarefeet', 'finishedsquarefeet12', "
+    "'fireplacecnt', 'fullbathcnt', 'garagetotalsqft', 'latitude', 'longitude', 'lotsizesquarefeet', 'poolsizesum', "
+    "'roomcnt', 'unitcnt', 'yearbuilt', 'structuretaxvaluedollarcnt', 'taxvaluedollarcnt', 'assessmentyear', "
+    "'landtaxvaluedollarcnt', 'taxamount', 'taxdelinquencyyear']"
+)
+
+HOUSE_ROW_COUNTS = """
+WITH c AS (SELECT count(COLUMNS(*)) FROM properties_2016)
+SELECT column_name, (SELECT count(*) FROM properties_2016) AS rows, non_null
+FROM (UNPIVOT c ON COLUMNS(*) INTO NAME column_name VALUE non_null)
+"""
+
+HOUSE_NULL_PROFILE = """
+WITH c AS (SELECT count(COLUMNS(*)) FROM properties_2016),
+     n AS (SELECT count(*) AS rows FROM properties_2016)
+SELECT column_name, (rows - non_null) / rows AS null_fraction, (rows - non_null) / rows > 0.6 AS flagged
+FROM (UNPIVOT c ON COLUMNS(*) INTO NAME column_name VALUE non_null) CROSS JOIN n
+"""
+
+KEPT_DENSE_COLUMNS = """
+WITH c AS (SELECT count(COLUMNS(*)) FROM properties_2016),
+     n AS (SELECT count(*) AS rows FROM properties_2016),
+     p AS (SELECT column_name, ordinal_position FROM information_schema.columns WHERE table_name = 'properties_2016')
+SELECT u.column_name, CAST(p.ordinal_position AS INTEGER) AS position
+FROM (UNPIVOT c ON COLUMNS(*) INTO NAME column_name VALUE non_null) u
+CROSS JOIN n JOIN p ON p.column_name = u.column_name
+WHERE (rows - non_null) / rows <= 0.6
+"""
+
+CODE_COLUMNS_BY_NAME_RULE = """
+SELECT column_name, CAST(ordinal_position AS INTEGER) AS position
+FROM information_schema.columns
+WHERE table_name = 'properties_2016' AND column_name LIKE '%id%' AND column_name <> 'parcelid'
+"""
+
+FEATURE_MEANS_2017 = f"""
+WITH m AS (
+  SELECT avg(CASE WHEN isnan(COLUMNS({_MEAN_FILL_LIST})) THEN NULL ELSE COLUMNS({_MEAN_FILL_LIST}) END)
+  FROM properties_2017
+)
+UNPIVOT m ON COLUMNS(*) INTO NAME column_name VALUE mean
+"""
+
+HOUSE_FEATURES_MEAN_FILLED = f"""
+SELECT parcelid,
+       coalesce(CASE WHEN isnan(COLUMNS({_MEAN_FILL_LIST})) THEN NULL ELSE COLUMNS({_MEAN_FILL_LIST}) END,
+                avg(CASE WHEN isnan(COLUMNS({_MEAN_FILL_LIST})) THEN NULL ELSE COLUMNS({_MEAN_FILL_LIST}) END) OVER ())
+FROM properties_2017
+"""
+
+_HOUSES_WITH_DEFAULTS_2016 = """
+SELECT * REPLACE (
+  CASE WHEN fireplacecnt IS NULL OR isnan(fireplacecnt) THEN 0 ELSE fireplacecnt END AS fireplacecnt,
+  CASE WHEN poolsizesum IS NULL OR isnan(poolsizesum) THEN 0 ELSE poolsizesum END AS poolsizesum,
+  CASE WHEN taxdelinquencyyear IS NULL OR isnan(taxdelinquencyyear) THEN 0 ELSE taxdelinquencyyear END AS taxdelinquencyyear,
+  CASE WHEN garagetotalsqft IS NULL OR isnan(garagetotalsqft) THEN 0 ELSE garagetotalsqft END AS garagetotalsqft,
+  CASE WHEN unitcnt IS NULL OR isnan(unitcnt) THEN 1 ELSE unitcnt END AS unitcnt,
+  coalesce(fireplaceflag, false) AS fireplaceflag)
+FROM {table}
+"""
+
+HOUSES_WITH_DEFAULTS = _HOUSES_WITH_DEFAULTS_2016.format(table="properties_2016")
+
+COMPLETE_HOUSES_2017 = (
+    "WITH d AS ("
+    + _HOUSES_WITH_DEFAULTS_2016.format(table="properties_2017")
+    + """),
+k AS (
+  SELECT * EXCLUDE (buildingclasstypeid, finishedsquarefeet13, basementsqft, storytypeid, yardbuildingsqft26,
+                    architecturalstyletypeid, typeconstructiontypeid, finishedsquarefeet6, pooltypeid10, decktypeid,
+                    pooltypeid2, hashottuborspa, yardbuildingsqft17, taxdelinquencyflag, finishedsquarefeet15,
+                    finishedfloor1squarefeet, finishedsquarefeet50, threequarterbathnbr, pooltypeid7, poolcnt,
+                    numberofstories, airconditioningtypeid, garagecarcnt, regionidneighborhood)
+  FROM d
+)
+SELECT parcelid FROM k
+WHERE COLUMNS(*) IS NOT NULL
+  AND NOT isnan(COLUMNS(['bathroomcnt', 'bedroomcnt', 'calculatedbathnbr', 'calculatedfinishedsquarefeet',
+                         'finishedsquarefeet12', 'fips', 'fireplacecnt', 'fullbathcnt', 'garagetotalsqft', 'latitude',
+                         'longitude', 'lotsizesquarefeet', 'poolsizesum', 'rawcensustractandblock', 'roomcnt',
+                         'unitcnt', 'yearbuilt', 'structuretaxvaluedollarcnt', 'taxvaluedollarcnt', 'assessmentyear',
+                         'landtaxvaluedollarcnt', 'taxamount', 'taxdelinquencyyear', 'censustractandblock']))
+"""
+)
+
+NULL_PROFILE_PER_COUNTY = """
+WITH c AS (
+  SELECT regionidcounty, count(*) AS rows, count(COLUMNS(* EXCLUDE (parcelid, regionidcounty)))
+  FROM properties_2016 GROUP BY regionidcounty
+)
+SELECT regionidcounty, column_name, rows, (rows - non_null) / rows AS null_fraction
+FROM (UNPIVOT c ON COLUMNS(* EXCLUDE (regionidcounty, rows)) INTO NAME column_name VALUE non_null)
+"""

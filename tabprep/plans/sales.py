@@ -200,3 +200,21 @@ SELECT propertylandusetypeid, count(*) AS sales, avg(logerror) AS mean_logerror,
        quantile_disc(logerror, 0.5) AS median_logerror, count(*) / sum(count(*)) OVER () AS share
 FROM {_BOTH_YEARS_JOINED} GROUP BY propertylandusetypeid
 """
+
+SALE_ROW_STATUS = f"""
+WITH h AS (
+  SELECT 2016 AS period, parcelid FROM properties_2016
+  UNION ALL
+  SELECT 2017 AS period, parcelid FROM properties_2017
+),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY period, parcelid, logerror, transactiondate) AS copy
+  FROM {_BOTH_SALE_TABLES}
+)
+SELECT period, parcelid, logerror, transactiondate,
+       CASE WHEN copy > 1 THEN 'duplicate'
+            WHEN NOT EXISTS (SELECT 1 FROM h WHERE h.period = n.period AND h.parcelid = n.parcelid) THEN 'orphan'
+            WHEN transactiondate < make_date(period, 1, 1) OR transactiondate > make_date(period, 12, 31) THEN 'late'
+            ELSE 'ok' END AS status
+FROM n
+"""

@@ -92,3 +92,58 @@ UNION ALL
 SELECT parcelid, 'added' FROM properties_2017
 WHERE parcelid NOT IN (SELECT parcelid FROM properties_2016)
 """
+
+NULL_SHARE_DRIFT = """
+WITH a AS (UNPIVOT (SELECT count(COLUMNS(*)) FROM properties_2016) ON COLUMNS(*) INTO NAME column_name VALUE non_null),
+     b AS (UNPIVOT (SELECT count(COLUMNS(*)) FROM properties_2017) ON COLUMNS(*) INTO NAME column_name VALUE non_null),
+     na AS (SELECT count(*) AS rows FROM properties_2016),
+     nb AS (SELECT count(*) AS rows FROM properties_2017),
+     j AS (
+       SELECT coalesce(a.column_name, b.column_name) AS column_name,
+              (na.rows - a.non_null) / na.rows AS null_2016,
+              (nb.rows - b.non_null) / nb.rows AS null_2017
+       FROM a FULL OUTER JOIN b ON a.column_name = b.column_name CROSS JOIN na CROSS JOIN nb
+     )
+SELECT column_name, null_2016, null_2017, null_2017 - null_2016 AS change FROM j
+"""
+
+_MEANS = """
+UNPIVOT (
+  SELECT avg(CASE WHEN isnan(COLUMNS({cols})) THEN NULL ELSE COLUMNS({cols}) END) FROM {table}
+) ON COLUMNS(*) INTO NAME column_name VALUE mean
+"""
+
+_MEAN_FILL_LIST = (
+    "['bathroomcnt', 'bedroomcnt', 'calculatedbathnbr', 'calculatedfinishedsquarefeet', 'finishedsquarefeet12', "
+    "'fireplacecnt', 'fullbathcnt', 'garagetotalsqft', 'latitude', 'longitude', 'lotsizesquarefeet', 'poolsizesum', "
+    "'roomcnt', 'unitcnt', 'yearbuilt', 'structuretaxvaluedollarcnt', 'taxvaluedollarcnt', 'assessmentyear', "
+    "'landtaxvaluedollarcnt', 'taxamount', 'taxdelinquencyyear']"
+)
+
+FEATURE_MEAN_DRIFT = f"""
+WITH a AS ({_MEANS.format(cols=_MEAN_FILL_LIST, table="properties_2016")}),
+     b AS ({_MEANS.format(cols=_MEAN_FILL_LIST, table="properties_2017")})
+SELECT a.column_name, a.mean AS mean_2016, b.mean AS mean_2017,
+       CASE WHEN a.mean IS NOT NULL AND a.mean <> 0 THEN (b.mean - a.mean) / abs(a.mean) END AS relative_change
+FROM a JOIN b ON a.column_name = b.column_name
+"""
+
+LATEST_PARCEL_RECORDS = """
+SELECT *, 2017 AS snapshot FROM properties_2017
+UNION ALL
+SELECT *, 2016 AS snapshot FROM properties_2016 WHERE parcelid NOT IN (SELECT parcelid FROM properties_2017)
+"""
+
+_CODE_LEVELS = """
+UNPIVOT (SELECT CAST(COLUMNS(lambda c: c LIKE '%id%' AND c <> 'parcelid') AS DOUBLE) FROM {table})
+ON COLUMNS(*) INTO NAME column_name VALUE value
+"""
+
+CODE_LEVELS_NEW_IN_2017 = f"""
+WITH a AS ({_CODE_LEVELS.format(table="properties_2016")}),
+     b AS ({_CODE_LEVELS.format(table="properties_2017")})
+SELECT b.column_name, CAST(b.value AS INTEGER) AS value, count(*) AS rows_2017
+FROM b
+WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.column_name = b.column_name AND a.value = b.value)
+GROUP BY b.column_name, b.value
+"""

@@ -33,6 +33,20 @@ CASES = [
     (snapshot_jobs.parcels_added_removed_job, snapshot_jobs.PARCELS_IN_ONE_SNAPSHOT),
     (restaurants.revenue_by_city_group_job, restaurants.REVENUE_BY_CITY_GROUP_AND_TYPE),
     (housing.date_split_regression_job, housing.DATE_SPLIT_TWO_FEATURE_REGRESSION),
+    (house_records.row_counts_job, house_records.HOUSE_ROW_COUNTS),
+    (house_records.null_profile_job, house_records.HOUSE_NULL_PROFILE),
+    (house_records.drop_sparse_columns_job, house_records.KEPT_DENSE_COLUMNS),
+    (house_records.select_by_rule_job, house_records.CODE_COLUMNS_BY_NAME_RULE),
+    (house_records.column_means_job, house_records.FEATURE_MEANS_2017),
+    (house_records.impute_mean_job, house_records.HOUSE_FEATURES_MEAN_FILLED),
+    (house_records.fill_defaults_job, house_records.HOUSES_WITH_DEFAULTS),
+    (house_records.drop_incomplete_rows_job, house_records.COMPLETE_HOUSES_2017),
+    (house_records.null_profile_by_county_job, house_records.NULL_PROFILE_PER_COUNTY),
+    (snapshot_jobs.null_drift_job, snapshot_jobs.NULL_SHARE_DRIFT),
+    (snapshot_jobs.feature_drift_job, snapshot_jobs.FEATURE_MEAN_DRIFT),
+    (snapshot_jobs.current_property_state_job, snapshot_jobs.LATEST_PARCEL_RECORDS),
+    (snapshot_jobs.unseen_levels_job, snapshot_jobs.CODE_LEVELS_NEW_IN_2017),
+    (sales.validate_transactions_job, sales.SALE_ROW_STATUS),
 ]
 
 
