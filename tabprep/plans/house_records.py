@@ -364,3 +364,11 @@ WITH c AS (
 SELECT regionidcounty, column_name, rows, (rows - non_null) / rows AS null_fraction
 FROM (UNPIVOT c ON COLUMNS(* EXCLUDE (regionidcounty, rows)) INTO NAME column_name VALUE non_null)
 """
+
+HEATING_CODES_ONE_HOT = """
+WITH m AS (SELECT max(heatingorsystemtypeid) AS width FROM properties_2016)
+SELECT parcelid, width AS vector_size,
+       CASE WHEN heatingorsystemtypeid < width THEN heatingorsystemtypeid END AS active_index
+FROM properties_2016 CROSS JOIN m
+WHERE heatingorsystemtypeid IS NOT NULL
+"""

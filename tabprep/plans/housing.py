@@ -302,6 +302,21 @@ def sampled_tree_imputation_job(spark: SparkSession, base_dir: str) -> DataFrame
     return sampled_tree_imputation(tables.properties(spark, base_dir, 2016), tables.transactions(spark, base_dir, 2016))
 
 
+def attach_by_row_id_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """2016 house records with building quality replaced by its tree-filled value.
+
+    The tree fill runs on a narrow projection (the parcel key and the model's
+    inputs) and its result column is attached back to the full-width records by the
+    parcel key, which is unique per snapshot; the records keep their column order.
+    """
+    from tabprep.operators.tables import attach_by_key
+
+    house = tables.properties(spark, base_dir, 2016)
+    inputs = [P.PARCEL_KEY, P.TREE_TARGET] + [c for c in P.CATEGORY_COLUMNS + P.MEAN_FILL_COLUMNS if c != P.TREE_TARGET]
+    filled = tree_fill(house.select(*[c for c in inputs if c in house.columns]))
+    return attach_by_key(house, filled, P.PARCEL_KEY, P.TREE_TARGET)
+
+
 def impute_tree_job(spark: SparkSession, base_dir: str) -> DataFrame:
     filled = tree_fill(tables.properties(spark, base_dir, 2016))
     return filled.select(P.PARCEL_KEY, F.col(P.TREE_TARGET).cast("int"))

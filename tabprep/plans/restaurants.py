@@ -165,3 +165,12 @@ SELECT city_group, type, count(*) AS n, avg(revenue) AS mean_revenue,
        min(revenue) AS min_revenue, max(revenue) AS max_revenue
 FROM restaurants GROUP BY city_group, type
 """
+
+RESTAURANT_TYPE_ONE_HOT = """
+WITH c AS (SELECT type, count(*) AS n FROM restaurants GROUP BY type),
+     r AS (SELECT type, row_number() OVER (ORDER BY n DESC, type) - 1 AS idx FROM c),
+     k AS (SELECT count(*) AS levels FROM c)
+SELECT x.id, x.type, CAST(r.idx AS DOUBLE) AS type_idx, CAST(k.levels - 1 AS INTEGER) AS vector_size,
+       CAST(CASE WHEN r.idx < k.levels - 1 THEN r.idx END AS INTEGER) AS active_index
+FROM restaurants x JOIN r ON x.type = r.type CROSS JOIN k
+"""

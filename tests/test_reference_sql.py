@@ -47,6 +47,8 @@ CASES = [
     (snapshot_jobs.current_property_state_job, snapshot_jobs.LATEST_PARCEL_RECORDS),
     (snapshot_jobs.unseen_levels_job, snapshot_jobs.CODE_LEVELS_NEW_IN_2017),
     (sales.validate_transactions_job, sales.SALE_ROW_STATUS),
+    (house_records.one_hot_codes_job, house_records.HEATING_CODES_ONE_HOT),
+    (restaurants.one_hot_strings_job, restaurants.RESTAURANT_TYPE_ONE_HOT),
 ]
 
 
