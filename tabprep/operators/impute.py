@@ -264,7 +264,49 @@ def impute_weighted(df: DataFrame, columns: list[str], key_cols: list[str], seed
     return fit_weighted_fill(df, columns, seed).transform(df, key_cols)
 
 
-def impute_tree(
+@dataclass
+class TreeFill:
+    """A fitted classification tree that predicts a category column from other columns."""
+
+    target: str
+    cats: list[str]
+    nums: list[str]
+    means: dict[str, float]
+    sentinel: int
+    indexer: object
+    nominal: bool
+    labels: list[str]
+    tree: object
+    target_type: T.DataType
+    rows: int = 0
+
+    def _features(self, part: DataFrame) -> DataFrame:
+        filled_nums = [
+            F.coalesce(value_or_null(part, c).cast("double"), F.lit(float(self.means[c]))).alias(f"_num{i}")
+            for i, c in enumerate(self.nums)
+        ]
+        sentinel_cats = [
+            F.coalesce(F.col(c).cast("string"), F.lit(str(self.sentinel))).alias(f"_cat{i}") for i, c in enumerate(self.cats)
+        ]
+        prepared = part.select("*", *sentinel_cats, *filled_nums)
+        cat_names = [f"_cat{i}" for i in range(len(self.cats))]
+        indexed = self.indexer.transform(prepared) if self.indexer is not None else prepared
+        if not self.nominal:
+            idx_names = {f"{c}_idx" for c in cat_names}
+            indexed = indexed.select(
+                *[F.col(n).alias(n, metadata={}) if n in idx_names else F.col(n) for n in indexed.columns]
+            )
+        num_names = [f"_num{i}" for i in range(len(self.nums))]
+        return assemble_features(indexed, [f"{c}_idx" for c in cat_names] + num_names, "_features")
+
+    def predict(self, df: DataFrame, output_col: str) -> DataFrame:
+        """``df`` with ``output_col``: the predicted category, in the target's type."""
+        scored = self.tree.transform(self._features(df))
+        decoded = IndexToString(inputCol="_predicted_index", outputCol="_predicted", labels=self.labels).transform(scored)
+        return decoded.select(*df.columns, F.col("_predicted").cast(self.target_type).alias(output_col))
+
+
+def fit_tree_fill(
     df: DataFrame,
     target: str,
     category_features: list[str],
@@ -273,71 +315,71 @@ def impute_tree(
     max_depth: int = 5,
     max_bins: int = 32,
     seed: int = 42,
-) -> DataFrame:
-    """Fill NULLs of ``target`` with a classification tree trained where it is known.
+) -> TreeFill | None:
+    """Train a Gini tree for ``target`` on the rows of ``df`` where it is known.
 
-    Inputs: ``category_features`` (NULL as ``sentinel``, indexed as nominal features)
-    and ``numeric_features`` (NULL and NaN as means of the known-target rows).  The
-    target and its source columns are never inputs.  Every row is scored in the
-    same pass that keeps known values, so the table is read once for the fill; the
-    tree's training reads only the known rows.
+    Inputs: ``category_features`` (NULL as ``sentinel``, indexed as nominal
+    features) and ``numeric_features`` (NULL and NaN as means of the known rows).
+    The target is never an input.  Returns None when no target value is known.
     """
     cats = [c for c in present(df, category_features) if c != target]
     nums = [c for c in present(df, numeric_features) if c != target]
-    counts = df.agg(F.count(F.col(target)).alias("known"), F.count_if(F.col(target).isNull()).alias("missing")).first()
-    if counts["known"] == 0 or counts["missing"] == 0:
-        return df
-
     known = df.where(F.col(target).isNotNull())
-    means = fit_mean_fill(known, nums)
-    usable_nums = [c for c in nums if means.means.get(c) is not None]
-
-    def prepare(part: DataFrame) -> DataFrame:
-        filled_nums = [
-            F.coalesce(value_or_null(part, c).cast("double"), F.lit(float(means.means[c]))).alias(f"_num{i}")
-            for i, c in enumerate(usable_nums)
-        ]
-        sentinel_cats = [F.coalesce(F.col(c).cast("string"), F.lit(str(sentinel))).alias(f"_cat{i}") for i, c in enumerate(cats)]
-        return part.select("*", *sentinel_cats, *filled_nums)
-
+    n_known = known.count()
+    if n_known == 0:
+        return None
+    means = fit_mean_fill(known, nums).means
+    usable_nums = [c for c in nums if means.get(c) is not None]
     cat_names = [f"_cat{i}" for i in range(len(cats))]
-    num_names = [f"_num{i}" for i in range(len(usable_nums))]
-    train = prepare(known)
-    label_indexer = StringIndexer(inputCol=target, outputCol="_label", stringOrderType="frequencyDesc").fit(
-        train.withColumn(target, F.col(target).cast("string"))
+    label_indexer = StringIndexer(inputCol="_target_text", outputCol="_label", stringOrderType="frequencyDesc").fit(
+        known.select(F.col(target).cast("string").alias("_target_text"))
     )
-    train = label_indexer.transform(train.withColumn(target, F.col(target).cast("string")))
+    sentinel_cats = [F.coalesce(F.col(c).cast("string"), F.lit(str(sentinel))).alias(f"_cat{i}") for i, c in enumerate(cats)]
     # The codes enter the tree as nominal features (indexed, with an extra level for
     # codes unseen in training), so the tree splits on sets of levels and the
     # feature count stays at one per column rather than one per level.
     indexer = (
-        StringIndexer(inputCols=cat_names, outputCols=[f"{c}_idx" for c in cat_names], handleInvalid="keep").fit(train)
+        StringIndexer(inputCols=cat_names, outputCols=[f"{c}_idx" for c in cat_names], handleInvalid="keep").fit(
+            known.select(*sentinel_cats)
+        )
         if cat_names
         else None
     )
     arity = max([len(labels) + 1 for labels in indexer.labelsArray] if indexer else [0])
-
     # The tree needs at least as many training rows as levels per nominal feature;
     # on smaller samples the indexes are used as ordered codes instead.
-    nominal = arity <= counts["known"]
-    idx_names = {f"{c}_idx" for c in cat_names}
+    nominal = arity <= n_known
+    fill = TreeFill(
+        target, cats, usable_nums, means, sentinel, indexer, nominal, list(label_indexer.labels), None,
+        data_type(df, target), n_known,
+    )
+    train = label_indexer.transform(fill._features(known).withColumn("_target_text", F.col(target).cast("string")))
+    bins = max(max_bins, arity) if nominal else max_bins
+    fill.tree = fit_tree_classifier(train, "_features", "_label", max_depth, bins, seed)
+    return fill
 
-    def features(part: DataFrame) -> DataFrame:
-        indexed = indexer.transform(part) if indexer is not None else part
-        if not nominal:
-            indexed = indexed.select(
-                *[F.col(n).alias(n, metadata={}) if n in idx_names else F.col(n) for n in indexed.columns]
-            )
-        return assemble_features(indexed, [f"{c}_idx" for c in cat_names] + num_names, "_features")
 
-    bins = max(max_bins, arity) if nominal else max_bins
-    tree = fit_tree_classifier(features(train), "_features", "_label", max_depth, bins, seed)
-    scored = tree.transform(features(prepare(df)))
-    decoded = IndexToString(inputCol="_predicted_index", outputCol="_predicted", labels=label_indexer.labels).transform(scored)
-    target_type = data_type(df, target)
-    return decoded.select(
-        *[
-            F.coalesce(F.col(c), F.col("_predicted").cast(target_type)).alias(c) if c == target else F.col(c)
-            for c in df.columns
-        ]
+def impute_tree(
+    df: DataFrame,
+    target: str,
+    category_features: list[str],
+    numeric_features: list[str],
+    sentinel: int = 404,
+    max_depth: int = 5,
+    max_bins: int = 32,
+    seed: int = 42,
+) -> DataFrame:
+    """Fill NULLs of ``target`` with a classification tree trained where it is known.
+
+    Every row is scored in the same pass that keeps known values, so the table is
+    read once for the fill; the tree's training reads only the known rows.  With no
+    gap, or no known value, the input is returned unchanged.
+    """
+    counts = df.agg(F.count(F.col(target)).alias("known"), F.count_if(F.col(target).isNull()).alias("missing")).first()
+    if counts["known"] == 0 or counts["missing"] == 0:
+        return df
+    fill = fit_tree_fill(df, target, category_features, numeric_features, sentinel, max_depth, max_bins, seed)
+    predicted = fill.predict(df, "_predicted")
+    return predicted.select(
+        *[F.coalesce(F.col(c), F.col("_predicted")).alias(c) if c == target else F.col(c) for c in df.columns]
     )

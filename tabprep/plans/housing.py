@@ -317,6 +317,42 @@ def attach_by_row_id_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return attach_by_key(house, filled, P.PARCEL_KEY, P.TREE_TARGET)
 
 
+def tree_fill_accuracy(house: DataFrame, test_weight: float = 0.1, seed: int = 42) -> DataFrame:
+    """Held-out accuracy of the building-quality tree against always guessing the commonest value.
+
+    Rows with a known target are split by a keyed hash of the parcel; the tree is
+    trained on the larger part and scored on the rest.  One row: n_train, n_test,
+    accuracy and baseline_accuracy (share of test rows equal to the commonest
+    training value).
+    """
+    from tabprep.operators.sampling import train_test_split
+
+    known = house.where(F.col(P.TREE_TARGET).isNotNull())
+    train, test = train_test_split(known, [P.PARCEL_KEY], 1.0 - test_weight, test_weight, seed)
+    fill = impute.fit_tree_fill(
+        train, P.TREE_TARGET, [c for c in P.CATEGORY_COLUMNS if c != P.TREE_TARGET], P.MEAN_FILL_COLUMNS,
+        sentinel=P.SENTINEL_CODE,
+    )
+    if fill is None:
+        return test.agg(
+            F.lit(0).cast("long").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
+            F.lit(None).cast("double").alias("accuracy"), F.lit(None).cast("double").alias("baseline_accuracy"),
+        )
+    commonest = fill.labels[0]
+    predicted = fill.predict(test, "_predicted")
+    target = F.col(P.TREE_TARGET)
+    return predicted.agg(
+        F.lit(fill.rows).cast("long").alias("n_train"),
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg((target == F.col("_predicted")).cast("double")).alias("accuracy"),
+        F.avg((target.cast("string") == F.lit(commonest)).cast("double")).alias("baseline_accuracy"),
+    )
+
+
+def tree_fill_accuracy_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tree_fill_accuracy(tables.properties(spark, base_dir, 2016))
+
+
 def impute_tree_job(spark: SparkSession, base_dir: str) -> DataFrame:
     filled = tree_fill(tables.properties(spark, base_dir, 2016))
     return filled.select(P.PARCEL_KEY, F.col(P.TREE_TARGET).cast("int"))

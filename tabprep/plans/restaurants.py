@@ -104,6 +104,18 @@ def holdout_comparison_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return holdout_comparison(df, LABEL, score_columns(df), CATEGORIES).predictions
 
 
+def holdout_rmse_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test RMSE of the score-only and the score-plus-category fits, as one row."""
+    df = tables.restaurants(spark, base_dir)
+    predictions = holdout_comparison(df, LABEL, score_columns(df), CATEGORIES).predictions
+    r = F.col(LABEL)
+    return predictions.agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.sqrt(F.avg(F.pow(F.col("prediction_numeric") - r, 2))).alias("rmse_numeric"),
+        F.sqrt(F.avg(F.pow(F.col("prediction_mixed") - r, 2))).alias("rmse_mixed"),
+    )
+
+
 def train_test_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
     df = tables.restaurants(spark, base_dir)
     return assign_split(df, [0.9, 0.1], SPLIT_SEED, [KEY], ["train", "test"]).select(KEY, "side")
