@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,56 +78,86 @@ def upsert(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
 
 
 class KeyedTable:
-    """A keyed table stored as versioned Parquet folders under one root.
-
-    Each merge writes a complete new version and then publishes it by writing a
-    marker file, so readers always see one whole version and a failed merge
-    leaves the previous version current.  Merging the same updates twice gives
-    the same rows.
+    """A keyed table stored as versioned, bucketed Parquet folders under one root.
+
+    Each version is bucketed and sorted by the key, so a merge joins the stored
+    rows without shuffling them: only the incoming rows are hashed into the same
+    buckets, and the merged result keeps that partitioning for its own write.  A
+    version becomes current when its commit marker is written, so readers always
+    see one whole version and a failed merge leaves the previous one current.
+    Merging the same updates twice gives the same rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str):
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int | None = None):
         self.spark = spark
         self.root = root
         self.key = key
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def _versions(self) -> list[int]:
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(conf)
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(conf)
+
+    def _versions(self) -> list[tuple[int, int]]:
+        path, fs = self._fs(self.root)
         if not fs.exists(path):
             return []
         out = []
         for status in fs.listStatus(path):
             name = status.getPath().getName()
             if name.startswith("_committed_v"):
-                out.append(int(name[len("_committed_v"):]))
+                version, buckets = name[len("_committed_v"):].split("_b")
+                out.append((int(version), int(buckets)))
         return sorted(out)
 
     def current_version(self) -> int | None:
         versions = self._versions()
-        return versions[-1] if versions else None
+        return versions[-1][0] if versions else None
 
-    def _commit(self, version: int) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        marker = jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, f"_committed_v{version}"))
-        marker.getFileSystem(conf).create(marker, True).close()
+    def _table_name(self, version: int) -> str:
+        digest = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:16]
+        return f"keyed_{digest}_v{version}"
 
-    def write(self, df: DataFrame, partitions: int | None = None) -> int:
-        """Store ``df`` as the next version, clustered by the key."""
+    def _commit(self, version: int, buckets: int) -> None:
+        marker, fs = self._fs(os.path.join(self.root, f"_committed_v{version}_b{buckets}"))
+        fs.create(marker, True).close()
+
+    def write(self, df: DataFrame) -> int:
+        """Store ``df`` as the next version, bucketed and sorted by the key."""
         version = (self.current_version() or 0) + 1
-        out = df.repartition(partitions, self.key) if partitions else df.repartition(self.key)
-        out.sortWithinPartitions(self.key).write.mode("errorifexists").parquet(os.path.join(self.root, f"v{version}"))
-        self._commit(version)
+        path = os.path.join(self.root, f"v{version}")
+        # Hashing into the buckets first gives one file per bucket; input that is
+        # already partitioned that way (a merge result) is not shuffled again.
+        (
+            df.repartition(self.buckets, self.key)
+            .write.bucketBy(self.buckets, self.key)
+            .sortBy(self.key)
+            .format("parquet")
+            .option("path", path)
+            .mode("errorifexists")
+            .saveAsTable(self._table_name(version))
+        )
+        self._commit(version, self.buckets)
         return version
 
     def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
+        versions = self._versions()
+        if not versions:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(os.path.join(self.root, f"v{version}"))
+        version, buckets = versions[-1]
+        name = self._table_name(version)
+        if not self.spark.catalog.tableExists(name):
+            path = os.path.join(self.root, f"v{version}")
+            schema = self.spark.read.parquet(path).schema
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            location = path.replace("'", "\\'")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+                f"CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) INTO {buckets} BUCKETS LOCATION '{location}'"
+            )
+        return self.spark.table(name)
 
     def merge(self, updates: DataFrame) -> int:
         """Upsert ``updates`` into the current version and commit the result as a new version."""

@@ -49,8 +49,28 @@ def test_upsert_is_idempotent(spark, tmp_path):
     table.write(old)
     table.merge(new)
     once = sorted(map(tuple, table.read().collect()))
-    table.merge(new)
+    version = table.merge(new)
     assert sorted(map(tuple, table.read().collect())) == once == [(1, "a", 2016), (2, None, 2017), (3, "c", 2017)]
+    # A later session knows only the folder: the bucketed table is registered again from it.
+    spark.sql(f"DROP TABLE {table._table_name(version)}")
+    reopened = KeyedTable(spark, str(tmp_path / "state"), "k")
+    assert sorted(map(tuple, reopened.read().collect())) == once
+
+
+def test_merge_does_not_shuffle_the_stored_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "state"), "k", buckets=4)
+    table.write(spark.range(1000).select(F.col("id").alias("k"), F.lit("x").alias("v")))
+    updates = spark.range(500, 1500).select(F.col("id").alias("k"), F.lit("y").alias("v"))
+    from tabprep.operators.snapshots import upsert
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = upsert(table.read(), updates, "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # Only the incoming rows are hashed; the bucketed scan feeds the join directly.
+    assert "Bucketed: true" in plan or "SelectedBucketsCount" in plan
 
 
 def write_arrivals(folder, rows, parts):
