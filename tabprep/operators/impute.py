@@ -233,24 +233,40 @@ def fit_weighted_fill(
 ) -> WeightedFill:
     """Learn every column's value counts in one aggregation and their running totals.
 
-    The distribution table is checkpointed to the shared checkpoint folder so later
-    lookups never recompute the aggregation over the source table.  Only the
-    per-column totals, and the value lists of columns with at most
-    ``max_inline_values`` distinct values, reach the driver.
+    When the whole distribution table has at most ``max_inline_values`` rows per
+    column on average it is collected in the same job (a bounded ``limit``) and all
+    lookups happen inside the projection.  Otherwise the table is checkpointed to
+    the shared checkpoint folder, so later lookups never recompute the aggregation
+    over the source table, and only the per-column totals and the value lists of
+    the small columns reach the driver.
     """
     cols = present(df, columns)
-    checkpoint_root(df.sparkSession)
-    table = cumulative_distribution(category_counts(df, cols)).checkpoint(eager=True)
-    stats = {c: (0, 0) for c in cols}
-    for r in table.groupBy("column_name").agg(F.max("total").alias("total"), F.count(F.lit(1)).alias("k")).collect():
-        stats[r["column_name"]] = (int(r["total"]), int(r["k"]))
-    small = [c for c in cols if 0 < stats[c][1] <= max_inline_values]
+    table = cumulative_distribution(category_counts(df, cols))
+    bound = max_inline_values * max(len(cols), 1)
+    rows = table.select("column_name", "value", "cumulative", "total").limit(bound + 1).collect()
+    if len(rows) > bound:
+        checkpoint_root(df.sparkSession)
+        table = table.checkpoint(eager=True)
+        stats_rows = table.groupBy("column_name").agg(F.max("total").alias("total"), F.count(F.lit(1)).alias("k")).collect()
+        stats = {c: (0, 0) for c in cols}
+        for r in stats_rows:
+            stats[r["column_name"]] = (int(r["total"]), int(r["k"]))
+        small = [c for c in cols if 0 < stats[c][1] <= max_inline_values]
+        rows = table.where(F.col("column_name").isin(small)).select("column_name", "value", "cumulative", "total").collect() if small else []
+    else:
+        stats = {c: (0, 0) for c in cols}
+        for r in rows:
+            total, k = stats[r["column_name"]]
+            stats[r["column_name"]] = (int(r["total"]), k + 1)
+        small = [c for c in cols if 0 < stats[c][1] <= max_inline_values]
+        if any(stats[c][1] > max_inline_values for c in cols):
+            # Some column needs the join lookup: keep its distribution materialised.
+            checkpoint_root(df.sparkSession)
+            table = table.checkpoint(eager=True)
     inline: dict[str, tuple[list[int], list[float]]] = {c: ([], []) for c in small}
-    if small:
-        rows = table.where(F.col("column_name").isin(small)).select("column_name", "cumulative", "value").collect()
-        for r in sorted(rows, key=lambda r: (r["column_name"], r["cumulative"])):
-            inline[r["column_name"]][0].append(int(r["cumulative"]))
-            inline[r["column_name"]][1].append(float(r["value"]))
+    for r in sorted((r for r in rows if r["column_name"] in inline), key=lambda r: (r["column_name"], r["cumulative"])):
+        inline[r["column_name"]][0].append(int(r["cumulative"]))
+        inline[r["column_name"]][1].append(float(r["value"]))
     return WeightedFill(table, stats, seed, max_broadcast_rows, inline)
 
 

@@ -119,6 +119,10 @@ def test_weighted_fill_many_values(spark):
     fitted.inline = {}
     joined = fitted.transform(df, ["k"]).orderBy("k").collect()
     assert inline == joined
+    # Too many values to keep in the plan: the distribution is checkpointed and joined.
+    large = impute.fit_weighted_fill(df, ["a"], seed=2, max_inline_values=10)
+    assert large.inline == {}
+    assert large.transform(df, ["k"]).orderBy("k").collect() == inline
     known = {r["a"] for r in df.where(F.col("a").isNotNull()).collect()}
     assert {r["a"] for r in inline} <= known
 
