@@ -158,6 +158,35 @@ def category_cdf(df: DataFrame, column: str) -> DataFrame:
     return cumulative_distribution(counts).select("value", "n", "cumulative", "cumulative_share")
 
 
+def exact_lower_median(df: DataFrame, group_cols: list[str], value_col: str, output_col: str = "median") -> DataFrame:
+    """(group..., median): the lower middle non-NULL value of each group, exactly.
+
+    Values are first counted per (group, value) with map-side partial aggregation,
+    so the sort that follows runs over distinct values, not rows; the running
+    count over that sorted list (a spill-capable window) locates position
+    ceil(n / 2).  No group's values are ever held in memory as one collection.
+    """
+    groups = [F.col(g) for g in group_cols]
+    counts = (
+        df.where(F.col(value_col).isNotNull())
+        .groupBy(*groups, F.col(value_col).alias("_value"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    ordered = Window.partitionBy(*groups).orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*groups)
+    running = counts.select(
+        *groups,
+        "_value",
+        F.sum("_n").over(ordered).alias("_through"),
+        (F.sum("_n").over(ordered) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(whole).alias("_total"),
+    )
+    position = F.expr("CAST((_total + 1) DIV 2 AS BIGINT)")
+    return running.where((F.col("_before") < position) & (F.col("_through") >= position)).select(
+        *groups, F.col("_value").alias(output_col)
+    )
+
+
 def approx_quantiles(df: DataFrame, column: str, probabilities: list[float], relative_error: float = 1e-4) -> DataFrame:
     """(probability, value) from one Greenwald-Khanna sketch pass; ``value`` is an input value."""
     accuracy = max(1, int(round(1.0 / relative_error)))

@@ -108,16 +108,21 @@ def logerror_by_county_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def logerror_by_landuse_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per land-use code: sales, mean, exact lower median of logerror and share of all sales.
 
-    The median is an exact discrete percentile whose partial aggregates are value
-    counts, so a code holding most rows is combined on the map side.
+    The median comes from value counts and a running count over the sorted distinct
+    values, so a code holding most rows is neither collected into memory nor
+    shuffled row by row.  Groups are matched with a null-safe join (a NULL code is
+    its own group).
     """
     joined = joined_by_period(spark, base_dir, ["propertylandusetypeid"])
     y = F.col(P.LABEL)
-    per_code = joined.groupBy("propertylandusetypeid").agg(
+    stats = joined.groupBy("propertylandusetypeid").agg(
         F.count(F.lit(1)).alias("sales"),
         F.avg(y).alias("mean_logerror"),
-        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {P.LABEL})").alias("median_logerror"),
     )
+    medians = profiling.exact_lower_median(joined, ["propertylandusetypeid"], P.LABEL, "median_logerror")
+    per_code = stats.alias("s").join(
+        medians.alias("m"), F.col("s.propertylandusetypeid").eqNullSafe(F.col("m.propertylandusetypeid")), "left"
+    ).select("s.propertylandusetypeid", "s.sales", "s.mean_logerror", "m.median_logerror")
     # The window runs over one row per land-use code, never over sale rows.
     share = F.col("sales") / F.sum("sales").over(Window.partitionBy(F.lit(1)))
     return per_code.select("propertylandusetypeid", "sales", "mean_logerror", "median_logerror", share.alias("share"))

@@ -100,3 +100,13 @@ def test_house_model_matches_scaled_numpy(spark, sf001):
     expected = np.column_stack([np.ones(len(xt))] + [((xt[c] - mu[c]) / sd[c]).values for c in keep]) @ beta
     assert np.allclose(tr["prediction"].values, design @ beta, atol=1e-10)
     assert np.allclose(te["prediction"].values, expected, atol=1e-10)
+
+
+def test_exact_lower_median(spark):
+    from tabprep.operators.profiling import exact_lower_median
+
+    # Made-up groups: even and odd sizes, repeated values, a NULL value and a NULL group.
+    rows = [("a", 4.0), ("a", 1.0), ("a", 3.0), ("a", 2.0), ("b", 5.0), ("b", 5.0), ("b", 9.0), ("b", None), (None, 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["median"] for r in exact_lower_median(df, ["g"], "v").collect()}
+    assert got == {"a": 2.0, "b": 5.0, None: 7.0}
