@@ -14,6 +14,28 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def cluster_settings(input_bytes: int | None = None, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings for large runs of the workflows.
+
+    Adaptive execution re-plans joins from runtime sizes, merges small shuffle
+    partitions and splits skewed ones (one county or land-use code can hold most
+    rows).  With ``input_bytes`` the initial shuffle width is sized so that each
+    partition starts near ``partition_bytes``; adaptive execution then coalesces.
+    """
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+    }
+    if input_bytes:
+        settings["spark.sql.shuffle.partitions"] = str(max(200, -(-int(input_bytes) // partition_bytes)))
+    return settings
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, setting a fresh local one only if unset."""
     sc = spark.sparkContext

@@ -48,3 +48,12 @@ def test_split_is_disjoint_complete_and_reproducible(spark):
     sides = Counter(r["side"] for r in a)
     assert sum(sides.values()) == 5000
     assert abs(sides["test"] - 500) <= 4 * math.sqrt(0.09 * 5000)
+
+
+def test_cluster_settings_size_shuffle_width():
+    from tabprep.session import cluster_settings
+
+    settings = cluster_settings(input_bytes=100 * 2**40)
+    assert settings["spark.sql.adaptive.enabled"] == "true"
+    assert int(settings["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 << 20)
+    assert "spark.sql.shuffle.partitions" not in cluster_settings()
