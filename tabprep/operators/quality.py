@@ -8,10 +8,13 @@ repeated millions of times costs one small group.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabprep.session import checkpoint_root
+
 
 def duplicate_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """One row per distinct row occurring at least twice, with its number of copies."""
@@ -73,16 +76,26 @@ def validation_status(
     return joined.select(*cols, status.alias("status"))
 
 
+@dataclass
+class Routed:
+    """Labelled rows (materialised once) and their counts per period and status."""
+
+    rows: DataFrame
+    counts: DataFrame
+
+
 def route_by_status(
     checked: DataFrame, clean_path: str, quarantine_path: str, period_col: str, mode: str = "errorifexists"
-) -> DataFrame:
+) -> Routed:
     """Write 'ok' rows to a clean table and the rest to a quarantine table, both by period.
 
-    The labelled rows are checkpointed once so the two writes and the counts do not
-    recompute the checks.  Returns counts per (period, status).
+    The labelled rows are checkpointed to the shared checkpoint folder once, so the
+    two writes, the counts and later readers do not recompute the checks.
     """
+    checkpoint_root(checked.sparkSession)
     stable = checked.checkpoint(eager=True)
     clean = stable.where(F.col("status") == "ok").drop("status")
     clean.write.mode(mode).partitionBy(period_col).parquet(clean_path)
     stable.where(F.col("status") != "ok").write.mode(mode).partitionBy(period_col).parquet(quarantine_path)
-    return stable.groupBy(period_col, "status").agg(F.count(F.lit(1)).alias("rows"))
+    counts = stable.groupBy(period_col, "status").agg(F.count(F.lit(1)).alias("rows"))
+    return Routed(stable, counts)

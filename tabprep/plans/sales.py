@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,8 +12,11 @@ from tabprep import presets as P
 from tabprep.operators import profiling, quality
 from tabprep.operators.sampling import sample_rows
 from tabprep.operators.tables import join_labels
+from tabprep.session import scratch_path
 from tabprep.sources import tables
 
+log = logging.getLogger(__name__)
+
 # Each sale table reports one calendar year.
 PERIODS = {2016: (dt.date(2016, 1, 1), dt.date(2016, 12, 31)), 2017: (dt.date(2017, 1, 1), dt.date(2017, 12, 31))}
 
@@ -57,12 +61,23 @@ def orphan_transactions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).select("period", P.PARCEL_KEY, P.LABEL, P.SALE_DATE)
 
 
-def validate_transactions_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One status per sale row: duplicate, orphan, late or ok (first match wins)."""
+def validate_transactions(spark: SparkSession, base_dir: str, out_dir: str) -> quality.Routed:
+    """Give every sale row one status and route it: 'ok' rows to ``<out_dir>/clean``,
+    the others with their status to ``<out_dir>/quarantine``, both partitioned by
+    period.  The counts per period and status are logged and returned."""
     checked = quality.validation_status(
         sales_by_period(spark, base_dir), house_keys_by_period(spark, base_dir), P.PARCEL_KEY, P.SALE_DATE, "period", PERIODS
-    )
-    return checked.select("period", P.PARCEL_KEY, P.LABEL, P.SALE_DATE, "status")
+    ).select("period", P.PARCEL_KEY, P.LABEL, P.SALE_DATE, "status")
+    routed = quality.route_by_status(checked, f"{out_dir}/clean", f"{out_dir}/quarantine", "period")
+    for r in routed.counts.orderBy("period", "status").collect():
+        log.info("sale rows of %s with status %s: %s", r["period"], r["status"], r["rows"])
+    return routed
+
+
+def validate_transactions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One status per sale row: duplicate, orphan, late or ok (first match wins), routed to
+    clean and quarantine tables under the checkpoint folder."""
+    return validate_transactions(spark, base_dir, scratch_path(spark, "sale-validation")).rows
 
 
 def repeat_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:

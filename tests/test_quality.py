@@ -44,8 +44,9 @@ def test_route_by_status_writes_clean_and_quarantine(spark, tmp_path):
     )
     h = spark.createDataFrame([(2016, 1)], "period int, parcelid long")
     checked = quality.validation_status(s, h, "parcelid", "transactiondate", "period", PERIODS)
-    counts = quality.route_by_status(checked, str(tmp_path / "clean"), str(tmp_path / "quarantine"), "period")
-    assert {(r["status"], r["rows"]) for r in counts.collect()} == {("ok", 1), ("duplicate", 1), ("orphan", 1)}
+    routed = quality.route_by_status(checked, str(tmp_path / "clean"), str(tmp_path / "quarantine"), "period")
+    assert routed.rows.count() == 3
+    assert {(r["status"], r["rows"]) for r in routed.counts.collect()} == {("ok", 1), ("duplicate", 1), ("orphan", 1)}
     assert spark.read.parquet(str(tmp_path / "clean")).count() == 1
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 2
 
