@@ -12,6 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabprep import presets as P
+from tabprep.operators.snapshots import KeyedTable
 from tabprep.plans.housing import fit_logerror_model, joined_period
 from tabprep.session import scratch_path
 from tabprep.sources import tables
@@ -38,9 +40,17 @@ def streaming_monthly_error_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def streaming_score_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score arriving 2017 sales with the 2016 model.
+
+    The house records are stored once as a table bucketed by parcel, so each
+    micro-batch's join hashes only the batch rows and reads the houses bucket by
+    bucket instead of shuffling the whole table for every batch.
+    """
     root = scratch_path(spark, "scored-sales")
     model = fit_logerror_model(joined_period(spark, base_dir, 2016))
-    house = tables.properties(spark, base_dir, 2017)
+    houses = KeyedTable(spark, f"{root}/houses", P.PARCEL_KEY)
+    houses.write(tables.properties(spark, base_dir, 2017))
+    house = houses.read()
     q = S.score_sales_stream(
         spark, model, table_pattern(base_dir, "transactions_2017"), house, f"{root}/table", f"{root}/checkpoint"
     )
