@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FRACTIONAL = (T.DoubleType, T.FloatType)
-NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
 def data_type(df: DataFrame, name: str) -> T.DataType:
@@ -21,10 +20,6 @@ def is_fractional(df: DataFrame, name: str) -> bool:
     return isinstance(data_type(df, name), FRACTIONAL)
 
 
-def is_numeric(df: DataFrame, name: str) -> bool:
-    return isinstance(data_type(df, name), NUMERIC)
-
-
 def present(df: DataFrame, names: list[str]) -> list[str]:
     """Keep the names that exist in ``df``, in the given order."""
     have = set(df.columns)
@@ -37,22 +32,3 @@ def value_or_null(df: DataFrame, name: str) -> Column:
     if is_fractional(df, name):
         return F.nanvl(c, F.lit(None).cast(data_type(df, name)))
     return c
-
-
-def is_missing(df: DataFrame, name: str) -> Column:
-    """True where the cell is NULL, or NaN for floating-point columns."""
-    c = F.col(name)
-    if is_fractional(df, name):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
-
-
-def unpivot_struct_rows(pairs: list[tuple[str, Column]], name_col: str, value_col: str) -> Column:
-    """An ``inline`` generator turning (name, value) pairs into rows.
-
-    Used to turn a one-row-per-group aggregate of many columns into one row per
-    column without a second pass over the data.
-    """
-    return F.inline(
-        F.array(*[F.struct(F.lit(n).alias(name_col), v.alias(value_col)) for n, v in pairs])
-    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabprep.functions.columns import present, unpivot_struct_rows, value_or_null
+from tabprep.functions.columns import present, value_or_null
 
 
 def _per_column(
@@ -78,15 +78,6 @@ def column_means(df: DataFrame, columns: list[str]) -> DataFrame:
     return out.select("column_name", "mean")
 
 
-def means_row(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
-    """Means of ``columns`` in one pass, returned to the driver (one number per column)."""
-    columns = present(df, columns)
-    if not columns:
-        return {}
-    row = df.agg(*[F.avg(value_or_null(df, c)).alias(f"_{i}") for i, c in enumerate(columns)]).first()
-    return {c: row[f"_{i}"] for i, c in enumerate(columns)}
-
-
 def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Typed count, mean, sample stddev, min and max of each column over non-NULL values."""
     measures = {

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.operators import features, metrics, models
+from tabprep.operators import features, models
 from tabprep.operators.sampling import assign_split, train_test_split
 from tabprep.sources import tables
 
@@ -163,11 +163,6 @@ def revenue_by_city_group_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def regression_report(holdout: Holdout) -> DataFrame:
-    """Five error metrics of the mixed model on the held-out rows."""
-    return metrics.regression_metrics(holdout.predictions, LABEL, "prediction_mixed")
-
-
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the job above returns; the tests compare the job with it.
 
