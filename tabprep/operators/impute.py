@@ -22,6 +22,7 @@ from tabprep.operators.profiling import category_counts, cumulative_distribution
 from tabprep.session import checkpoint_root
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+_NUMERIC = _INTEGRAL + (T.FloatType, T.DoubleType, T.DecimalType)
 
 
 def fill_defaults(
@@ -241,6 +242,9 @@ def fit_weighted_fill(
     the small columns reach the driver.
     """
     cols = present(df, columns)
+    text = [c for c in cols if not isinstance(data_type(df, c), _NUMERIC)]
+    if text:
+        raise ValueError(f"frequency-weighted fill needs numeric code columns; index these first: {text}")
     table = cumulative_distribution(category_counts(df, cols))
     bound = max_inline_values * max(len(cols), 1)
     rows = table.select("column_name", "value", "cumulative", "total").limit(bound + 1).collect()

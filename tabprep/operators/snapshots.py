@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,34 +101,41 @@ class KeyedTable:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(conf)
 
-    def _versions(self) -> list[tuple[int, int]]:
+    def _versions(self) -> list[tuple[int, int, str]]:
+        """Committed (version, buckets, folder) triples, oldest first."""
         path, fs = self._fs(self.root)
         if not fs.exists(path):
             return []
         out = []
         for status in fs.listStatus(path):
             name = status.getPath().getName()
-            if name.startswith("_committed_v"):
-                version, buckets = name[len("_committed_v"):].split("_b")
-                out.append((int(version), int(buckets)))
+            if name.startswith("_committed_"):
+                folder = name[len("_committed_"):]
+                version, buckets, _ = folder[1:].split("_", 2)
+                out.append((int(version), int(buckets[1:]), folder))
         return sorted(out)
 
     def current_version(self) -> int | None:
         versions = self._versions()
         return versions[-1][0] if versions else None
 
-    def _table_name(self, version: int) -> str:
-        digest = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:16]
-        return f"keyed_{digest}_v{version}"
+    def _table_name(self, folder: str) -> str:
+        digest = hashlib.sha1(os.path.join(self.root, folder).encode("utf-8")).hexdigest()[:16]
+        return f"keyed_{digest}"
 
-    def _commit(self, version: int, buckets: int) -> None:
-        marker, fs = self._fs(os.path.join(self.root, f"_committed_v{version}_b{buckets}"))
+    def _commit(self, folder: str) -> None:
+        marker, fs = self._fs(os.path.join(self.root, f"_committed_{folder}"))
         fs.create(marker, True).close()
 
     def write(self, df: DataFrame) -> int:
-        """Store ``df`` as the next version, bucketed and sorted by the key."""
+        """Store ``df`` as the next version, bucketed and sorted by the key.
+
+        Every attempt writes to a folder of its own, so an attempt that failed
+        before its commit never blocks or mixes with the next one.
+        """
         version = (self.current_version() or 0) + 1
-        path = os.path.join(self.root, f"v{version}")
+        folder = f"v{version}_b{self.buckets}_{uuid.uuid4().hex[:12]}"
+        path = os.path.join(self.root, folder)
         # Hashing into the buckets first gives one file per bucket; input that is
         # already partitioned that way (a merge result) is not shuffled again.
         (
@@ -137,19 +145,19 @@ class KeyedTable:
             .format("parquet")
             .option("path", path)
             .mode("errorifexists")
-            .saveAsTable(self._table_name(version))
+            .saveAsTable(self._table_name(folder))
         )
-        self._commit(version, self.buckets)
+        self._commit(folder)
         return version
 
     def read(self) -> DataFrame:
         versions = self._versions()
         if not versions:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        version, buckets = versions[-1]
-        name = self._table_name(version)
+        _, buckets, folder = versions[-1]
+        name = self._table_name(folder)
         if not self.spark.catalog.tableExists(name):
-            path = os.path.join(self.root, f"v{version}")
+            path = os.path.join(self.root, folder)
             schema = self.spark.read.parquet(path).schema
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             location = path.replace("'", "\\'")

@@ -146,3 +146,9 @@ def test_tree_fill_recovers_planted_rule(spark):
 def test_tree_fill_without_gaps_or_known_targets_is_identity(spark, rows):
     df = spark.createDataFrame(rows, "k long, q int, county int")
     assert impute.impute_tree(df, "q", ["county"], []).collect() == df.collect()
+
+
+def test_weighted_fill_rejects_text_codes(spark):
+    df = spark.createDataFrame([(1, "a"), (2, None)], "k long, c string")
+    with pytest.raises(ValueError):
+        impute.impute_weighted(df, ["c"], ["k"])

@@ -52,7 +52,8 @@ def test_upsert_is_idempotent(spark, tmp_path):
     version = table.merge(new)
     assert sorted(map(tuple, table.read().collect())) == once == [(1, "a", 2016), (2, None, 2017), (3, "c", 2017)]
     # A later session knows only the folder: the bucketed table is registered again from it.
-    spark.sql(f"DROP TABLE {table._table_name(version)}")
+    assert version == 3
+    spark.sql(f"DROP TABLE {table._table_name(table._versions()[-1][2])}")
     reopened = KeyedTable(spark, str(tmp_path / "state"), "k")
     assert sorted(map(tuple, reopened.read().collect())) == once
 
