@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -379,6 +379,40 @@ def fit_tree_fill(
     return fill
 
 
+def weighted_fill_frequencies(df: DataFrame, columns: list[str], key_cols: list[str], seed: int = 42) -> DataFrame:
+    """Per column and value: its share among known cells next to its share among drawn cells.
+
+    The gap flags travel through the fill as extra columns, so one pass over the
+    filled table, unpivoted and aggregated per (column, value), yields both shares.
+    Returns (column_name, value, known_cells, drawn_cells, known_share, drawn_share).
+    """
+    cols = present(df, columns)
+    flagged = df.select(*df.columns, *[F.col(c).isNull().alias(f"_gap{i}") for i, c in enumerate(cols)])
+    filled = fit_weighted_fill(df, cols, seed).transform(flagged, key_cols)
+    long = filled.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"), F.col(f"_gap{i}").alias("drawn"))
+                    for i, c in enumerate(cols)
+                ]
+            )
+        )
+    ).where(F.col("value").isNotNull())
+    counts = long.groupBy("column_name", "value").agg(
+        F.count_if(~F.col("drawn")).alias("known_cells"), F.count_if(F.col("drawn")).alias("drawn_cells")
+    )
+    per_column = Window.partitionBy("column_name")
+    return counts.select(
+        "column_name",
+        "value",
+        "known_cells",
+        "drawn_cells",
+        F.try_divide(F.col("known_cells"), F.sum("known_cells").over(per_column)).cast("double").alias("known_share"),
+        F.try_divide(F.col("drawn_cells"), F.sum("drawn_cells").over(per_column)).cast("double").alias("drawn_share"),
+    )
+
+
 def impute_tree(
     df: DataFrame,
     target: str,

@@ -123,6 +123,12 @@ def impute_weighted_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return filled.select(P.PARCEL_KEY, *[F.col(c).cast("int").alias(c) for c in sorted(codes)])
 
 
+def weighted_fill_frequencies_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Known against drawn value shares of the 16 code columns of the 2016 houses."""
+    house = tables.properties(spark, base_dir, 2016)
+    return impute.weighted_fill_frequencies(house, code_columns(house), [P.PARCEL_KEY], seed=42)
+
+
 def index_categories_job(spark: SparkSession, base_dir: str) -> DataFrame:
     house = tables.properties(spark, base_dir, 2017)
     _, indexed = features.index_categories(house, ["propertylandusetypeid"], "_index")

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabprep.operators.profiling import column_means, null_profile
+from tabprep.plans.housing import prepare_dataset
 from tabprep.session import scratch_path
 from tabprep.sources import tables
 from tabprep.sources.csv import csv_round_trip
@@ -17,6 +20,19 @@ def csv_round_trip_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def prepare_dataset_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The model-ready 2016 table: joined sales with defaults, drawn codes and mean-filled numerics."""
-    from tabprep.plans.housing import prepare_dataset
-
     return prepare_dataset(tables.properties(spark, base_dir, 2016), tables.transactions(spark, base_dir, 2016))
+
+
+def prepared_table_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULL share and mean of every column of the prepared 2016 table.
+
+    Shows which columns preparation left with gaps (the optional regression
+    features are not filled; the model fills them with training means).
+    """
+    prepared = prepare_dataset_job(spark, base_dir)
+    numeric = [f.name for f in prepared.schema.fields if f.dataType.typeName() in ("double", "integer", "long")]
+    nulls = null_profile(prepared).select("column_name", "position", "rows", "null_fraction")
+    means = column_means(prepared, numeric)
+    return nulls.join(means, on="column_name", how="left").select(
+        "column_name", F.col("position").cast("int"), "rows", "null_fraction", "mean"
+    )

@@ -152,3 +152,13 @@ def test_weighted_fill_rejects_text_codes(spark):
     df = spark.createDataFrame([(1, "a"), (2, None)], "k long, c string")
     with pytest.raises(ValueError):
         impute.impute_weighted(df, ["c"], ["k"])
+
+
+def test_weighted_fill_frequencies_monitor(spark):
+    df = weighted_input(spark)
+    rows = impute.weighted_fill_frequencies(df, ["a", "b"], ["k"], seed=13).collect()
+    for r in rows:
+        m = sum(x["drawn_cells"] for x in rows if x["column_name"] == r["column_name"])
+        p = r["known_share"]
+        assert abs(r["drawn_share"] - p) <= 0.005 + 4 * math.sqrt(p * (1 - p) / m)
+    assert sum(r["drawn_cells"] for r in rows if r["column_name"] == "a") == df.where(F.col("a").isNull()).count()
