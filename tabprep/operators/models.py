@@ -26,6 +26,42 @@ def _clean(c: str) -> Column:
     return F.nanvl(x, F.lit(None).cast("double"))
 
 
+@dataclass
+class ExactSolution:
+    """Minimum-norm least-squares coefficients on centred inputs: y = ybar + sum(beta_i * (x_i - centre_i))."""
+
+    beta: list[float]
+    ybar: float
+    centres: list[float]
+
+    def prediction(self, inputs: list[Column]) -> Column:
+        pred = F.lit(float(self.ybar))
+        for b, c, x in zip(self.beta, self.centres, inputs):
+            pred = pred + F.lit(float(b)) * (x - F.lit(float(c)))
+        return pred
+
+
+def solve_exactly(df: DataFrame, inputs: list[Column], label: Column) -> ExactSolution:
+    """Least squares with intercept from the centred normal equations in one aggregation.
+
+    Used when Spark ML's Cholesky solve fails (collinear inputs, or fewer rows than
+    inputs) and it falls back to an iterative optimiser: the small system is then
+    solved with a rank-revealing minimum-norm solve instead.
+    """
+    from tabprep.operators.grouped import fit_grouped_least_squares
+
+    frame = df.select(F.lit(0).alias("_g"), label.alias("_y"), *[x.alias(f"_c{i}") for i, x in enumerate(inputs)])
+    table, _ = fit_grouped_least_squares(frame, "_g", [f"_c{i}" for i in range(len(inputs))], "_y")
+    row = table.first()
+    centres = [row[f"_m{i}"] if row[f"_m{i}"] is not None else 0.0 for i in range(len(inputs))]
+    return ExactSolution(list(row["beta"]), float(row["ybar"]), centres)
+
+
+def fell_back(model: LinearRegressionModel) -> bool:
+    """True when Spark ML left the normal equations for its iterative optimiser."""
+    return model.hasSummary and model.summary.totalIterations > 0
+
+
 @dataclass
 class LinearModel:
     """A least-squares fit plus the training means that fill its missing inputs.
@@ -43,6 +79,7 @@ class LinearModel:
     regression: LinearRegressionModel | None
     constant: float | None = None
     rows: int = 0
+    exact: ExactSolution | None = None
 
     def filled_inputs(self, df: DataFrame) -> list[Column]:
         """``_x0..`` columns: the used features as double, missing values taking the means.
@@ -60,6 +97,8 @@ class LinearModel:
         """Add ``prediction_col``; the input columns are returned unchanged."""
         if self.regression is None:
             return df.withColumn(prediction_col, F.lit(self.constant).cast("double"))
+        if self.exact is not None:
+            return df.withColumn(prediction_col, self.exact.prediction(self.filled_inputs(df)))
         inputs = df.select(*[F.col(c) for c in df.columns], *self.filled_inputs(df))
         assembled = assemble_features(inputs, [f"_x{i}" for i in range(len(self.used))], "_features")
         scorer = self.regression.copy().setFeaturesCol("_features").setPredictionCol(prediction_col)
@@ -68,14 +107,20 @@ class LinearModel:
     def coefficients(self) -> dict[str, float]:
         if self.regression is None:
             return {}
+        if self.exact is not None:
+            return dict(zip(self.used, self.exact.beta))
         return dict(zip(self.used, self.regression.coefficients.toArray().tolist()))
 
     def intercept(self) -> float | None:
         """Intercept on the original (uncentred) feature scale."""
         if self.regression is None:
             return self.constant
-        shift = sum(self.coefficients()[c] * float(self.means[c]) for c in self.used)
-        return float(self.regression.intercept) - shift
+        coefs = self.coefficients()
+        if self.exact is not None:
+            centred = self.exact.ybar - sum(b * c for b, c in zip(self.exact.beta, self.exact.centres))
+        else:
+            centred = float(self.regression.intercept)
+        return centred - sum(coefs[c] * float(self.means[c]) for c in self.used)
 
 
 def fit_linear_regression(
@@ -122,6 +167,8 @@ def fit_linear_regression(
         solver="normal",
     )
     model.regression = lr.fit(assembled)
+    if fell_back(model.regression):
+        model.exact = solve_exactly(df, model.filled_inputs(df), F.col(label).cast("double"))
     return model
 
 

@@ -8,6 +8,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +39,18 @@ class MixedRegression:
     inputs: list[str]
     regression: LinearRegressionModel
 
-    def transform(self, df: DataFrame, prediction_col: str = "prediction") -> DataFrame:
+    exact: models.ExactSolution | None = None
+
+    def assemble(self, df: DataFrame) -> DataFrame:
         encoded = self.encoding.transform(df) if self.encoding is not None else df
-        assembled = VectorAssembler(inputCols=self.inputs, outputCol="_features", handleInvalid="error").transform(encoded)
+        return VectorAssembler(inputCols=self.inputs, outputCol="_features", handleInvalid="error").transform(encoded)
+
+    def transform(self, df: DataFrame, prediction_col: str = "prediction") -> DataFrame:
+        assembled = self.assemble(df)
+        if self.exact is not None:
+            parts = vector_to_array(F.col("_features"))
+            inputs = [parts[i] for i in range(len(self.exact.beta))]
+            return assembled.select(*df.columns, self.exact.prediction(inputs).alias(prediction_col))
         scorer = self.regression.copy().setFeaturesCol("_features").setPredictionCol(prediction_col)
         return scorer.transform(assembled).select(*df.columns, prediction_col)
 
@@ -64,7 +74,12 @@ def fit_mixed_regression(df: DataFrame, label: str, numeric: list[str], categori
         fitIntercept=True,
         solver="normal",
     )
-    return MixedRegression(encoding, inputs, lr.fit(assembled))
+    fit = MixedRegression(encoding, inputs, lr.fit(assembled))
+    if models.fell_back(fit.regression):
+        parts = vector_to_array(F.col("_features"))
+        width = fit.regression.numFeatures
+        fit.exact = models.solve_exactly(assembled, [parts[i] for i in range(width)], F.col(label).cast("double"))
+    return fit
 
 
 @dataclass

@@ -110,3 +110,20 @@ def test_exact_lower_median(spark):
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r["g"]: r["median"] for r in exact_lower_median(df, ["g"], "v").collect()}
     assert got == {"a": 2.0, "b": 5.0, None: 7.0}
+
+
+def test_rank_deficient_fit_is_exact(spark):
+    # Made-up design with more inputs than rows and a duplicated column.
+    rng = np.random.default_rng(3)
+    n, d = 12, 20
+    x = rng.normal(size=(n, d))
+    x[:, 5] = x[:, 4] * 2.0
+    y = rng.normal(size=n)
+    rows = [(int(i), float(y[i]), *[float(v) for v in x[i]]) for i in range(n)]
+    cols = [f"f{j}" for j in range(d)]
+    df = spark.createDataFrame(rows, "k long, y double, " + ", ".join(f"{c} double" for c in cols))
+    model = models.fit_linear_regression(df, cols, "y")
+    assert model.exact is not None
+    got = np.array([r["prediction"] for r in model.transform(df).orderBy("k").collect()])
+    # Fewer rows than inputs: every least-squares solution interpolates the labels.
+    assert np.allclose(got, y, atol=1e-8)
