@@ -42,7 +42,12 @@ def group_means(df: DataFrame, group_col: str, features: list[str]) -> DataFrame
 
 
 def fit_grouped_least_squares(
-    df: DataFrame, group_col: str, features: list[str], label: str, max_broadcast_rows: int = 1_000_000
+    df: DataFrame,
+    group_col: str,
+    features: list[str],
+    label: str,
+    max_broadcast_rows: int = 1_000_000,
+    max_driver_groups: int = 1_000,
 ) -> tuple[DataFrame, list[str]]:
     """Fit ``label ~ features`` with intercept separately in every group.
 
@@ -125,7 +130,17 @@ def fit_grouped_least_squares(
             T.StructField("beta", T.ArrayType(T.DoubleType())),
         ]
     )
-    betas = gram.groupBy(group_col).applyInPandas(solve, schema)
+    if n_groups <= max_driver_groups:
+        collected = gram.collect()
+        keys = pd.Series([r[group_col] for r in collected], dtype=object)
+        solved = solve(pd.DataFrame({group_col: keys, "_sums": [r["_sums"] for r in collected]}))
+        records = [
+            (k.item() if isinstance(k, np.generic) else k, int(n), float(y), [float(b) for b in beta])
+            for k, n, y, beta in zip(solved[group_col], solved["n_train"], solved["ybar"], solved["beta"])
+        ]
+        betas = df.sparkSession.createDataFrame(records, schema)
+    else:
+        betas = gram.groupBy(group_col).applyInPandas(solve, schema)
     model = _join_small(betas, means, group_col, n_groups, max_broadcast_rows).checkpoint(eager=True)
     return model, feats
 

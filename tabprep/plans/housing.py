@@ -278,13 +278,17 @@ def per_county_regression_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def sampled_tree_imputation(
     house: DataFrame, sales: DataFrame, fraction: float = 0.1, seed: int = 42
 ) -> DataFrame:
-    """Sample joined sale rows, drop the outcome columns and fill building quality with a tree."""
+    """Sample sale rows with their house records, drop the outcome columns and fill
+    building quality with a tree.
+
+    Every sale row joins exactly one house record (the parcel key is unique per
+    snapshot), so sampling the sale rows before the join draws the same sample of
+    joined rows while the join and the copy numbering only handle the sample.
+    """
     from tabprep.operators.sampling import sample_rows
 
-    joined = join_labels(house, sales)
-    sampled = sample_rows(joined, fraction, seed)
-    features = drop_columns(sampled, P.OUTCOME_COLUMNS)
-    return tree_fill(features)
+    sampled = join_labels(house, sample_rows(sales, fraction, seed))
+    return tree_fill(drop_columns(sampled, P.OUTCOME_COLUMNS))
 
 
 def tree_fill(df: DataFrame) -> DataFrame:
