@@ -71,6 +71,26 @@ def null_profile(
     )
 
 
+def null_and_mean_profile(df: DataFrame, numeric: list[str]) -> DataFrame:
+    """(column_name, position, rows, null_fraction, mean) for every column in one pass.
+
+    ``mean`` skips NULL and NaN and is only computed for the ``numeric`` columns.
+    """
+    numeric_set = set(numeric)
+    measures = {
+        "nulls": lambda c: F.count_if(F.col(c).isNull()),
+        "mean": lambda c: F.avg(value_or_null(df, c)).cast("double") if c in numeric_set else F.lit(None).cast("double"),
+    }
+    out = _per_column(df, df.columns, measures, position=True)
+    return out.select(
+        "column_name",
+        F.col("position").cast("int"),
+        "rows",
+        F.try_divide(F.col("nulls").cast("double"), F.col("rows").cast("double")).alias("null_fraction"),
+        "mean",
+    )
+
+
 def column_means(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, mean) over values that are neither NULL nor NaN; NULL if none."""
     columns = present(df, columns)

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tabprep.operators.profiling import column_means, null_profile
+from tabprep.operators.profiling import null_and_mean_profile
 from tabprep.plans.housing import prepare_dataset
 from tabprep.session import scratch_path
 from tabprep.sources import tables
@@ -31,8 +29,4 @@ def prepared_table_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     prepared = prepare_dataset_job(spark, base_dir)
     numeric = [f.name for f in prepared.schema.fields if f.dataType.typeName() in ("double", "integer", "long")]
-    nulls = null_profile(prepared).select("column_name", "position", "rows", "null_fraction")
-    means = column_means(prepared, numeric)
-    return nulls.join(means, on="column_name", how="left").select(
-        "column_name", F.col("position").cast("int"), "rows", "null_fraction", "mean"
-    )
+    return null_and_mean_profile(prepared, numeric)
