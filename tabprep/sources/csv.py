@@ -24,16 +24,20 @@ def read_csv_inferred(
     schema: T.StructType | str | None = None,
     text_columns: list[str] | None = None,
     multi_line: bool = False,
+    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """Read a headered CSV file or folder with types inferred from the text.
 
-    With ``schema`` no inference pass runs.  ``text_columns`` keeps the named
-    columns as strings whatever their text looks like.
+    Inference is a full extra pass over the files; with ``schema`` it is skipped,
+    which is the right choice for large recurring inputs.  ``sampling_ratio`` below 1
+    infers from a sample of the lines instead (faster, but a rare value outside the
+    sample can then fail to parse).  ``text_columns`` keeps the named columns as
+    strings whatever their text looks like.
     """
     reader = spark.read.options(**_COMMON).option("multiLine", str(multi_line).lower())
     if schema is not None:
         return reader.schema(schema).csv(path)
-    inferred = reader.option("inferSchema", "true").csv(path)
+    inferred = reader.option("inferSchema", "true").option("samplingRatio", str(sampling_ratio)).csv(path)
     if not text_columns:
         return inferred
     pinned = set(text_columns)
