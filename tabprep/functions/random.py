@@ -18,10 +18,18 @@ _SCALE = float(1 << 53)
 def keyed_uniform(seed: int, salt: str, *keys: Column | str) -> Column:
     """A double in [0, 1) determined by seed, salt and the key columns."""
     cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    # Same hash inputs as keyed_uniform_sql: an int seed, the salt text, the keys.
     h = F.xxhash64(F.lit(int(seed)), F.lit(salt), *cols)
     return h.bitwiseAND(F.lit(_MANTISSA)) / F.lit(_SCALE)
 
 
+def keyed_uniform_sql(seed: int, salt: str, keys: list[str]) -> str:
+    """SQL text of ``keyed_uniform`` for use inside larger SQL expressions."""
+    quoted_salt = salt.replace("'", "''")
+    cols = ", ".join(f"`{k}`" for k in keys)
+    return f"((xxhash64({int(seed)}, '{quoted_salt}', {cols}) & {_MANTISSA}L) / {_SCALE!r}D)"
+
+
 def number_copies(df: DataFrame, copy_col: str = "_copy") -> DataFrame:
     """Give each row its occurrence number among rows equal in every column.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabprep.functions.columns import data_type, present, value_or_null
-from tabprep.functions.random import keyed_uniform
+from tabprep.functions.random import keyed_uniform_sql
 from tabprep.operators.features import assemble_features
 from tabprep.operators.models import fit_tree_classifier
 from tabprep.operators.profiling import category_counts, cumulative_distribution, null_profile
@@ -124,11 +124,13 @@ class WeightedFill:
     inline: dict[str, tuple[list[int], list[float]]]
 
     def _draw(self, c: str, key_cols: list[str]):
-        """An integer uniform on [0, total) for the NULL cells of ``c``, else NULL."""
+        """An integer uniform on [0, total) for the NULL cells of ``c``, else NULL.
+
+        Written as one SQL expression so that building many draws stays cheap.
+        """
         total = self.stats[c][0]
-        u = keyed_uniform(self.seed, c, *key_cols)
-        r = F.least(F.floor(u * F.lit(total)).cast("long"), F.lit(total - 1))
-        return F.when(F.col(c).isNull(), r)
+        u = keyed_uniform_sql(self.seed, c, key_cols)
+        return F.expr(f"CASE WHEN `{c}` IS NULL THEN least(CAST(floor({u} * {total}D) AS BIGINT), {total - 1}L) END")
 
     def _inline_lookup(self, c: str) -> F.Column:
         """Value whose range holds ``r``, found inside the expression (no join).

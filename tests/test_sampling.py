@@ -57,3 +57,15 @@ def test_cluster_settings_size_shuffle_width():
     assert settings["spark.sql.adaptive.enabled"] == "true"
     assert int(settings["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 << 20)
     assert "spark.sql.shuffle.partitions" not in cluster_settings()
+
+
+def test_keyed_uniform_sql_equals_column_form(spark):
+    from pyspark.sql import functions as F
+
+    from tabprep.functions.random import keyed_uniform, keyed_uniform_sql
+
+    df = spark.range(200).withColumn("t", F.concat(F.lit("x"), F.col("id").cast("string")))
+    rows = df.select(
+        keyed_uniform(7, "salt's", "id", "t").alias("a"), F.expr(keyed_uniform_sql(7, "salt's", ["id", "t"])).alias("b")
+    ).collect()
+    assert all(r["a"] == r["b"] and 0.0 <= r["a"] < 1.0 for r in rows)
