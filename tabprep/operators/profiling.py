@@ -11,36 +11,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabprep.functions.columns import present, value_or_null
+from tabprep.functions.columns import is_fractional, present, value_or_null
+
+
+def _q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    """A string literal for SQL text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _value_sql(df: DataFrame, name: str) -> str:
+    """SQL for the column with NaN turned into NULL (floating-point columns only)."""
+    if is_fractional(df, name):
+        return f"nanvl({_q(name)}, CAST(NULL AS DOUBLE))"
+    return _q(name)
 
 
 def _per_column(
     df: DataFrame, columns: list[str], measures: dict, group_by: list[str] | None = None, position: bool = False
 ) -> DataFrame:
-    """Aggregate ``measures`` (name -> fn(column) -> Column) per column, one row per column.
+    """Aggregate ``measures`` (name -> fn(column) -> SQL text) per column, one row per column.
 
-    All aggregates run in one ``agg``; the result is unpivoted with ``inline``.
+    All aggregates run in one ``agg``; the result is unpivoted with one ``inline``.
+    Expressions are built as SQL text, so a profile of many columns costs one call
+    per aggregate to plan rather than one per sub-expression.
     """
     group_by = group_by or []
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs = [F.expr("count(1) AS _rows")]
     for i, c in enumerate(columns):
         for m, fn in measures.items():
-            aggs.append(fn(c).alias(f"_{m}_{i}"))
+            aggs.append(F.expr(f"{fn(c)} AS _{m}_{i}"))
     wide = df.groupBy(*group_by).agg(*aggs) if group_by else df.agg(*aggs)
     rows = []
     for i, c in enumerate(columns):
-        parts = [F.lit(c).alias("column_name")]
+        parts = [f"{_text(c)} AS column_name"]
         if position:
-            parts.append(F.lit(df.columns.index(c) + 1).alias("position"))
-        parts += [F.col(f"_{m}_{i}").alias(m) for m in measures]
-        rows.append(F.struct(*parts))
-    return wide.select(*group_by, F.col("_rows").alias("rows"), F.inline(F.array(*rows)))
+            parts.append(f"{df.columns.index(c) + 1} AS position")
+        parts += [f"_{m}_{i} AS {m}" for m in measures]
+        rows.append("struct(" + ", ".join(parts) + ")")
+    return wide.selectExpr(*[_q(g) for g in group_by], "_rows AS rows", "inline(array(" + ", ".join(rows) + "))")
 
 
 def row_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """(column_name, rows, non_null) for every column; NaN counts as present."""
     columns = columns or df.columns
-    out = _per_column(df, columns, {"non_null": lambda c: F.count(F.col(c))})
+    out = _per_column(df, columns, {"non_null": lambda c: f"count({_q(c)})"})
     return out.select("column_name", "rows", "non_null")
 
 
@@ -56,7 +75,7 @@ def null_profile(
     out = _per_column(
         df,
         columns,
-        {"nulls": lambda c: F.count_if(F.col(c).isNull())},
+        {"nulls": lambda c: f"count_if({_q(c)} IS NULL)"},
         group_by=group_by,
         position=True,
     )
@@ -78,8 +97,8 @@ def null_and_mean_profile(df: DataFrame, numeric: list[str]) -> DataFrame:
     """
     numeric_set = set(numeric)
     measures = {
-        "nulls": lambda c: F.count_if(F.col(c).isNull()),
-        "mean": lambda c: F.avg(value_or_null(df, c)).cast("double") if c in numeric_set else F.lit(None).cast("double"),
+        "nulls": lambda c: f"count_if({_q(c)} IS NULL)",
+        "mean": lambda c: f"CAST(avg({_value_sql(df, c)}) AS DOUBLE)" if c in numeric_set else "CAST(NULL AS DOUBLE)",
     }
     out = _per_column(df, df.columns, measures, position=True)
     return out.select(
@@ -94,18 +113,18 @@ def null_and_mean_profile(df: DataFrame, numeric: list[str]) -> DataFrame:
 def column_means(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, mean) over values that are neither NULL nor NaN; NULL if none."""
     columns = present(df, columns)
-    out = _per_column(df, columns, {"mean": lambda c: F.avg(value_or_null(df, c)).cast("double")})
+    out = _per_column(df, columns, {"mean": lambda c: f"CAST(avg({_value_sql(df, c)}) AS DOUBLE)"})
     return out.select("column_name", "mean")
 
 
 def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Typed count, mean, sample stddev, min and max of each column over non-NULL values."""
     measures = {
-        "count": lambda c: F.count(F.col(c)),
-        "mean": lambda c: F.avg(F.col(c)).cast("double"),
-        "stddev": lambda c: F.stddev_samp(F.col(c)).cast("double"),
-        "min": lambda c: F.min(F.col(c)).cast("double"),
-        "max": lambda c: F.max(F.col(c)).cast("double"),
+        "count": lambda c: f"count({_q(c)})",
+        "mean": lambda c: f"CAST(avg({_q(c)}) AS DOUBLE)",
+        "stddev": lambda c: f"CAST(stddev_samp({_q(c)}) AS DOUBLE)",
+        "min": lambda c: f"CAST(min({_q(c)}) AS DOUBLE)",
+        "max": lambda c: f"CAST(max({_q(c)}) AS DOUBLE)",
     }
     out = _per_column(df, columns, measures)
     # stddev_samp of a single value is NaN in Spark; the sample stddev is undefined there.
@@ -216,7 +235,7 @@ def approx_medians(df: DataFrame, columns: list[str], relative_error: float = 1e
     """(column_name, median) per column from sketches built in one pass; NULL/NaN ignored."""
     accuracy = max(1, int(round(1.0 / relative_error)))
     out = _per_column(
-        df, columns, {"median": lambda c: F.percentile_approx(value_or_null(df, c), 0.5, accuracy).cast("double")}
+        df, columns, {"median": lambda c: f"CAST(percentile_approx({_value_sql(df, c)}, 0.5, {accuracy}) AS DOUBLE)"}
     )
     return out.select("column_name", "median")
 
