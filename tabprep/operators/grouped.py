@@ -28,6 +28,10 @@ def _clean(c: str) -> Column:
     return F.nanvl(x, F.lit(None).cast("double"))
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _join_small(df: DataFrame, small: DataFrame, key: str, small_rows: int, max_broadcast_rows: int) -> DataFrame:
     """Join a per-group table; broadcast only when its row count is known to be small."""
     side = F.broadcast(small) if small_rows <= max_broadcast_rows else small
@@ -64,11 +68,11 @@ def fit_grouped_least_squares(
     # instead of re-aggregating the source table at every use.
     means = group_means(df, group_col, feats).checkpoint(eager=True)
     n_groups = means.count()
-    centred = _join_small(df, means, group_col, n_groups, max_broadcast_rows).select(
-        group_col,
-        F.col(label).cast("double").alias("_y"),
+    centred = _join_small(df, means, group_col, n_groups, max_broadcast_rows).selectExpr(
+        _quoted(group_col),
+        f"CAST({_quoted(label)} AS DOUBLE) AS _y",
         *[
-            F.coalesce(_clean(c) - F.col(f"_m{i}"), F.lit(0.0)).alias(f"_x{i}")
+            f"coalesce(nanvl(CAST({_quoted(c)} AS DOUBLE), CAST(NULL AS DOUBLE)) - _m{i}, 0D) AS _x{i}"
             for i, c in enumerate(feats)
         ],
     )
@@ -156,9 +160,10 @@ def score_grouped(
     """
     n_models = model.count()
     with_model = _join_small(df, model.drop("rows", "n_train"), group_col, n_models, max_broadcast_rows)
-    pred = F.col("ybar")
-    for i, c in enumerate(features):
-        # A feature with no value in the group has no mean and contributes nothing.
-        x = F.coalesce(_clean(c), F.col(f"_m{i}"))
-        pred = pred + F.coalesce(F.element_at(F.col("beta"), i + 1) * (x - F.col(f"_m{i}")), F.lit(0.0))
+    # A feature with no value in the group has no mean and contributes nothing.
+    terms = [
+        f"coalesce(element_at(beta, {i + 1}) * (coalesce(nanvl(CAST({_quoted(c)} AS DOUBLE), CAST(NULL AS DOUBLE)), _m{i}) - _m{i}), 0D)"
+        for i, c in enumerate(features)
+    ]
+    pred = F.expr(" + ".join(["ybar"] + terms))
     return with_model.select(*df.columns, pred.alias(prediction_col))

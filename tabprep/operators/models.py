@@ -20,6 +20,10 @@ from tabprep.functions.columns import present
 from tabprep.operators.features import assemble_features
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _clean(c: str) -> Column:
     """The column as double with NaN turned into NULL."""
     x = F.col(c).cast("double")
@@ -37,7 +41,8 @@ class ExactSolution:
     def prediction(self, inputs: list[Column]) -> Column:
         pred = F.lit(float(self.ybar))
         for b, c, x in zip(self.beta, self.centres, inputs):
-            pred = pred + F.lit(float(b)) * (x - F.lit(float(c)))
+            if b != 0.0:
+                pred = pred + F.lit(float(b)) * (x - F.lit(float(c)))
         return pred
 
 
@@ -89,7 +94,10 @@ class LinearModel:
         is large next to their spread (coordinates, years, assessed values).
         """
         return [
-            (F.coalesce(_clean(c), F.lit(float(self.means[c]))) - F.lit(float(self.means[c]))).alias(f"_x{i}")
+            F.expr(
+                f"coalesce(nanvl(CAST({_quoted(c)} AS DOUBLE), CAST(NULL AS DOUBLE)), {float(self.means[c])!r}D)"
+                f" - {float(self.means[c])!r}D AS _x{i}"
+            )
             for i, c in enumerate(self.used)
         ]
 
