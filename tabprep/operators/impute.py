@@ -304,13 +304,11 @@ class TreeFill:
 
     def _features(self, part: DataFrame) -> DataFrame:
         filled_nums = [
-            F.coalesce(value_or_null(part, c).cast("double"), F.lit(float(self.means[c]))).alias(f"_num{i}")
+            f"coalesce(nanvl(CAST(`{c}` AS DOUBLE), CAST(NULL AS DOUBLE)), {float(self.means[c])!r}D) AS _num{i}"
             for i, c in enumerate(self.nums)
         ]
-        sentinel_cats = [
-            F.coalesce(F.col(c).cast("string"), F.lit(str(self.sentinel))).alias(f"_cat{i}") for i, c in enumerate(self.cats)
-        ]
-        prepared = part.select("*", *sentinel_cats, *filled_nums)
+        sentinel_cats = [f"coalesce(CAST(`{c}` AS STRING), '{int(self.sentinel)}') AS _cat{i}" for i, c in enumerate(self.cats)]
+        prepared = part.selectExpr("*", *sentinel_cats, *filled_nums)
         cat_names = [f"_cat{i}" for i in range(len(self.cats))]
         indexed = self.indexer.transform(prepared) if self.indexer is not None else prepared
         if not self.nominal:
