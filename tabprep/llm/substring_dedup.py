@@ -182,9 +182,32 @@ def similar_runs(pairs: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
     return runs + ([(run["first"], run["last"], run["equal"])] if run else [])
 
 
+RUNS = "array<struct<start:bigint,end:bigint,words:double,equal_words:double,source_ids:array<bigint>>>"
+RUN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("words", pa.float64()), ("equal_words", pa.float64()), ("source_ids", pa.list_(pa.int64()))]))
+
+
+def united(runs: list[tuple]) -> list[tuple]:
+    """Runs of one text with those that overlap or nearly touch as one, in order."""
+    found: list[list] = []
+    for start, end, words, equal, sources in sorted(runs):
+        if found and start <= found[-1][1] + 16:
+            last = found[-1]
+            new = max(0, end - max(start, last[1])) / max(end - start, 1)
+            last[1:] = max(last[1], end), last[2] + words * new, last[3] + equal * new, last[4] | set(sources)
+        else:
+            found.append([start, end, words, equal, set(sources)])
+    return [(*run[:4], sorted(run[4])) for run in found]
+
+
+def _runs_as_arrow(runs: dict[int, list[tuple]]) -> pa.RecordBatch:
+    names = ["start", "end", "words", "equal_words", "source_ids"]
+    values = [[dict(zip(names, run)) for run in united(found)] for found in runs.values()]
+    return pa.RecordBatch.from_arrays([pa.array(runs.keys(), pa.int64()), pa.array(values, RUN_TYPE)], ["doc_id", "runs"])
+
+
 def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
+        runs: dict[int, list[tuple]] = {}
         starts = batch.column("from_byte").to_pylist()
         for low in range(0, len(batch), 64):
             part = batch.slice(low, 64)
@@ -198,9 +221,8 @@ def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     if equal >= 2 * SEED_WORDS:
                         offset = starts[low + row] - sides[0].text_starts[row]
                         span = (sides[0].starts[first + start] + offset, sides[0].ends[first + end] + offset)
-                        rows.append((doc_id, source, int(span[0]), int(span[1]), end - start + 1, equal))
-        columns = [pa.array(column, pa.int64()) for column in (zip(*rows) if rows else [()] * 6)]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source_id", "start", "end", "words", "equal_words"])
+                        runs.setdefault(doc_id, []).append((int(span[0]), int(span[1]), end - start + 1.0, float(equal), [source]))
+        yield _runs_as_arrow(runs)
 
 
 def shared_passages(texts: DataFrame, text: str = "text", doc_id: str = "doc_id", min_words: int = 50) -> DataFrame:
@@ -237,28 +259,18 @@ def shared_passages(texts: DataFrame, text: str = "text", doc_id: str = "doc_id"
     both = there.join(plain, "doc_id").select(
         "doc_id", "source_id", F.greatest(F.col("here") - MARGIN_BYTES, F.lit(0)).alias("from_byte"), cut("here").alias("here_text"), "there_text"
     )
-    runs = both.mapInArrow(_align_batches, "doc_id bigint, source_id bigint, start bigint, end bigint, words bigint, equal_words bigint")
-    runs = runs.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "words", "equal_words", "source_id")).alias("runs"))
+    runs = both.mapInArrow(_align_batches, f"doc_id bigint, runs {RUNS}")
+    runs = runs.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for key, found in zip(batch.column(0).to_pylist(), batch.column(1)):
-                united: list[list] = []
-                for start, end, words, equal, source in sorted(tuple(run.values()) for run in found.as_py()):
-                    if united and start <= united[-1][1] + 16:
-                        last = united[-1]
-                        new = max(0, end - max(start, last[1])) / max(end - start, 1)
-                        last[1], last[2], last[3] = max(last[1], end), last[2] + words * new, last[3] + equal * new
-                        last[4].add(source)
-                    else:
-                        united.append([start, end, words, equal, {source}])
-                rows += [(key, s, e, round(w), min(1.0, q / w), sorted(x)) for s, e, w, q, x in united if round(w) >= min_words]
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64())]
-            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 6, kinds)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "words", "similarity", "source_ids"])
-
-    return runs.mapInArrow(unite, "doc_id bigint, start bigint, end bigint, words bigint, similarity double, source_ids array<bigint>")
+            found = zip(batch.column(0).to_pylist(), batch.column(1))
+            yield _runs_as_arrow({key: [tuple(run.values()) for run in runs.as_py()] for key, runs in found})
+
+    passages = runs.mapInArrow(unite, f"doc_id bigint, runs {RUNS}").select("doc_id", F.explode("runs").alias("run")).select("doc_id", "run.*")
+    return passages.select(
+        "doc_id", "start", "end", F.round("words").cast("bigint").alias("words"), F.least(F.lit(1.0), F.col("equal_words") / F.col("words")).alias("similarity"), "source_ids"
+    ).filter(F.col("words") >= min_words)
 
 
 def drop_shared_passages(texts: DataFrame, text: str = "text", doc_id: str = "doc_id", min_words: int = 50) -> DataFrame:
