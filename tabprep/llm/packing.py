@@ -24,7 +24,7 @@ from tabprep.llm.bpe import Bounded, byte_letters
 from tabprep.llm.tables import WorkTables
 
 WORD_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-BEYOND_LATIN = re.compile("[^\x00-ſ]")
+UNUSUAL = re.compile("[^\x00-\x1b -ſ]")
 LETTERS = byte_letters()
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary"
 
@@ -33,8 +33,8 @@ class WordTokens:
     """Token ids as little-endian unsigned 32-bit integers, with a vocabulary whose pieces
     never reach across white space and whose letters count in lower case.
 
-    Each word is looked up or encoded on its own.  Words outside the Latin letters go
-    through the tokenizer as a whole, with its own normalisation.
+    Each word is looked up or encoded on its own.  A text with special tokens, letters
+    beyond Latin or separator characters goes through the tokenizer as a whole.
     """
 
     def __init__(self, path: str):
@@ -43,19 +43,24 @@ class WordTokens:
         self.tokenizer.no_padding()
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
-        self.pieces = Bounded(self.piece, 100_000)
-        self.words = Bounded(self.word, 200_000)
+        self.pieces = Bounded(self.piece, 200_000)
+        self.words = Bounded(self.word, 300_000)
 
     def piece(self, piece: str) -> bytes:
-        tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(LETTERS))
-        return array("I", [token.id for token in tokens]).tobytes()
+        letters = piece if piece.isascii() else piece.encode().decode("latin-1")
+        return array("I", [token.id for token in self.model.tokenize(letters.translate(LETTERS))]).tobytes()
 
     def word(self, word: str) -> bytes:
-        if BEYOND_LATIN.search(word) or any(token in word for token in self.special):
-            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        return b"".join(map(self.pieces.__getitem__, WORD_PIECES.findall(word.lower())))
+        word = word.lower()
+        if word.isalpha():
+            return self.pieces[word]
+        if word[:-1].isalpha() and not word[-1].isalnum():
+            return self.pieces[word[:-1]] + self.pieces[word[-1]]
+        return b"".join(map(self.pieces.__getitem__, WORD_PIECES.findall(word)))
 
     def __call__(self, text: str) -> bytes:
+        if UNUSUAL.search(text) or any(token in text for token in self.special):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self.words.__getitem__, text.split()))
 
 
