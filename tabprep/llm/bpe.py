@@ -128,13 +128,25 @@ class RoundTrip:
 
     def __init__(self, path: str):
         self.encoder = BytePairEncoder(path)
-        self.spaced = Bounded(lambda word: self.parts(" " + word))
+        self.pieces = Bounded(lambda piece: self.entry(self.encoder.merge(piece.encode())), 500_000)
+        self.spaced = Bounded(self.spaced_word, 500_000)
 
-    def parts(self, text: str) -> tuple[int, str, bytes]:
+    def entry(self, ids: list[int]) -> tuple[int, str, bytes]:
         """Number of tokens, their written ids and their bytes."""
-        ids = self.encoder.encode(text)
         return len(ids), ",".join(map(str, ids)), b"".join(map(self.encoder.bytes_of.__getitem__, ids))
 
+    def parts(self, text: str) -> tuple[int, str, bytes]:
+        return self.entry(self.encoder.encode(text))
+
+    def spaced_word(self, word: str) -> tuple[int, str, bytes]:
+        """The entry of a word after a space.  Most are letters, with or without a mark at the end."""
+        if word.isalpha():
+            return self.pieces[" " + word]
+        if word[:-1].isalpha() and word[-1] in ".,;:!?|#*$%&":
+            (n, ids, data), (more, last, end) = self.pieces[" " + word[:-1]], self.pieces[word[-1]]
+            return n + more, f"{ids},{last}", data + end
+        return self.parts(" " + word)
+
     def __call__(self, text: str) -> tuple[int, str, str]:
         if text.startswith(" ") or BLANK_BEFORE_SPACE.search(text):
             parts = [self.parts(text)]
