@@ -51,7 +51,6 @@ def fit_grouped_least_squares(
     features: list[str],
     label: str,
     max_broadcast_rows: int = 1_000_000,
-    max_driver_groups: int = 1_000,
 ) -> tuple[DataFrame, list[str]]:
     """Fit ``label ~ features`` with intercept separately in every group.
 
@@ -96,13 +95,15 @@ def fit_grouped_least_squares(
         .agg(Summarizer.sum(array_to_vector(products)).alias("_sums"))
         .select(group_col, vector_to_array("_sums").alias("_sums"))
     )
+    centres = means.select(group_col, F.array(*[F.coalesce(F.col(f"_m{i}"), F.lit(0.0)) for i in range(d)]).alias("_centres"))
+    gram = _join_small(gram, centres, group_col, n_groups, max_broadcast_rows)
     position = {pair: k for k, pair in enumerate(pairs)}
 
     group_type = df.schema[group_col].dataType
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        for key, sums in zip(pdf[group_col], pdf["_sums"]):
+        for key, sums, centres in zip(pdf[group_col], pdf["_sums"], pdf["_centres"]):
             sums = np.asarray(sums, dtype=float)
             n = sums[position[(0, 0)]]
             ybar = sums[position[(0, d + 1)]] / n
@@ -116,7 +117,8 @@ def fit_grouped_least_squares(
             beta = np.zeros(d)
             diag = np.diag(s).copy()
             scale = np.sqrt(np.where(diag > 0, diag, 0.0))
-            live = scale > 1e-12 * max(1.0, float(scale.max()) if d else 1.0)
+            # A constant feature leaves only the rounding error of its own mean.
+            live = scale > 1e-12 * np.sqrt(n) * np.abs(np.asarray(centres, dtype=float))
             if live.any():
                 idx = np.flatnonzero(live)
                 sub = s[np.ix_(idx, idx)] / np.outer(scale[idx], scale[idx])
@@ -134,17 +136,7 @@ def fit_grouped_least_squares(
             T.StructField("beta", T.ArrayType(T.DoubleType())),
         ]
     )
-    if n_groups <= max_driver_groups:
-        collected = gram.collect()
-        keys = pd.Series([r[group_col] for r in collected], dtype=object)
-        solved = solve(pd.DataFrame({group_col: keys, "_sums": [r["_sums"] for r in collected]}))
-        records = [
-            (k.item() if isinstance(k, np.generic) else k, int(n), float(y), [float(b) for b in beta])
-            for k, n, y, beta in zip(solved[group_col], solved["n_train"], solved["ybar"], solved["beta"])
-        ]
-        betas = df.sparkSession.createDataFrame(records, schema)
-    else:
-        betas = gram.groupBy(group_col).applyInPandas(solve, schema)
+    betas = gram.groupBy(group_col).applyInPandas(solve, schema)
     model = _join_small(betas, means, group_col, n_groups, max_broadcast_rows).checkpoint(eager=True)
     return model, feats
 

@@ -296,7 +296,6 @@ class TreeFill:
     means: dict[str, float]
     sentinel: int
     indexer: object
-    nominal: bool
     labels: list[str]
     tree: object
     target_type: T.DataType
@@ -311,11 +310,14 @@ class TreeFill:
         prepared = part.selectExpr("*", *sentinel_cats, *filled_nums)
         cat_names = [f"_cat{i}" for i in range(len(self.cats))]
         indexed = self.indexer.transform(prepared) if self.indexer is not None else prepared
-        if not self.nominal:
-            idx_names = {f"{c}_idx" for c in cat_names}
-            indexed = indexed.select(
-                *[F.col(n).alias(n, metadata={}) if n in idx_names else F.col(n) for n in indexed.columns]
-            )
+        # A code unseen in training counts as the commonest one, so no column has more
+        # levels than there are training rows.
+        folded = {}
+        for name, labels in zip(cat_names, self.indexer.labelsArray if self.indexer else []):
+            attribute = {"ml_attr": {"type": "nominal", "name": f"{name}_idx", "vals": list(labels)}} if len(labels) > 1 else {}
+            index = F.col(f"{name}_idx")
+            folded[f"{name}_idx"] = F.when(index < len(labels), index).otherwise(0.0).alias(f"{name}_idx", metadata=attribute)
+        indexed = indexed.select(*[folded.get(n, F.col(f"`{n}`")) for n in indexed.columns])
         num_names = [f"_num{i}" for i in range(len(self.nums))]
         return assemble_features(indexed, [f"{c}_idx" for c in cat_names] + num_names, "_features")
 
@@ -355,9 +357,8 @@ def fit_tree_fill(
         known.select(F.col(target).cast("string").alias("_target_text"))
     )
     sentinel_cats = [F.coalesce(F.col(c).cast("string"), F.lit(str(sentinel))).alias(f"_cat{i}") for i, c in enumerate(cats)]
-    # The codes enter the tree as nominal features (indexed, with an extra level for
-    # codes unseen in training), so the tree splits on sets of levels and the
-    # feature count stays at one per column rather than one per level.
+    # The codes enter the tree as nominal features, so the tree splits on sets of levels
+    # and the feature count stays at one per column rather than one per level.
     indexer = (
         StringIndexer(inputCols=cat_names, outputCols=[f"{c}_idx" for c in cat_names], handleInvalid="keep").fit(
             known.select(*sentinel_cats)
@@ -365,17 +366,13 @@ def fit_tree_fill(
         if cat_names
         else None
     )
-    arity = max([len(labels) + 1 for labels in indexer.labelsArray] if indexer else [0])
-    # The tree needs at least as many training rows as levels per nominal feature;
-    # on smaller samples the indexes are used as ordered codes instead.
-    nominal = arity <= n_known
+    arity = max([len(labels) for labels in indexer.labelsArray] if indexer else [0])
     fill = TreeFill(
-        target, cats, usable_nums, means, sentinel, indexer, nominal, list(label_indexer.labels), None,
+        target, cats, usable_nums, means, sentinel, indexer, list(label_indexer.labels), None,
         data_type(df, target), n_known,
     )
     train = label_indexer.transform(fill._features(known).withColumn("_target_text", F.col(target).cast("string")))
-    bins = max(max_bins, arity) if nominal else max_bins
-    fill.tree = fit_tree_classifier(train, "_features", "_label", max_depth, bins, seed)
+    fill.tree = fit_tree_classifier(train, "_features", "_label", max_depth, max(max_bins, arity), seed)
     return fill
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep import presets as P
+from tabprep.functions.random import number_copies
 from tabprep.operators import impute, metrics, models
 from tabprep.operators.tables import drop_columns, drop_incomplete_rows, join_labels
 from tabprep.session import checkpoint_root
@@ -35,16 +36,16 @@ def prepare_dataset(
     """A model-ready table: join, defaults, frequency-weighted code fill, mean fill.
 
     The steps run in that order, each learning its statistics from this period's
-    joined rows.  Draws are keyed on the parcel, so every sale of one house gets the
-    same filled codes.  With ``materialize`` the joined table is checkpointed once,
+    joined rows.  Draws are keyed on the sale row, so sales of one house are filled
+    independently of each other.  With ``materialize`` the joined table is checkpointed once,
     so the later passes (value counts, fill, means) do not repeat the join's shuffle.
     """
     codes = code_columns(house)
-    joined = housing_defaults(join_labels(house, sales, P.PARCEL_KEY))
+    joined = housing_defaults(join_labels(house, number_copies(sales), P.PARCEL_KEY))
     if materialize:
         checkpoint_root(joined.sparkSession)
         joined = joined.checkpoint(eager=True)
-    drawn = impute.impute_weighted(joined, codes, [P.PARCEL_KEY], seed)
+    drawn = impute.impute_weighted(joined, codes, [*sales.columns, "_copy"], seed).drop("_copy")
     return impute.impute_mean(drawn, P.MEAN_FILL_COLUMNS)
 
 
