@@ -280,6 +280,7 @@ def drop_shared_passages(texts: DataFrame, text: str = "text", doc_id: str = "do
     """
     found = shared_passages(texts, text, doc_id, min_words)
     spans = found.groupBy(F.col("doc_id").alias("_doc")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
+    spans = WorkTables(texts.sparkSession, "shared-passages").keep(spans, "spans")
     bounds = "concat(array(0L), _spans.end)", f"concat(_spans.start, array(cast(octet_length(`{text}`) as bigint)))"
     piece = f"substring(cast(`{text}` as binary), cast(a + 1 as int), cast(greatest(b - a, 0) as int))"
     rest = F.expr(f"cast(array_join(zip_with({bounds[0]}, {bounds[1]}, (a, b) -> cast({piece} as string)), '') as string)")
