@@ -248,17 +248,22 @@ def shared_passages(texts: DataFrame, text: str = "text", doc_id: str = "doc_id"
     )
     matches = seeds.join(sources.filter("source < last").drop("last"), "seed").filter("doc_id > source")
     per_text = matches.groupBy("doc_id").agg(F.collect_list(F.struct("source", "word", "source_word", "place", "source_place")).alias("matches"))
-    spans = work.keep(
-        per_text.mapInArrow(_chain_batches, "doc_id bigint, source_id bigint, here bigint, here_end bigint, there bigint, there_end bigint"), "chains"
-    )
-    cut = lambda side: F.expr(
-        f"substring(cast(text as binary), cast(greatest({side} - {MARGIN_BYTES}, 0) + 1 as int), "
-        f"cast({side}_end - greatest({side} - {MARGIN_BYTES}, 0) + {2 * MARGIN_BYTES} as int))"
-    )
-    there = spans.join(plain.withColumnRenamed("doc_id", "source_id"), "source_id").withColumn("there_text", cut("there")).drop("text")
-    both = there.join(plain, "doc_id").select(
-        "doc_id", "source_id", F.greatest(F.col("here") - MARGIN_BYTES, F.lit(0)).alias("from_byte"), cut("here").alias("here_text"), "there_text"
+    chained = per_text.mapInArrow(_chain_batches, "doc_id bigint, source_id bigint, here bigint, here_end bigint, there bigint, there_end bigint")
+    spans = work.keep(chained.withColumn("chain", F.monotonically_increasing_id()), "chains")
+    # Both sides of every chain are cut out of the texts in one join, then brought together.
+    sides = """inline(array(
+        named_struct('id', doc_id, 'first', here, 'last', here_end, 'own', true),
+        named_struct('id', source_id, 'first', there, 'last', there_end, 'own', false)))"""
+    cut = f"""substring(cast(text as binary), cast(greatest(first - {MARGIN_BYTES}, 0) + 1 as int),
+        cast(last - greatest(first - {MARGIN_BYTES}, 0) + {2 * MARGIN_BYTES} as int)) as part"""
+    chain = ["chain", "doc_id", "source_id", "here"]
+    parts = spans.selectExpr(*chain, sides).join(plain.withColumnRenamed("doc_id", "id"), "id").selectExpr(*chain, "own", cut)
+    pairs = parts.groupBy(chain).agg(
+        F.expr("collect_set(part) filter (where own)").alias("here_texts"), F.expr("collect_set(part) filter (where not own)").alias("there_texts")
     )
+    start = F.greatest(F.col("here") - MARGIN_BYTES, F.lit(0)).alias("from_byte")
+    both = pairs.select("doc_id", "source_id", start, F.explode("here_texts").alias("here_text"), "there_texts")
+    both = both.select("doc_id", "source_id", "from_byte", "here_text", F.explode("there_texts").alias("there_text"))
     runs = both.mapInArrow(_align_batches, f"doc_id bigint, runs {RUNS}")
     runs = runs.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
