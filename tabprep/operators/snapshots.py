@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tabprep.functions.columns import present
 from tabprep.operators.profiling import column_means, null_profile
 
+# Spark's default limit for the number of buckets of a table.
+MAX_BUCKETS = 100_000
+
 
 def null_drift(old: DataFrame, new: DataFrame, old_name: str = "null_old", new_name: str = "null_new") -> DataFrame:
     """NULL fraction of every column in each snapshot and its change (new - old).
@@ -93,7 +96,7 @@ class KeyedTable:
         self.spark = spark
         self.root = root
         self.key = key
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = buckets or min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm

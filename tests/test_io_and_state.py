@@ -74,6 +74,15 @@ def test_merge_does_not_shuffle_the_stored_table(spark, tmp_path):
     assert "Bucketed: true" in plan or "SelectedBucketsCount" in plan
 
 
+def test_bucket_count_stays_within_the_limit_of_spark(spark, tmp_path):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "409600")
+    try:
+        assert KeyedTable(spark, str(tmp_path / "state"), "k").buckets == 100_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def write_arrivals(folder, rows, parts):
     os.makedirs(folder, exist_ok=True)
     schema = pa.schema([("parcelid", pa.int64()), ("logerror", pa.float64()), ("transactiondate", pa.date32())])
