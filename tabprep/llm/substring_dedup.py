@@ -255,8 +255,10 @@ def shared_passages(texts: DataFrame, text: str = "text", doc_id: str = "doc_id"
         f"substring(cast(text as binary), cast(greatest({side} - {MARGIN_BYTES}, 0) + 1 as int), "
         f"cast({side}_end - greatest({side} - {MARGIN_BYTES}, 0) + {2 * MARGIN_BYTES} as int))"
     )
-    there = spans.join(plain.withColumnRenamed("doc_id", "source_id"), "source_id").withColumn("there_text", cut("there")).drop("text")
-    both = there.join(plain, "doc_id").select(
+    # Both joins take the texts under the same names, so Spark shuffles them once and reads that twice.
+    turned = spans.withColumnsRenamed({"doc_id": "here_id", "source_id": "doc_id"})
+    there = turned.join(plain, "doc_id").withColumn("there_text", cut("there")).drop("text")
+    both = there.withColumnsRenamed({"doc_id": "source_id", "here_id": "doc_id"}).join(plain, "doc_id").select(
         "doc_id", "source_id", F.greatest(F.col("here") - MARGIN_BYTES, F.lit(0)).alias("from_byte"), cut("here").alias("here_text"), "there_text"
     )
     runs = both.mapInArrow(_align_batches, f"doc_id bigint, runs {RUNS}")
