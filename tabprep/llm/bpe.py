@@ -79,11 +79,14 @@ class BytePairEncoder:
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         rank_of, merged, push, pop = self.ranks.get, self.merged, heapq.heappush, heapq.heappop
         current = [*map(rank_of, zip(ids, ids[1:])), None]
-        queue = [rank << 32 | at for at, rank in enumerate(current) if rank is not None]
+        shift = end.bit_length()
+        mask = (1 << shift) - 1
+        queue = [rank << shift | at for at, rank in enumerate(current) if rank is not None]
         heapq.heapify(queue)
         while queue:
             entry = pop(queue)
-            at, rank = entry & 0xFFFFFFFF, entry >> 32
+            at = entry & mask
+            rank = entry >> shift
             if current[at] != rank:
                 continue
             token = ids[at] = merged[rank]
@@ -93,12 +96,12 @@ class BytePairEncoder:
             if nearest < end:
                 before[nearest] = at
                 if (rank := rank_of((token, ids[nearest]))) is not None:
-                    push(queue, rank << 32 | at)
+                    push(queue, rank << shift | at)
             current[at] = rank
             if (previous := before[at]) >= 0:
                 rank = current[previous] = rank_of((ids[previous], token))
                 if rank is not None:
-                    push(queue, rank << 32 | previous)
+                    push(queue, rank << shift | previous)
         tokens, at = [], 0
         while at < end:
             tokens.append(ids[at])
@@ -128,23 +131,22 @@ class RoundTrip:
 
     def __init__(self, path: str):
         self.encoder = BytePairEncoder(path)
-        self.pieces = Bounded(lambda piece: self.entry(self.encoder.merge(piece.encode())), 500_000)
-        self.spaced = Bounded(self.spaced_word, 500_000)
+        self.spaced = Bounded(self.spaced_word, 700_000)
 
-    def entry(self, ids: list[int]) -> tuple[int, str, bytes]:
-        """Number of tokens, their written ids and their bytes."""
-        return len(ids), ",".join(map(str, ids)), b"".join(map(self.encoder.bytes_of.__getitem__, ids))
+    def entry(self, ids: list[int]) -> tuple[str, bytes]:
+        """The ids as written and their bytes."""
+        return ",".join(map(str, ids)), b"".join(map(self.encoder.bytes_of.__getitem__, ids))
 
-    def parts(self, text: str) -> tuple[int, str, bytes]:
+    def parts(self, text: str) -> tuple[str, bytes]:
         return self.entry(self.encoder.encode(text))
 
-    def spaced_word(self, word: str) -> tuple[int, str, bytes]:
+    def spaced_word(self, word: str) -> tuple[str, bytes]:
         """The entry of a word after a space.  Most are letters, with or without a mark at the end."""
         if word.isalpha():
-            return self.pieces[" " + word]
+            return self.entry(self.encoder.merge(b" " + word.encode()))
         if word[:-1].isalpha() and word[-1] in ".,;:!?|#*$%&":
-            (n, ids, data), (more, last, end) = self.pieces[" " + word[:-1]], self.pieces[word[-1]]
-            return n + more, f"{ids},{last}", data + end
+            (ids, data), (last, end) = self.spaced[word[:-1]], self.entry(self.encoder.pieces[word[-1]])
+            return f"{ids},{last}", data + end
         return self.parts(" " + word)
 
     def __call__(self, text: str) -> tuple[int, str, str]:
@@ -153,10 +155,11 @@ class RoundTrip:
         else:
             first, *rest = text.split(" ")
             parts = [self.parts(first), *map(self.spaced.__getitem__, rest)]
-        counts, ids, decoded = zip(*parts)
+        ids, decoded = zip(*parts)
         content = b"".join(decoded).decode("utf-8", "replace").encode()
-        written = ",".join(filter(None, ids))
-        return sum(counts), hashlib.sha256(written.encode()).hexdigest(), hashlib.sha256(content).hexdigest()
+        written = ",".join(filter(None, ids)).encode()
+        n_tokens = written.count(b",") + 1 if written else 0
+        return n_tokens, hashlib.sha256(written).hexdigest(), hashlib.sha256(content).hexdigest()
 
 
 def encode_round_trip(texts: DataFrame, vocabulary: str, text: str = "text", into: str = "tokens") -> DataFrame:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabprep.llm.tables import WorkTables
 from tabprep.session import scratch_path
 
 VERSION = b"WARC/1.1"
@@ -195,8 +196,12 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def resolve_revisits(pages: DataFrame) -> DataFrame:
-    """Payload size and digest of each page, revisits taking them from the response they refer to."""
+    """Payload size and digest of each page, revisits taking them from the response they refer to.
+
+    The sizes are stored first, so that the archives behind ``pages`` are read only once.
+    """
     sized = pages.select("page_id", "record_type", "payload_digest", F.octet_length("payload").cast("bigint").alias("payload_bytes"))
+    sized = WorkTables(pages.sparkSession, "payload-sizes").keep(sized, "sizes")
     revisits, responses = sized.filter("record_type = 'revisit'"), sized.filter("record_type = 'response'")
     stored = responses.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"), F.max("payload_bytes").alias("payload_bytes"))
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
