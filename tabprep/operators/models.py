@@ -9,11 +9,12 @@ the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions.columns import present
@@ -130,6 +131,22 @@ class LinearModel:
             centred = float(self.regression.intercept)
         return centred - sum(coefs[c] * float(self.means[c]) for c in self.used)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, for ``load`` in any later session."""
+        if self.regression is not None:
+            self.regression.save(f"{path}/regression")
+        fields = {name: value for name, value in vars(self).items() if name not in ("regression", "exact")}
+        fields |= {"fitted": self.regression is not None, "exact": self.exact and asdict(self.exact)}
+        spark.createDataFrame([(json.dumps(fields),)], "value string").coalesce(1).write.text(f"{path}/fields")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LinearModel:
+        """The model that ``save`` stored in ``path``; its predictions are the same."""
+        fields = json.loads(spark.read.text(f"{path}/fields").first()["value"])
+        regression = LinearRegressionModel.load(f"{path}/regression") if fields.pop("fitted") else None
+        exact = fields.pop("exact")
+        return cls(**fields, regression=regression, exact=ExactSolution(**exact) if exact else None)
+
 
 def fit_linear_regression(
     df: DataFrame, features: list[str], label: str, means: dict[str, float] | None = None

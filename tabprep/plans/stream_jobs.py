@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tabprep import presets as P
+from tabprep.operators.models import LinearModel
 from tabprep.operators.snapshots import KeyedTable
 from tabprep.plans.housing import fit_logerror_model, joined_period
 from tabprep.session import scratch_path
@@ -39,15 +40,21 @@ def streaming_monthly_error_job(spark: SparkSession, base_dir: str) -> DataFrame
     return S.monthly_error_table(spark, f"{root}/result")
 
 
-def streaming_score_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_score_sales_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Score arriving 2017 sales with the 2016 model.
 
+    The model is loaded from ``model_path`` once at the start.  Without a path, it is
+    first trained on the 2016 sales and stored beside the job's output.
+
     The house records are stored once as a table bucketed by parcel, so each
     micro-batch's join hashes only the batch rows and reads the houses bucket by
     bucket instead of shuffling the whole table for every batch.
     """
     root = scratch_path(spark, "scored-sales")
-    model = fit_logerror_model(joined_period(spark, base_dir, 2016))
+    if model_path is None:
+        model_path = f"{root}/model"
+        fit_logerror_model(joined_period(spark, base_dir, 2016)).save(spark, model_path)
+    model = LinearModel.load(spark, model_path)
     houses = KeyedTable(spark, f"{root}/houses", P.PARCEL_KEY)
     houses.write(tables.properties(spark, base_dir, 2017))
     house = houses.read()

@@ -127,3 +127,13 @@ def test_rank_deficient_fit_is_exact(spark):
     got = np.array([r["prediction"] for r in model.transform(df).orderBy("k").collect()])
     # Fewer rows than inputs: every least-squares solution interpolates the labels.
     assert np.allclose(got, y, atol=1e-8)
+
+
+@pytest.mark.parametrize("features", [["a", "b"], ["a", "twice"], ["const"]])
+def test_stored_model_predicts_the_same(spark, tmp_path, features):
+    df = spark.range(40).selectExpr("id * 0.5 as a", "if(id % 7 = 0, null, id % 5) as b", "id * 1.0 as twice", "3 as const", "id * 2 + id % 3 as y")
+    model = models.fit_linear_regression(df, features, "y")
+    model.save(spark, f"file://{tmp_path}/model")
+    loaded = models.LinearModel.load(spark, f"file://{tmp_path}/model")
+    assert loaded.transform(df).collect() == model.transform(df).collect()
+    assert (loaded.coefficients(), loaded.intercept()) == (model.coefficients(), model.intercept())
