@@ -41,7 +41,10 @@ def train_trigrams(labelled: DataFrame, train_rows: int = 5000) -> tuple[list[st
     At most ``train_rows`` rows are used, picked by a hash of their content.  They are
     counted on the executors; the driver gets one row of counts per language and batch.
     """
-    sample = labelled.filter("lang is not null and text is not null").orderBy(F.xxhash64("lang", "text")).limit(train_rows)
+    known = labelled.filter("lang is not null and text is not null").withColumn("pick", F.xxhash64("lang", "text"))
+    # The last hash to be used is found first, so that only texts up to it are brought together.
+    last = known.select("pick").orderBy("pick").limit(train_rows).agg(F.max("pick")).first()[0]
+    sample = known.filter(F.col("pick") <= F.lit(last)).orderBy("pick").limit(train_rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
