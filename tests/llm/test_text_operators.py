@@ -69,6 +69,12 @@ def test_repeated_lines_leave_one_of_each(spark, odd):
     assert line_dedup.repeated_lines(odd.limit(0)).count() == 0
 
 
+def test_short_lines_repeat_only_when_equal(spark):
+    docs = spark.createDataFrame([(1, "Home\n\nfirst"), (2, "Home\n\nHomes"), (3, "own\nHome\n\nHome")], "doc_id long, text string")
+    cleaned = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert cleaned == {1: "Home\n\nfirst", 2: "\nHomes", 3: "own\n"}
+
+
 def test_alignment_is_a_longest_common_subsequence():
     rng = random.Random(3)
     for _ in range(300):
