@@ -19,6 +19,7 @@ from tabprep.llm.tables import WorkTables
 from tabprep.llm.words import mix, slices, words_of
 
 SEED_WORDS = 5
+LONG_SEED_WORDS = 20
 WINDOW = 16
 GAP_COST = 0.05
 MARGIN_BYTES = 256
@@ -41,7 +42,9 @@ def seeds_of(column: pa.Array) -> tuple[np.ndarray, ...]:
     this hash for the first time.
 
     Of every ``WINDOW`` successive word runs the one with the smallest hash is a seed, so
-    texts that share ``WINDOW + SEED_WORDS - 1`` words in a row share a seed.
+    texts that share ``WINDOW + SEED_WORDS - 1`` words in a row share a seed.  Each seed comes
+    a second time with the hash of the ``LONG_SEED_WORDS`` words from its first one on, if the
+    text has as many: a common phrase may stand in any document, a long run hardly does.
     """
     words = words_of(column)
     hashes = words.hashes()
@@ -57,7 +60,12 @@ def seeds_of(column: pa.Array) -> tuple[np.ndarray, ...]:
     highest = _sliding(np.maximum, lowest[::-1], WINDOW)[::-1]
     chosen = (highest[at] == spread[at]) & (spread[at - 1] != spread[at])
     places = places[chosen]
-    rows, found = words.rows[places], values[places]
+    long = places[places + LONG_SEED_WORDS <= words.first[words.rows[places] + 1]]
+    runs = np.full(len(long), LONG_SEED_WORDS, np.uint64)
+    for i in range(LONG_SEED_WORDS):
+        runs = mix(runs + hashes[long + i])
+    found, places = np.concatenate([values[places], runs]), np.concatenate([places, long])
+    rows = words.rows[places]
     order = np.lexsort((places, found, rows))
     first = np.ones(len(order), bool)
     first[1:] = (rows[order][1:] != rows[order][:-1]) | (found[order][1:] != found[order][:-1])
@@ -118,7 +126,7 @@ def _chain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         rows = []
         for doc_id, matches in zip(batch.column(0).to_pylist(), batch.column(1)):
-            matches = sorted(tuple(match.values()) for match in matches.as_py())
+            matches = sorted({tuple(match.values()) for match in matches.as_py()})
             for source, group in groupby(matches, key=lambda match: match[0]):
                 group = list(group)
                 for chain in chains([(match[1], match[2]) for match in group]):
@@ -232,8 +240,10 @@ def shared_passages(texts: DataFrame, text: str = "text", doc_id: str = "doc_id"
     ``similarity`` (share of words found in the same order elsewhere) and ``source_ids``.
     A passage may be put together from neighbouring pieces with several sources.
 
-    Every occurrence of a seed is matched with the one in the smallest ``doc_id`` only, so
-    the work grows with the number of occurrences however many documents share a passage.
+    Every occurrence of a seed is matched with the smallest ``doc_id`` that has its few words
+    and with the smallest that has the long run of words from there on.  So the work grows
+    with the number of occurrences however many documents share a passage, and documents that
+    only have the same common phrases do not hide the one that has the passage.
     Null and empty texts have no passages, and rows with a null ``doc_id`` are left out.
     Rows that share a ``doc_id`` are not compared with each other.
     """

@@ -102,6 +102,16 @@ def test_planted_passages_are_found_and_nothing_else(spark, odd):
     assert substring_dedup.drop_shared_passages(odd).count() == len(ODD_TEXTS)
 
 
+def test_common_phrases_do_not_hide_a_shared_passage(spark):
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randint(0, 10**6)}" for _ in range(n)]
+    passage = words(60)
+    phrases = [" ".join(words(30) + passage[i : i + 5] + words(30)) for i in range(56)]
+    docs = [*enumerate(phrases), (100, " ".join(words(40) + passage + words(40))), (101, " ".join(words(40) + passage + words(40)))]
+    found = substring_dedup.shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["words"], r["source_ids"]) for r in found] == [(101, 60, [100])]
+
+
 def test_block_names_tell_texts_apart(spark, odd):
     docs = spark.createDataFrame([(1, "ab" * 30), (2, "ab" * 30), (3, "ab" * 29 + "ac"), (4, "ab")], "doc_id long, text string")
     groups = {r["doc_id"]: (r["keep_id"], r["kept"]) for r in exact_dedup.exact_groups(docs, block_bytes=4).collect()}
