@@ -22,7 +22,8 @@ SEED_WORDS = 5
 LONG_SEED_WORDS = 20
 WINDOW = 16
 GAP_COST = 0.05
-MARGIN_BYTES = 256
+WORDS_BEFORE = 48
+WORDS_AFTER = 80
 MISMATCH = 4
 DROP = 40
 NONE = np.uint64(2**64 - 1)
@@ -38,8 +39,8 @@ def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def seeds_of(column: pa.Array) -> tuple[np.ndarray, ...]:
-    """Seeds of each text: row, hash, first word, its byte position, and whether the text has
-    this hash for the first time.
+    """Seeds of each text: row, hash, first word, the byte position and size of the text around
+    it that is to be aligned, and whether the text has this hash for the first time.
 
     Of every ``WINDOW`` successive word runs the one with the smallest hash is a seed, so
     texts that share ``WINDOW + SEED_WORDS - 1`` words in a row share a seed.  Each seed comes
@@ -71,16 +72,18 @@ def seeds_of(column: pa.Array) -> tuple[np.ndarray, ...]:
     first[1:] = (rows[order][1:] != rows[order][:-1]) | (found[order][1:] != found[order][:-1])
     leading = np.empty(len(order), bool)
     leading[order] = first
-    return rows, found.view(np.int64), places - words.first[rows], words.starts[places] - words.text_starts[rows], leading
+    start = words.starts[np.maximum(places - WORDS_BEFORE, words.first[rows])]
+    end = words.ends[np.minimum(places + WORDS_AFTER, words.first[rows + 1] - 1)]
+    return rows, found.view(np.int64), places - words.first[rows], start - words.text_starts[rows], end - start, leading
 
 
 def _seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, high in slices(batch.column(1)):
-            rows, hashes, words, places, leading = seeds_of(batch.column(1).slice(low, high - low))
+            rows, hashes, words, places, sizes, leading = seeds_of(batch.column(1).slice(low, high - low))
             ids = batch.column(0).slice(low, high - low).take(pa.array(rows))
-            columns = [ids, pa.array(hashes), pa.array(words.astype(np.int32)), pa.array(places), pa.array(leading)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "seed", "word", "place", "leading"])
+            columns = [ids, pa.array(hashes), pa.array(words.astype(np.int32)), pa.array(places), pa.array(sizes.astype(np.int32)), pa.array(leading)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "seed", "word", "place", "size", "leading"])
 
 
 def chains(anchors: list[tuple[int, int]]) -> list[list[int]]:
@@ -136,7 +139,7 @@ def _chain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                         while end + 1 < len(chain) and group[chain[end + 1]][3] - start[3] < 8192:
                             end += 1
                         stop = group[chain[min(end + 1, len(chain) - 1)]]
-                        rows.append((doc_id, source, start[3], stop[3], start[4], stop[4]))
+                        rows.append((doc_id, source, start[3], stop[3] + stop[5], start[4], stop[4] + stop[6]))
                         at = end + 1
         columns = [pa.array(column, pa.int64()) for column in (zip(*rows) if rows else [()] * 6)]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source_id", "here", "here_end", "there", "there_end"])
@@ -249,27 +252,25 @@ def shared_passages(texts: DataFrame, text: str = "text", doc_id: str = "doc_id"
     """
     work = WorkTables(texts.sparkSession, "passages")
     plain = texts.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).filter("doc_id is not null")
-    seeds = work.keep(plain.mapInArrow(_seed_batches, "doc_id bigint, seed bigint, word int, place bigint, leading boolean"), "seeds")
+    seeds = work.keep(plain.mapInArrow(_seed_batches, "doc_id bigint, seed bigint, word int, place bigint, size int, leading boolean"), "seeds")
     sources = seeds.groupBy("seed").agg(
         F.min("doc_id").alias("source"),
         F.max("doc_id").alias("last"),
         F.expr("min_by(word, doc_id) filter (where leading)").alias("source_word"),
         F.expr("min_by(place, doc_id) filter (where leading)").alias("source_place"),
+        F.expr("min_by(size, doc_id) filter (where leading)").alias("source_size"),
     )
     matches = seeds.join(sources.filter("source < last").drop("last"), "seed").filter("doc_id > source")
-    per_text = matches.groupBy("doc_id").agg(F.collect_list(F.struct("source", "word", "source_word", "place", "source_place")).alias("matches"))
+    per_text = matches.groupBy("doc_id").agg(F.collect_list(F.struct("source", "word", "source_word", "place", "source_place", "size", "source_size")).alias("matches"))
     spans = work.keep(
         per_text.mapInArrow(_chain_batches, "doc_id bigint, source_id bigint, here bigint, here_end bigint, there bigint, there_end bigint"), "chains"
     )
-    cut = lambda side: F.expr(
-        f"substring(cast(text as binary), cast(greatest({side} - {MARGIN_BYTES}, 0) + 1 as int), "
-        f"cast({side}_end - greatest({side} - {MARGIN_BYTES}, 0) + {2 * MARGIN_BYTES} as int))"
-    )
+    cut = lambda side: F.expr(f"substring(cast(text as binary), cast({side} + 1 as int), cast({side}_end - {side} as int))")
     # Both joins take the texts under the same names, so Spark shuffles them once and reads that twice.
     turned = spans.withColumnsRenamed({"doc_id": "here_id", "source_id": "doc_id"})
     there = turned.join(plain, "doc_id").withColumn("there_text", cut("there")).drop("text")
     both = there.withColumnsRenamed({"doc_id": "source_id", "here_id": "doc_id"}).join(plain, "doc_id").select(
-        "doc_id", "source_id", F.greatest(F.col("here") - MARGIN_BYTES, F.lit(0)).alias("from_byte"), cut("here").alias("here_text"), "there_text"
+        "doc_id", "source_id", F.col("here").alias("from_byte"), cut("here").alias("here_text"), "there_text"
     )
     runs = both.mapInArrow(_align_batches, f"doc_id bigint, runs {RUNS}")
     runs = runs.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))

@@ -112,6 +112,17 @@ def test_common_phrases_do_not_hide_a_shared_passage(spark):
     assert [(r["doc_id"], r["words"], r["source_ids"]) for r in found] == [(101, 60, [100])]
 
 
+def test_passages_of_long_words_are_found_whole(spark):
+    rng = random.Random(7)
+    words = lambda n: [f"{rng.randint(0, 10**6):0>60}" for _ in range(n)]
+    docs = []
+    for i in range(0, 40, 2):
+        passage = words(51)
+        docs += [(i + k, " ".join(words(30) + passage + words(30))) for k in (0, 1)]
+    found = substring_dedup.shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["words"], r["start"], r["end"]) for r in found) == [(i, 51, 30 * 61, 81 * 61 - 1) for i in range(1, 40, 2)]
+
+
 def test_block_names_tell_texts_apart(spark, odd):
     docs = spark.createDataFrame([(1, "ab" * 30), (2, "ab" * 30), (3, "ab" * 29 + "ac"), (4, "ab")], "doc_id long, text string")
     groups = {r["doc_id"]: (r["keep_id"], r["kept"]) for r in exact_dedup.exact_groups(docs, block_bytes=4).collect()}
