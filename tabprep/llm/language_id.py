@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.llm.tables import WorkTables
@@ -20,6 +20,7 @@ from tabprep.llm.words import slices, words_of
 
 GRAMS = 1 << 16
 TEXT_WEIGHT = 0.2
+SLICE_ROWS = 1000
 LOWER = np.arange(256, dtype=np.uint32)
 LOWER[65:91] += 32
 LOWER[9:14] = 32
@@ -38,13 +39,19 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def train_trigrams(labelled: DataFrame, train_rows: int = 5000) -> tuple[list[str], np.ndarray]:
     """Languages and their log trigram probabilities, from texts with known ``lang``.
 
-    At most ``train_rows`` rows are used, picked by a hash of their content.  They are
-    counted on the executors; the driver gets one row of counts per language and batch.
+    Every language takes part, with at most ``train_rows`` different texts.  They are those
+    with the lowest content hashes in slices of up to ``SLICE_ROWS`` texts, which Spark can
+    narrow down before it brings a language's hashes together.  Texts are counted on the
+    executors; the driver gets one row of counts per language.
     """
+    slices_each = -(-train_rows // SLICE_ROWS)
     known = labelled.filter("lang is not null and text is not null").withColumn("pick", F.xxhash64("lang", "text"))
-    # The last hash to be used is found first, so that only texts up to it are brought together.
-    last = known.select("pick").orderBy("pick").limit(train_rows).agg(F.max("pick")).first()[0]
-    sample = known.filter(F.col("pick") <= F.lit(last)).orderBy("pick").limit(train_rows)
+    known = known.withColumn("slice", F.pmod("pick", F.lit(slices_each)))
+    # The last hashes to be used are found first, so that only texts up to them are brought together.
+    order = F.row_number().over(Window.partitionBy("lang", "slice").orderBy("pick"))
+    lowest = known.select("lang", "slice", "pick").distinct().withColumn("n", order).filter(F.col("n") <= train_rows // slices_each)
+    last = lowest.groupBy("lang", "slice").agg(F.max("pick").alias("last"))
+    sample = known.join(F.broadcast(last), ["lang", "slice"]).filter("pick <= last").groupBy("lang", "pick").agg(F.first("text").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -56,7 +63,7 @@ def train_trigrams(labelled: DataFrame, train_rows: int = 5000) -> tuple[list[st
         yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.string()), pa.array([x.tolist() for x in sums.values()], pa.list_(pa.int64()))], ["lang", "counts"])
 
     totals: dict[str, np.ndarray] = {}
-    for lang, counts in sample.select("lang", "text").mapInArrow(count, "lang string, counts array<bigint>").collect():
+    for lang, counts in sample.select("lang", "text").repartition("lang").mapInArrow(count, "lang string, counts array<bigint>").collect():
         totals[lang] = totals.get(lang, 0) + np.array(counts)
     languages = sorted(totals)
     table = np.array([totals[lang] + 0.1 for lang in languages]).reshape(len(languages), GRAMS)

@@ -95,3 +95,13 @@ def test_pipeline_stages_keep_their_columns(spark, data_root):
         assert docs.columns == source.columns
     packed = corpus_pipeline.run(spark, folder)
     assert 0 < packed.select("doc_id").distinct().count() <= source.count()
+
+
+def test_rare_languages_are_learnt_beside_many_copies(spark):
+    # Made-up texts: one is copied many times, and two labels have a single text each.
+    texts = [("en", f"the house number {i}") for i in range(300)] + [("en", "copied text")] * 300 + [("fi", "hyvää päivää"), ("et", "tere päevast")]
+    table = spark.createDataFrame(texts, "lang string, text string")
+    languages, model = language_id.train_trigrams(table, train_rows=20)
+    assert languages == ["en", "et", "fi"]
+    once = language_id.train_trigrams(table.distinct(), train_rows=20)
+    assert once[0] == languages and (once[1] == model).all()
