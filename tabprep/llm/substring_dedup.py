@@ -253,14 +253,12 @@ def shared_passages(texts: DataFrame, text: str = "text", doc_id: str = "doc_id"
     work = WorkTables(texts.sparkSession, "passages")
     plain = texts.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).filter("doc_id is not null")
     seeds = work.keep(plain.mapInArrow(_seed_batches, "doc_id bigint, seed bigint, word int, place bigint, size int, leading boolean"), "seeds")
-    sources = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source"),
-        F.max("doc_id").alias("last"),
-        F.expr("min_by(word, doc_id) filter (where leading)").alias("source_word"),
-        F.expr("min_by(place, doc_id) filter (where leading)").alias("source_place"),
-        F.expr("min_by(size, doc_id) filter (where leading)").alias("source_size"),
-    )
-    matches = seeds.join(sources.filter("source < last").drop("last"), "seed").filter("doc_id > source")
+    # Most seeds occur in one document only, so the places are fetched for the others alone.
+    sources = seeds.groupBy("seed").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
+    hits = work.keep(seeds.join(sources.filter("source < last").drop("last"), "seed"), "hits")
+    origins = hits.filter("doc_id = source and leading").dropDuplicates(["seed"])
+    origins = origins.selectExpr("seed", "word as source_word", "place as source_place", "size as source_size")
+    matches = hits.filter("doc_id > source").join(origins, "seed")
     per_text = matches.groupBy("doc_id").agg(F.collect_list(F.struct("source", "word", "source_word", "place", "source_place", "size", "source_size")).alias("matches"))
     spans = work.keep(
         per_text.mapInArrow(_chain_batches, "doc_id bigint, source_id bigint, here bigint, here_end bigint, there bigint, there_end bigint"), "chains"
