@@ -1,161 +1,76 @@
 """One least-squares model per group, fitted for all groups in one pass.
 
-Spark ML fits one model per job, so fitting per group by looping over groups on
-the driver would start one job per group.  Here every group's normal equations are
-accumulated by a single ``groupBy`` aggregation (map-side partial sums, so a group
-holding a third of all rows costs no more than the others) and each group's small
-system is then solved in ``applyInPandas`` over one row per group.  Features are
-centred by their group means before the products are summed, which keeps the sums
-well conditioned.
+Spark ML fits one model per job, so fitting per group by looping over groups on the driver
+would start one job per group.  Here one aggregation sums every group's products, and each
+group's small system is solved where its sums are, one row per group.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Iterator
+
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabprep.functions.columns import present
-from tabprep.session import checkpoint_root
-
-
-def _clean(c: str) -> Column:
-    x = F.col(c).cast("double")
-    return F.nanvl(x, F.lit(None).cast("double"))
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _join_small(df: DataFrame, small: DataFrame, key: str, small_rows: int, max_broadcast_rows: int) -> DataFrame:
-    """Join a per-group table; broadcast only when its row count is known to be small."""
-    side = F.broadcast(small) if small_rows <= max_broadcast_rows else small
-    return df.join(side, on=key, how="inner")
-
+from tabprep.operators.moments import Moments, full_matrix, known_value, measure, products_by_group
+from tabprep.session import stored
 
-def group_means(df: DataFrame, group_col: str, features: list[str]) -> DataFrame:
-    """(group, rows, _m0..) mean of each feature over its known values in each group."""
-    return df.groupBy(group_col).agg(
-        F.count(F.lit(1)).alias("rows"), *[F.avg(_clean(c)).alias(f"_m{i}") for i, c in enumerate(features)]
-    )
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def fit_grouped_least_squares(
-    df: DataFrame,
-    group_col: str,
-    features: list[str],
-    label: str,
-    max_broadcast_rows: int = 1_000_000,
+    df: DataFrame, group_col: str, features: list[str], label: str
 ) -> tuple[DataFrame, list[str]]:
     """Fit ``label ~ features`` with intercept separately in every group.
 
-    Missing inputs take the group's mean.  Returns a table (group, n_train, _m0..,
-    ybar, beta: array<double>) and the feature list; the prediction for a row is
-    ybar + sum(beta_i * (x_i - m_i)) with missing x_i replaced by m_i.  Features
-    constant within a group get coefficient 0 (the intercept absorbs them); a
+    Missing inputs take the group's mean.  Returns a stored table (group, n_train, ybar,
+    beta, means) and the feature list; the prediction for a row is ybar + sum(beta_i *
+    (x_i - means_i)).  Inputs constant or unknown within a group get weight 0; a
     rank-deficient system gets its minimum-norm solution.
     """
     feats = present(df, features)
-    d = len(feats)
-    checkpoint_root(df.sparkSession)
-    # Both per-group tables are small and reused, so they are checkpointed once
-    # instead of re-aggregating the source table at every use.
-    means = group_means(df, group_col, feats).checkpoint(eager=True)
-    n_groups = means.count()
-    centred = _join_small(df, means, group_col, n_groups, max_broadcast_rows).selectExpr(
-        _quoted(group_col),
-        f"CAST({_quoted(label)} AS DOUBLE) AS _y",
-        *[
-            f"coalesce(nanvl(CAST({_quoted(c)} AS DOUBLE), CAST(NULL AS DOUBLE)) - _m{i}, 0D) AS _x{i}"
-            for i, c in enumerate(feats)
-        ],
-    )
-    # Every row contributes the upper triangle of v v^T for v = (1, x_0..x_{d-1}, y):
-    # one vector whose group sum holds the count, the sums of y and every centred
-    # cross-product.  Summing it with Summarizer is a single aggregate with map-side
-    # partial sums, however many features there are.
-    width = d + 2
-    pairs = [(i, j) for i in range(width) for j in range(i, width)]
-    left = ",".join(str(i + 1) for i, _ in pairs)
-    right = ",".join(str(j + 1) for _, j in pairs)
-    vectors = centred.select(
-        group_col, F.expr("array(1D, " + "".join(f"_x{i}, " for i in range(d)) + "_y)").alias("_v")
-    )
-    products = F.expr(
-        f"transform(CAST(split('{left}', ',') AS array<int>), "
-        f"(a, k) -> element_at(_v, a) * element_at(_v, element_at(CAST(split('{right}', ',') AS array<int>), k + 1)))"
-    )
-    gram = (
-        vectors.groupBy(group_col)
-        .agg(Summarizer.sum(array_to_vector(products)).alias("_sums"))
-        .select(group_col, vector_to_array("_sums").alias("_sums"))
-    )
-    centres = means.select(group_col, F.array(*[F.coalesce(F.col(f"_m{i}"), F.lit(0.0)) for i in range(d)]).alias("_centres"))
-    gram = _join_small(gram, centres, group_col, n_groups, max_broadcast_rows)
-    position = {pair: k for k, pair in enumerate(pairs)}
-
-    group_type = df.schema[group_col].dataType
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for key, sums, centres in zip(pdf[group_col], pdf["_sums"], pdf["_centres"]):
-            sums = np.asarray(sums, dtype=float)
-            n = sums[position[(0, 0)]]
-            ybar = sums[position[(0, d + 1)]] / n
-            s = np.zeros((d, d))
-            t = np.zeros(d)
-            for i in range(d):
-                # Centred features sum to zero, so sum(x_i * y) is the centred cross-product.
-                t[i] = sums[position[(i + 1, d + 1)]]
-                for j in range(i, d):
-                    s[i, j] = s[j, i] = sums[position[(i + 1, j + 1)]]
-            beta = np.zeros(d)
-            diag = np.diag(s).copy()
-            scale = np.sqrt(np.where(diag > 0, diag, 0.0))
-            # A constant feature leaves only the rounding error of its own mean.
-            live = scale > 1e-12 * np.sqrt(n) * np.abs(np.asarray(centres, dtype=float))
-            if live.any():
-                idx = np.flatnonzero(live)
-                sub = s[np.ix_(idx, idx)] / np.outer(scale[idx], scale[idx])
-                rhs = t[idx] / scale[idx]
-                gamma, *_ = np.linalg.lstsq(sub, rhs, rcond=1e-12)
-                beta[idx] = gamma / scale[idx]
-            rows.append({group_col: key, "n_train": int(round(n)), "ybar": float(ybar), "beta": beta.tolist()})
-        return pd.DataFrame(rows, columns=[group_col, "n_train", "ybar", "beta"])
-
-    schema = T.StructType(
-        [
-            T.StructField(group_col, group_type),
-            T.StructField("n_train", T.LongType()),
-            T.StructField("ybar", T.DoubleType()),
-            T.StructField("beta", T.ArrayType(T.DoubleType())),
-        ]
+    rows = stored(df.select(group_col, label, *[c for c in feats if c not in (group_col, label)]), "grouped-input")
+    scale = measure(rows, feats, label)
+    spreads, centres = scale.spreads, scale.centres
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            fits = [Moments(scale, full_matrix(p, len(feats))).fit() for p in batch["_products"]]
+            yield pd.DataFrame(
+                {
+                    group_col: batch["_group"],
+                    "n_train": [f.rows for f in fits],
+                    "ybar": [centres[0] + spreads[0] * f.label_mean for f in fits],
+                    "beta": [[w * spreads[0] / s for w, s in zip(f.weights, spreads[1:])] for f in fits],
+                    "means": [
+                        [c + s * m if known else None for c, s, m, known in zip(centres[1:], spreads[1:], f.means, f.known)]
+                        for f in fits
+                    ],
+                }
+            )
+
+    kind = df.schema[group_col].dataType.simpleString()
+    model = products_by_group(rows, scale, group_col).mapInPandas(
+        solve, f"`{group_col}` {kind}, n_train bigint, ybar double, beta array<double>, means array<double>"
     )
-    betas = gram.groupBy(group_col).applyInPandas(solve, schema)
-    model = _join_small(betas, means, group_col, n_groups, max_broadcast_rows).checkpoint(eager=True)
-    return model, feats
+    return stored(model, "grouped-fits"), feats
 
 
 def score_grouped(
-    df: DataFrame, model: DataFrame, group_col: str, features: list[str], prediction_col: str = "prediction",
-    max_broadcast_rows: int = 1_000_000,
+    df: DataFrame, model: DataFrame, group_col: str, features: list[str], prediction_col: str = "prediction"
 ) -> DataFrame:
     """Score rows with their group's model; rows of groups without a model drop out.
 
-    The model table has one row per group; it is broadcast when its row count is
-    at most ``max_broadcast_rows`` and shuffled on the group otherwise.
+    The model table is broadcast when its arrays take at most ``MAX_BROADCAST_BYTES``, and
+    shuffled on the group otherwise.
     """
-    n_models = model.count()
-    with_model = _join_small(df, model.drop("rows", "n_train"), group_col, n_models, max_broadcast_rows)
-    # A feature with no value in the group has no mean and contributes nothing.
+    small = model.count() * (16 * len(features) + 64) <= MAX_BROADCAST_BYTES
+    side = model.select(group_col, F.col("ybar").alias("_ybar"), F.col("beta").alias("_beta"), F.col("means").alias("_means"))
+    joined = df.join(F.broadcast(side) if small else side, on=group_col, how="inner")
+    # A missing input, or one without a mean in the group, adds nothing.
     terms = [
-        f"coalesce(element_at(beta, {i + 1}) * (coalesce(nanvl(CAST({_quoted(c)} AS DOUBLE), CAST(NULL AS DOUBLE)), _m{i}) - _m{i}), 0D)"
-        for i, c in enumerate(features)
+        f"coalesce(_beta[{i}] * ({known_value(c)} - _means[{i}]), 0D)" for i, c in enumerate(features)
     ]
-    pred = F.expr(" + ".join(["ybar"] + terms))
-    return with_model.select(*df.columns, pred.alias(prediction_col))
+    return joined.select(*df.columns, F.expr(" + ".join(["_ybar", *terms])).alias(prediction_col))

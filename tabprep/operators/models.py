@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.columns import present
 from tabprep.operators.features import assemble_features
+from tabprep.session import stored
 
 
 def _quoted(name: str) -> str:
@@ -54,13 +55,13 @@ def solve_exactly(df: DataFrame, inputs: list[Column], label: Column) -> ExactSo
     inputs) and it falls back to an iterative optimiser: the small system is then
     solved with a rank-revealing minimum-norm solve instead.
     """
-    from tabprep.operators.grouped import fit_grouped_least_squares
+    from tabprep.operators.moments import fit_least_squares, linear_model
 
-    frame = df.select(F.lit(0).alias("_g"), label.alias("_y"), *[x.alias(f"_c{i}") for i, x in enumerate(inputs)])
-    table, _ = fit_grouped_least_squares(frame, "_g", [f"_c{i}" for i in range(len(inputs))], "_y")
-    row = table.first()
-    centres = [row[f"_m{i}"] if row[f"_m{i}"] is not None else 0.0 for i in range(len(inputs))]
-    return ExactSolution(list(row["beta"]), float(row["ybar"]), centres)
+    names = [f"_c{i}" for i in range(len(inputs))]
+    frame = df.select(label.alias("_label"), *[x.alias(c) for x, c in zip(inputs, names)])
+    model = linear_model(*fit_least_squares(frame, names, "_label"))
+    weights = dict(zip(model.used, model.exact.beta))
+    return ExactSolution([weights.get(c, 0.0) for c in names], model.exact.ybar, [model.means.get(c, 0.0) for c in names])
 
 
 def fell_back(model: LinearRegressionModel) -> bool:
@@ -104,25 +105,25 @@ class LinearModel:
 
     def transform(self, df: DataFrame, prediction_col: str = "prediction") -> DataFrame:
         """Add ``prediction_col``; the input columns are returned unchanged."""
-        if self.regression is None:
-            return df.withColumn(prediction_col, F.lit(self.constant).cast("double"))
         if self.exact is not None:
             return df.withColumn(prediction_col, self.exact.prediction(self.filled_inputs(df)))
+        if self.regression is None:
+            return df.withColumn(prediction_col, F.lit(self.constant).cast("double"))
         inputs = df.select(*[F.col(c) for c in df.columns], *self.filled_inputs(df))
         assembled = assemble_features(inputs, [f"_x{i}" for i in range(len(self.used))], "_features")
         scorer = self.regression.copy().setFeaturesCol("_features").setPredictionCol(prediction_col)
         return scorer.transform(assembled).select(*df.columns, prediction_col)
 
     def coefficients(self) -> dict[str, float]:
-        if self.regression is None:
-            return {}
         if self.exact is not None:
             return dict(zip(self.used, self.exact.beta))
+        if self.regression is None:
+            return {}
         return dict(zip(self.used, self.regression.coefficients.toArray().tolist()))
 
     def intercept(self) -> float | None:
         """Intercept on the original (uncentred) feature scale."""
-        if self.regression is None:
+        if self.regression is None and self.exact is None:
             return self.constant
         coefs = self.coefficients()
         if self.exact is not None:
@@ -155,10 +156,12 @@ def fit_linear_regression(
 
     Missing inputs (NULL or NaN) take the feature's mean over ``df`` unless
     ``means`` is given.  Features absent from ``df`` or without any value are
-    skipped.  One aggregation pass yields means, ranges and counts; Spark ML then
-    makes one pass to accumulate the normal equations.
+    skipped.  Label and features are stored first, so that what ``df`` is made of (a join,
+    parsed text) is computed once, not for each pass: one for means, ranges and counts, and
+    those of Spark ML's normal equations.
     """
     feats = present(df, features)
+    df = stored(df.select(label, *[c for c in feats if c != label]), "regression-input")
     aggs = [F.count(F.lit(1)).alias("rows"), F.avg(F.col(label).cast("double")).alias("ybar")]
     for i, c in enumerate(feats):
         v = _clean(c)

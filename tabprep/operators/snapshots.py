@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-import uuid
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.functions.columns import present
 from tabprep.operators.profiling import column_means, null_profile
 
-# Spark's default limit for the number of buckets of a table.
-MAX_BUCKETS = 100_000
-
-
 def null_drift(old: DataFrame, new: DataFrame, old_name: str = "null_old", new_name: str = "null_new") -> DataFrame:
     """NULL fraction of every column in each snapshot and its change (new - old).
 
@@ -70,111 +63,42 @@ def added_removed(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
 
 
-def upsert(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Rows of ``updates`` replace whole rows of ``base`` with the same key; other base rows stay.
+def latest_records(snapshots: dict[int, DataFrame], key: str) -> DataFrame:
+    """The newest whole row per key over several snapshots, with ``snapshot``, the year it is from.
 
-    Expressed as the updates plus the base rows whose key is not updated (an anti
-    join), so each side is shuffled once on the key and no row is compared column by
-    column.  Column order follows ``base``.
+    A newer row replaces the older one with its NULLs; nothing is merged column by column.
     """
-    kept = base.join(updates.select(key), on=key, how="left_anti")
-    return kept.unionByName(updates.select(*base.columns))
+    rows = None
+    for year, df in snapshots.items():
+        tagged = df.withColumn("snapshot", F.lit(year))
+        rows = tagged if rows is None else rows.unionByName(tagged)
+    return newest_rows(rows, key, [F.col("snapshot")])
+
 
+def newest_rows(df: DataFrame, key: str, order: list) -> DataFrame:
+    """The row per key with the largest ``order``; one shuffle after partial aggregation."""
+    newest = df.groupBy(key).agg(F.max_by(F.struct(*[c for c in df.columns if c != key]), F.struct(*order)).alias("_row"))
+    return newest.select(*[F.col(c) if c == key else F.col("_row").getField(c).alias(c) for c in df.columns])
 
-class KeyedTable:
-    """A keyed table stored as versioned, bucketed Parquet folders under one root.
 
-    Each version is bucketed and sorted by the key, so a merge joins the stored
-    rows without shuffling them: only the incoming rows are hashed into the same
-    buckets, and the merged result keeps that partitioning for its own write.  A
-    version becomes current when its commit marker is written, so readers always
-    see one whole version and a failed merge leaves the previous one current.
-    Merging the same updates twice gives the same rows.
+class SnapshotTable:
+    """Yearly snapshots of a keyed table in one Parquet folder, read as the latest record per key.
+
+    ``merge`` only adds files.  Merged again, a snapshot replaces itself, so repeating a merge
+    changes nothing that ``read`` returns, and a merge that fails leaves the table as it was.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int | None = None):
-        self.spark = spark
-        self.root = root
-        self.key = key
-        self.buckets = buckets or min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(conf)
-
-    def _versions(self) -> list[tuple[int, int, str]]:
-        """Committed (version, buckets, folder) triples, oldest first."""
-        path, fs = self._fs(self.root)
-        if not fs.exists(path):
-            return []
-        out = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("_committed_"):
-                folder = name[len("_committed_"):]
-                version, buckets, _ = folder[1:].split("_", 2)
-                out.append((int(version), int(buckets[1:]), folder))
-        return sorted(out)
-
-    def current_version(self) -> int | None:
-        versions = self._versions()
-        return versions[-1][0] if versions else None
-
-    def _table_name(self, folder: str) -> str:
-        digest = hashlib.sha1(os.path.join(self.root, folder).encode("utf-8")).hexdigest()[:16]
-        return f"keyed_{digest}"
-
-    def _commit(self, folder: str) -> None:
-        marker, fs = self._fs(os.path.join(self.root, f"_committed_{folder}"))
-        fs.create(marker, True).close()
-
-    def write(self, df: DataFrame) -> int:
-        """Store ``df`` as the next version, bucketed and sorted by the key.
-
-        Every attempt writes to a folder of its own, so an attempt that failed
-        before its commit never blocks or mixes with the next one.
-        """
-        version = (self.current_version() or 0) + 1
-        folder = f"v{version}_b{self.buckets}_{uuid.uuid4().hex[:12]}"
-        path = os.path.join(self.root, folder)
-        # Hashing into the buckets first gives one file per bucket; input that is
-        # already partitioned that way (a merge result) is not shuffled again.
-        (
-            df.repartition(self.buckets, self.key)
-            .write.bucketBy(self.buckets, self.key)
-            .sortBy(self.key)
-            .format("parquet")
-            .option("path", path)
-            .mode("errorifexists")
-            .saveAsTable(self._table_name(folder))
-        )
-        self._commit(folder)
-        return version
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        self.spark, self.path, self.key = spark, path, key
+
+    def merge(self, records: DataFrame, year: int) -> None:
+        tagged = records.withColumn("snapshot", F.lit(year)).withColumn("merged_at", F.lit(time.time_ns()))
+        tagged.write.mode("append").partitionBy("snapshot", "merged_at").parquet(self.path)
 
     def read(self) -> DataFrame:
-        versions = self._versions()
-        if not versions:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        _, buckets, folder = versions[-1]
-        name = self._table_name(folder)
-        if not self.spark.catalog.tableExists(name):
-            path = os.path.join(self.root, folder)
-            schema = self.spark.read.parquet(path).schema
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            location = path.replace("'", "\\'")
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-                f"CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) INTO {buckets} BUCKETS LOCATION '{location}'"
-            )
-        return self.spark.table(name)
-
-    def merge(self, updates: DataFrame) -> int:
-        """Upsert ``updates`` into the current version and commit the result as a new version."""
-        current = self.read()
-        cols = present(updates, current.columns)
-        return self.write(upsert(current, updates.select(*cols), self.key))
+        stored = self.spark.read.parquet(self.path)
+        newest = newest_rows(stored, self.key, [F.col("snapshot"), F.col("merged_at")])
+        return newest.drop("merged_at").withColumn("snapshot", F.col("snapshot").cast("int"))
 
 
 def unseen_levels(old: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:

@@ -7,13 +7,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.operators import features, models
+from tabprep.operators.level_effects import LevelModel, fit_level_effects
+from tabprep.operators.models import LinearModel
+from tabprep.operators.moments import fit_least_squares, linear_model
 from tabprep.operators.sampling import assign_split, train_test_split
 from tabprep.sources import tables
 
@@ -31,55 +32,17 @@ def score_columns(df: DataFrame) -> list[str]:
     return sorted(chosen, key=lambda c: int(c[1:]))
 
 
-@dataclass
-class MixedRegression:
-    """Least squares on numeric columns plus one-hot categories (rarest level as reference)."""
-
-    encoding: features.CategoryEncoding | None
-    inputs: list[str]
-    regression: LinearRegressionModel
-
-    exact: models.ExactSolution | None = None
-
-    def assemble(self, df: DataFrame) -> DataFrame:
-        encoded = self.encoding.transform(df) if self.encoding is not None else df
-        return VectorAssembler(inputCols=self.inputs, outputCol="_features", handleInvalid="error").transform(encoded)
+def fit_mixed_regression(
+    df: DataFrame, label: str, numeric: list[str], categorical: list[str]
+) -> LinearModel | LevelModel:
+    """Unregularised least squares with intercept on numeric columns and one term per category level.
 
-    def transform(self, df: DataFrame, prediction_col: str = "prediction") -> DataFrame:
-        assembled = self.assemble(df)
-        if self.exact is not None:
-            parts = vector_to_array(F.col("_features"))
-            inputs = [parts[i] for i in range(len(self.exact.beta))]
-            return assembled.select(*df.columns, self.exact.prediction(inputs).alias(prediction_col))
-        scorer = self.regression.copy().setFeaturesCol("_features").setPredictionCol(prediction_col)
-        return scorer.transform(assembled).select(*df.columns, prediction_col)
-
-
-def fit_mixed_regression(df: DataFrame, label: str, numeric: list[str], categorical: list[str]) -> MixedRegression:
-    """Unregularised least squares with intercept on numeric and one-hot encoded columns.
-
-    Levels are exact text; each categorical column's least frequent training level
-    is the reference, and a level unseen in training encodes as the reference.
+    Levels are exact text, and one category may have any number of them.  A level unseen in
+    training counts as the column's least frequent training level.  Both kinds of model score
+    tables with ``transform`` and can be stored.
     """
-    encoding = features.fit_category_encoding(df, categorical) if categorical else None
-    inputs = list(numeric) + [f"{c}_enc" for c in categorical]
-    encoded = encoding.transform(df) if encoding is not None else df
-    assembled = VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="error").transform(encoded)
-    lr = LinearRegression(
-        featuresCol="_features",
-        labelCol=label,
-        predictionCol="prediction",
-        regParam=0.0,
-        elasticNetParam=0.0,
-        fitIntercept=True,
-        solver="normal",
-    )
-    fit = MixedRegression(encoding, inputs, lr.fit(assembled))
-    if models.fell_back(fit.regression):
-        parts = vector_to_array(F.col("_features"))
-        width = fit.regression.numFeatures
-        fit.exact = models.solve_exactly(assembled, [parts[i] for i in range(width)], F.col(label).cast("double"))
-    return fit
+    fitted = fit_level_effects(df, numeric, categorical, label, absent="rarest") if categorical else None
+    return fitted or linear_model(*fit_least_squares(df, numeric, label))
 
 
 @dataclass

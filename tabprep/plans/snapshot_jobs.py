@@ -45,14 +45,14 @@ def parcels_added_removed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def current_property_state(spark: SparkSession, older: DataFrame, newer: DataFrame, root: str) -> DataFrame:
-    """Store ``older`` as a keyed parcel table under ``root``, upsert ``newer`` into it, read the result.
+def current_property_state(spark: SparkSession, older: DataFrame, newer: DataFrame, path: str) -> DataFrame:
+    """Store ``older`` as a parcel table in ``path``, merge ``newer`` into it, read the latest records.
 
     Each row carries ``snapshot``, the year of the record kept.
     """
-    table = snapshots.KeyedTable(spark, root, P.PARCEL_KEY)
-    table.write(older.withColumn("snapshot", F.lit(2016)))
-    table.merge(newer.withColumn("snapshot", F.lit(2017)))
+    table = snapshots.SnapshotTable(spark, path, P.PARCEL_KEY)
+    table.merge(older, 2016)
+    table.merge(newer, 2017)
     return table.read()
 
 

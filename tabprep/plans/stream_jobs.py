@@ -11,10 +11,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tabprep import presets as P
 from tabprep.operators.models import LinearModel
-from tabprep.operators.snapshots import KeyedTable
 from tabprep.plans.housing import fit_logerror_model, joined_period
 from tabprep.session import scratch_path
 from tabprep.sources import tables
@@ -40,29 +40,33 @@ def streaming_monthly_error_job(spark: SparkSession, base_dir: str) -> DataFrame
     return S.monthly_error_table(spark, f"{root}/result")
 
 
-def streaming_score_sales_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score arriving 2017 sales with the 2016 model.
+def prepare_scoring(spark: SparkSession, base_dir: str, root: str) -> None:
+    """Store in ``root`` what scoring needs: the 2016 model and the 2017 houses, sorted by parcel."""
+    fit_logerror_model(joined_period(spark, base_dir, 2016)).save(spark, f"{root}/model")
+    S.store_by_key(tables.properties(spark, base_dir, 2017), f"{root}/houses", P.PARCEL_KEY)
 
-    The model is loaded from ``model_path`` once at the start.  Without a path, it is
-    first trained on the 2016 sales and stored beside the job's output.
 
-    The house records are stored once as a table bucketed by parcel, so each
-    micro-batch's join hashes only the batch rows and reads the houses bucket by
-    bucket instead of shuffling the whole table for every batch.
+def score_new_sales(
+    spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, available_now: bool = True
+) -> StreamingQuery:
+    """Score the sale files of ``source`` that ``root`` has no result of yet.
+
+    The model is loaded once, at the start; nothing is trained.  After a stop, calling this
+    again with the same folders goes on where the stream was.
     """
-    root = scratch_path(spark, "scored-sales")
-    if model_path is None:
-        model_path = f"{root}/model"
-        fit_logerror_model(joined_period(spark, base_dir, 2016)).save(spark, model_path)
-    model = LinearModel.load(spark, model_path)
-    houses = KeyedTable(spark, f"{root}/houses", P.PARCEL_KEY)
-    houses.write(tables.properties(spark, base_dir, 2017))
-    house = houses.read()
-    q = S.score_sales_stream(
-        spark, model, table_pattern(base_dir, "transactions_2017"), house, f"{root}/table", f"{root}/checkpoint"
+    model = LinearModel.load(spark, f"{root}/model")
+    return S.score_sales_stream(
+        spark, model, source, f"{root}/houses", f"{root}/scored", f"{root}/checkpoint",
+        max_files_per_trigger=max_files_per_trigger, available_now=available_now,
     )
-    q.awaitTermination()
-    return spark.read.parquet(f"{root}/table")
+
+
+def streaming_score_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score arriving 2017 sales with the 2016 model."""
+    root = scratch_path(spark, "scored-sales")
+    prepare_scoring(spark, base_dir, root)
+    score_new_sales(spark, table_pattern(base_dir, "transactions_2017"), root).awaitTermination()
+    return S.scored_sales(spark, f"{root}/scored")
 
 
 def streaming_null_monitor_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def cluster_settings(input_bytes: int | None = None, partition_bytes: int = 256 << 20) -> dict[str, str]:
@@ -57,3 +57,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the checkpoint folder for one run's output."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint folder and read back.
+
+    Later passes read just the columns they need, and a lost executor costs a re-read
+    instead of a rerun of everything before it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,7 +8,8 @@ last committed micro-batch.  Exactly-once results come from the sinks:
   own log, so a replayed batch never adds rows twice;
 * running aggregates are kept in Spark's state store and each micro-batch's
   updated rows are written to a folder named by the batch id (overwritten if the
-  batch is replayed); readers take the newest row per key.
+  batch is replayed); readers take the newest row per key;
+* scored batches are written to such folders too, and readers take all of them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabprep import presets as P
 from tabprep.operators.models import LinearModel
+from tabprep.session import stored
+
+SCORED_COLUMNS = [P.PARCEL_KEY, P.SALE_DATE, P.LABEL, "prediction"]
 
 SALE_SCHEMA = T.StructType(
     [
@@ -123,27 +127,44 @@ def monthly_error_table(spark: SparkSession, result_root: str) -> DataFrame:
     )
 
 
+def store_by_key(df: DataFrame, path: str, key: str) -> None:
+    """Store a table sorted by ``key``, so that a filter on a key range reads only matching files."""
+    df.repartitionByRange(F.col(key)).sortWithinPartitions(key).write.parquet(path)
+
+
 def score_sales_stream(
     spark: SparkSession,
     model: LinearModel,
     source: str,
-    house: DataFrame,
-    table_path: str,
+    house_path: str,
+    result_root: str,
     checkpoint: str,
     schema: T.StructType = SALE_SCHEMA,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Join arriving sales to their house record, score them with ``model`` and append.
+    """Join arriving sales to their house record, score them with ``model`` and store the result.
 
-    The model is fitted once, before the stream starts.  The join is a
-    stream-static inner join on the parcel key, so sales without a house record
-    produce nothing.
+    ``house_path`` holds the house records as ``store_by_key`` writes them.  Each micro-batch
+    reads just the houses in its own range of parcels.  Sales without a house record produce
+    nothing.  ``scored_sales`` reads the result.
     """
+    write = _batch_writer(result_root)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        batch = stored(batch, "arrived-sales")
+        first, last = batch.agg(F.min(P.PARCEL_KEY), F.max(P.PARCEL_KEY)).first()
+        house = spark.read.parquet(house_path).where(F.col(P.PARCEL_KEY).between(first, last))
+        write(model.transform(batch.join(house, on=P.PARCEL_KEY)).select(SCORED_COLUMNS), batch_id)
+
     sales = read_stream(spark, source, schema, max_files_per_trigger)
-    joined = sales.join(house, on=P.PARCEL_KEY, how="inner")
-    scored = model.transform(joined).select(P.PARCEL_KEY, P.SALE_DATE, P.LABEL, "prediction")
-    return append_to_table(scored, table_path, checkpoint, available_now)
+    writer = sales.writeStream.option("checkpointLocation", checkpoint).foreachBatch(score)
+    return _trigger(writer, available_now).start()
+
+
+def scored_sales(spark: SparkSession, result_root: str) -> DataFrame:
+    """The scored rows of all batches."""
+    return spark.read.parquet(result_root).select(SCORED_COLUMNS)
 
 
 def null_monitor_stream(

@@ -1,12 +1,14 @@
 """CSV round trips, keyed-table upserts and streaming restarts."""
 
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tabprep.operators.snapshots import KeyedTable
+from tabprep.operators.snapshots import SnapshotTable
+from tabprep.plans import housing, stream_jobs
 from tabprep.sources.csv import csv_round_trip, read_csv_inferred, read_csv_raw, write_csv
 from tabprep.streaming import sales_stream as S
 
@@ -42,45 +44,21 @@ def test_csv_round_trip_keeps_multiset_and_refuses_overwrite(spark, tmp_path):
     assert len([f for f in os.listdir(tmp_path / "out") if f.endswith(".csv")]) == 1
 
 
-def test_upsert_is_idempotent(spark, tmp_path):
-    old = spark.createDataFrame([(1, "a", 2016), (2, "b", 2016)], "k long, v string, snapshot int")
-    new = spark.createDataFrame([(2, None, 2017), (3, "c", 2017)], "k long, v string, snapshot int")
-    table = KeyedTable(spark, str(tmp_path / "state"), "k")
-    table.write(old)
-    table.merge(new)
+def test_merging_a_snapshot_again_changes_nothing(spark, tmp_path):
+    old = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    new = spark.createDataFrame([(2, None), (3, "c")], "k long, v string")
+    table = SnapshotTable(spark, str(tmp_path / "state"), "k")
+    table.merge(old, 2016)
+    table.merge(new, 2017)
     once = sorted(map(tuple, table.read().collect()))
-    version = table.merge(new)
-    assert sorted(map(tuple, table.read().collect())) == once == [(1, "a", 2016), (2, None, 2017), (3, "c", 2017)]
-    # A later session knows only the folder: the bucketed table is registered again from it.
-    assert version == 3
-    spark.sql(f"DROP TABLE {table._table_name(table._versions()[-1][2])}")
-    reopened = KeyedTable(spark, str(tmp_path / "state"), "k")
-    assert sorted(map(tuple, reopened.read().collect())) == once
-
-
-def test_merge_does_not_shuffle_the_stored_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "state"), "k", buckets=4)
-    table.write(spark.range(1000).select(F.col("id").alias("k"), F.lit("x").alias("v")))
-    updates = spark.range(500, 1500).select(F.col("id").alias("k"), F.lit("y").alias("v"))
-    from tabprep.operators.snapshots import upsert
-
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = upsert(table.read(), updates, "k")._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    # Only the incoming rows are hashed; the bucketed scan feeds the join directly.
-    assert "Bucketed: true" in plan or "SelectedBucketsCount" in plan
-
-
-def test_bucket_count_stays_within_the_limit_of_spark(spark, tmp_path):
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "409600")
-    try:
-        assert KeyedTable(spark, str(tmp_path / "state"), "k").buckets == 100_000
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert once == [(1, "a", 2016), (2, None, 2017), (3, "c", 2017)]
+    table.merge(new, 2017)
+    # An older snapshot that arrives late replaces no newer record.
+    table.merge(old, 2016)
+    assert sorted(map(tuple, SnapshotTable(spark, str(tmp_path / "state"), "k").read().collect())) == once
+    # A corrected delivery of the same year wins over the first one.
+    table.merge(spark.createDataFrame([(3, "d")], "k long, v string"), 2017)
+    assert (3, "d", 2017) in set(map(tuple, table.read().collect()))
 
 
 def write_arrivals(folder, rows, parts):
@@ -136,3 +114,23 @@ def test_monthly_error_exact_after_restart(spark, tmp_path):
         .collect()
     }
     assert got == want
+
+
+def test_scoring_goes_on_after_a_stop(spark, sf0001, tmp_path):
+    root, source = str(tmp_path / "scoring"), str(tmp_path / "arrivals")
+    stream_jobs.prepare_scoring(spark, sf0001, root)
+    sales = pq.read_table(os.path.join(sf0001, "transactions_2017.parquet"))
+    step = sales.num_rows // 5 + 1
+    os.makedirs(source)
+    for i in range(5):
+        pq.write_table(sales.slice(i * step, step), f"{source}/sales_{i}.parquet")
+    query = stream_jobs.score_new_sales(spark, source, root, max_files_per_trigger=1, available_now=False)
+    while not query.recentProgress:
+        time.sleep(0.1)
+    query.stop()
+    assert 0 < S.scored_sales(spark, f"{root}/scored").count() < sales.num_rows - step
+    stream_jobs.score_new_sales(spark, source, root).awaitTermination()
+    got = sorted(map(tuple, S.scored_sales(spark, f"{root}/scored").collect()))
+    want = sorted(map(tuple, housing.score_rows_job(spark, sf0001).collect()))
+    assert [r[:3] for r in got] == [r[:3] for r in want]
+    assert all(abs(a[3] - b[3]) < 1e-9 for a, b in zip(got, want))

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from tabprep.plans import house_records, housing, restaurants, sales, snapshot_jobs
+from tabprep.plans import error_models, house_records, housing, restaurants, sales, snapshot_jobs
 from tests.conftest import rows_match
 
 TABLES = ["properties_2016", "properties_2017", "transactions_2016", "transactions_2017", "restaurants"]
@@ -48,6 +48,7 @@ CASES = [
     (snapshot_jobs.unseen_levels_job, snapshot_jobs.CODE_LEVELS_NEW_IN_2017),
     (sales.validate_transactions_job, sales.SALE_ROW_STATUS),
     (house_records.one_hot_codes_job, house_records.HEATING_CODES_ONE_HOT),
+    (error_models.past_error_by_zip_job, error_models.MEAN_EARLIER_ERROR_PER_ZIP),
     (restaurants.one_hot_strings_job, restaurants.RESTAURANT_TYPE_ONE_HOT),
 ]
 
