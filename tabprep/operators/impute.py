@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +20,8 @@ from tabprep.functions.random import keyed_uniform_sql
 from tabprep.operators.features import assemble_features
 from tabprep.operators.models import fit_tree_classifier
 from tabprep.operators.profiling import category_counts, cumulative_distribution, null_profile
-from tabprep.session import checkpoint_root
+from tabprep.session import stored
+from tabprep.sources.fields import read_fields, write_fields
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _NUMERIC = _INTEGRAL + (T.FloatType, T.DoubleType, T.DecimalType)
@@ -123,6 +125,17 @@ class WeightedFill:
     max_broadcast_rows: int
     inline: dict[str, tuple[list[int], list[float]]]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the learnt frequencies in a new folder, for ``load`` in any later session."""
+        self.table.write.parquet(f"{path}/values")
+        write_fields(spark, {"columns": list(self.stats), "seed": self.seed}, f"{path}/fields")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> WeightedFill:
+        """The fill that ``save`` stored in ``path``; it draws the same values."""
+        fields = read_fields(spark, f"{path}/fields")
+        return _weighted_fill(spark.read.parquet(f"{path}/values"), fields["columns"], fields["seed"])
+
     def _draw(self, c: str, key_cols: list[str]):
         """An integer uniform on [0, total) for the NULL cells of ``c``, else NULL.
 
@@ -236,39 +249,47 @@ def fit_weighted_fill(
 ) -> WeightedFill:
     """Learn every column's value counts in one aggregation and their running totals.
 
-    When the whole distribution table has at most ``max_inline_values`` rows per
-    column on average it is collected in the same job (a bounded ``limit``) and all
-    lookups happen inside the projection.  Otherwise the table is checkpointed to
-    the shared checkpoint folder, so later lookups never recompute the aggregation
-    over the source table, and only the per-column totals and the value lists of
-    the small columns reach the driver.
+    Text columns are refused, unless they have no value at all: an empty column of a CSV file
+    is read as text, and stays empty.
     """
     cols = present(df, columns)
     text = [c for c in cols if not isinstance(data_type(df, c), _NUMERIC)]
     if text:
-        raise ValueError(f"frequency-weighted fill needs numeric code columns; index these first: {text}")
+        values = df.agg(*[F.count(c).alias(c) for c in text]).first()
+        if any(values):
+            raise ValueError(f"frequency-weighted fill needs numeric code columns; index these first: {[c for c in text if values[c]]}")
+        cols = [c for c in cols if c not in text]
     table = cumulative_distribution(category_counts(df, cols))
+    return _weighted_fill(table, cols, seed, max_broadcast_rows, max_inline_values)
+
+
+def _weighted_fill(
+    table: DataFrame, cols: list[str], seed: int, max_broadcast_rows: int = 1_000_000, max_inline_values: int = 10_000
+) -> WeightedFill:
+    """A fill from the distribution table of ``cols``.
+
+    When the whole table has at most ``max_inline_values`` rows per column on average it is
+    collected in the same job (a bounded ``limit``) and all lookups happen inside the
+    projection.  Otherwise the table is stored, so later lookups never recompute the
+    aggregation over the source table, and only the per-column totals and the value lists of
+    the small columns reach the driver.
+    """
     bound = max_inline_values * max(len(cols), 1)
     rows = table.select("column_name", "value", "cumulative", "total").limit(bound + 1).collect()
+    stats = {c: (0, 0) for c in cols}
     if len(rows) > bound:
-        checkpoint_root(df.sparkSession)
-        table = table.checkpoint(eager=True)
-        stats_rows = table.groupBy("column_name").agg(F.max("total").alias("total"), F.count(F.lit(1)).alias("k")).collect()
-        stats = {c: (0, 0) for c in cols}
-        for r in stats_rows:
+        table = stored(table, "value-distributions")
+        for r in table.groupBy("column_name").agg(F.max("total").alias("total"), F.count(F.lit(1)).alias("k")).collect():
             stats[r["column_name"]] = (int(r["total"]), int(r["k"]))
         small = [c for c in cols if 0 < stats[c][1] <= max_inline_values]
         rows = table.where(F.col("column_name").isin(small)).select("column_name", "value", "cumulative", "total").collect() if small else []
     else:
-        stats = {c: (0, 0) for c in cols}
         for r in rows:
-            total, k = stats[r["column_name"]]
-            stats[r["column_name"]] = (int(r["total"]), k + 1)
+            stats[r["column_name"]] = (int(r["total"]), stats[r["column_name"]][1] + 1)
         small = [c for c in cols if 0 < stats[c][1] <= max_inline_values]
         if any(stats[c][1] > max_inline_values for c in cols):
             # Some column needs the join lookup: keep its distribution materialised.
-            checkpoint_root(df.sparkSession)
-            table = table.checkpoint(eager=True)
+            table = stored(table, "value-distributions")
     inline: dict[str, tuple[list[int], list[float]]] = {c: ([], []) for c in small}
     for r in sorted((r for r in rows if r["column_name"] in inline), key=lambda r: (r["column_name"], r["cumulative"])):
         inline[r["column_name"]][0].append(int(r["cumulative"]))
@@ -327,6 +348,27 @@ class TreeFill:
         decoded = IndexToString(inputCol="_predicted_index", outputCol="_predicted", labels=self.labels).transform(scored)
         return decoded.select(*df.columns, F.col("_predicted").cast(self.target_type).alias(output_col))
 
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Predict the category where it is missing; known values stay."""
+        target = F.coalesce(F.col(self.target), F.col("_filled")).alias(self.target)
+        return self.predict(df, "_filled").select(*[target if c == self.target else F.col(c) for c in df.columns])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the tree with its levels and means in a new folder, for ``load`` in any later session."""
+        self.tree.save(f"{path}/tree")
+        if self.indexer is not None:
+            self.indexer.save(f"{path}/levels")
+        fields = {name: value for name, value in vars(self).items() if name not in ("tree", "indexer")}
+        write_fields(spark, fields | {"target_type": self.target_type.simpleString()}, f"{path}/fields")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TreeFill:
+        """The fill that ``save`` stored in ``path``; it predicts the same values."""
+        fields = read_fields(spark, f"{path}/fields")
+        fields["target_type"] = T.DataType.fromDDL(fields["target_type"])
+        indexer = StringIndexerModel.load(f"{path}/levels") if fields["cats"] else None
+        return cls(**fields, indexer=indexer, tree=DecisionTreeClassificationModel.load(f"{path}/tree"))
+
 
 def fit_tree_fill(
     df: DataFrame,
@@ -346,7 +388,8 @@ def fit_tree_fill(
     """
     cats = [c for c in present(df, category_features) if c != target]
     nums = [c for c in present(df, numeric_features) if c != target]
-    known = df.where(F.col(target).isNotNull())
+    # Every pass below reads this narrow copy instead of what ``df`` is made of.
+    known = stored(df.where(F.col(target).isNotNull()).select(target, *dict.fromkeys(cats + nums)), "tree-input")
     n_known = known.count()
     if n_known == 0:
         return None
@@ -422,15 +465,8 @@ def impute_tree(
 ) -> DataFrame:
     """Fill NULLs of ``target`` with a classification tree trained where it is known.
 
-    Every row is scored in the same pass that keeps known values, so the table is
-    read once for the fill; the tree's training reads only the known rows.  With no
-    gap, or no known value, the input is returned unchanged.
+    Every row is scored in the pass that keeps known values.  Without any known value the
+    input is returned unchanged.
     """
-    counts = df.agg(F.count(F.col(target)).alias("known"), F.count_if(F.col(target).isNull()).alias("missing")).first()
-    if counts["known"] == 0 or counts["missing"] == 0:
-        return df
     fill = fit_tree_fill(df, target, category_features, numeric_features, sentinel, max_depth, max_bins, seed)
-    predicted = fill.predict(df, "_predicted")
-    return predicted.select(
-        *[F.coalesce(F.col(c), F.col("_predicted")).alias(c) if c == target else F.col(c) for c in df.columns]
-    )
+    return fill.transform(df) if fill else df

@@ -9,7 +9,6 @@ the driver.
 
 from __future__ import annotations
 
-import json
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from tabprep.functions.columns import present
 from tabprep.operators.features import assemble_features
 from tabprep.session import stored
+from tabprep.sources.fields import read_fields, write_fields
 
 
 def _quoted(name: str) -> str:
@@ -138,12 +138,12 @@ class LinearModel:
             self.regression.save(f"{path}/regression")
         fields = {name: value for name, value in vars(self).items() if name not in ("regression", "exact")}
         fields |= {"fitted": self.regression is not None, "exact": self.exact and asdict(self.exact)}
-        spark.createDataFrame([(json.dumps(fields),)], "value string").coalesce(1).write.text(f"{path}/fields")
+        write_fields(spark, fields, f"{path}/fields")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
         """The model that ``save`` stored in ``path``; its predictions are the same."""
-        fields = json.loads(spark.read.text(f"{path}/fields").first()["value"])
+        fields = read_fields(spark, f"{path}/fields")
         regression = LinearRegressionModel.load(f"{path}/regression") if fields.pop("fitted") else None
         exact = fields.pop("exact")
         return cls(**fields, regression=regression, exact=ExactSolution(**exact) if exact else None)

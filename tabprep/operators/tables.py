@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.functions.columns import present
+from tabprep.session import stored
 
 
 def project_columns(df: DataFrame, columns: dict[str, str] | list[str]) -> DataFrame:
@@ -60,15 +61,27 @@ def join_labels(entities: DataFrame, outcomes: DataFrame, key: str = "parcelid")
 def attach_by_key(df: DataFrame, derived: DataFrame, key: str | list[str], column: str) -> DataFrame:
     """Replace ``column`` of ``df`` by the column of ``derived`` matched on a row key.
 
-    The key must identify rows (a materialised id, never one regenerated on each
-    side).  Column order is kept.
+    A key that comes twice in ``derived`` would multiply rows, so it is an error.  Column
+    order is kept.
     """
     keys = [key] if isinstance(key, str) else key
-    renamed = derived.select(*keys, F.col(column).alias("_derived"))
+    once = F.when(F.count(F.lit(1)) > 1, F.raise_error(F.lit("repeated row key in the derived table")))
+    renamed = derived.groupBy(*keys).agg(F.coalesce(once.cast(derived.schema[column].dataType), F.first(column)).alias("_derived"))
     joined = df.join(renamed, on=keys, how="left")
     return joined.select(*[F.col("_derived").alias(c) if c == column else F.col(c) for c in df.columns])
 
 
+def attach_by_row_id(df: DataFrame, derive: Callable[[DataFrame], DataFrame], column: str) -> DataFrame:
+    """Replace ``column`` by what ``derive`` makes of it, for tables whose rows have no key.
+
+    Rows get an id that is stored before anything reads it, so both sides of the join see the
+    same one however they are partitioned or recomputed.  ``derive`` gets the table with that
+    id in ``_row_id`` and returns at most one row per id.  Equal rows keep their own values.
+    """
+    numbered = stored(df.withColumn("_row_id", F.monotonically_increasing_id()), "numbered-rows")
+    return attach_by_key(numbered, derive(numbered), "_row_id", column).drop("_row_id")
+
+
 def preview_rows(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows; with ``order_by`` the answer is stable (a top-k, no full sort)."""
     if order_by:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tabprep import presets as P
 from tabprep.functions.random import number_copies
 from tabprep.operators import impute, metrics, models
-from tabprep.operators.tables import drop_columns, drop_incomplete_rows, join_labels
-from tabprep.session import checkpoint_root
+from tabprep.operators.tables import attach_by_row_id, drop_columns, drop_incomplete_rows, join_labels
+from tabprep.session import stored
 from tabprep.sources import tables
 
 
@@ -31,20 +31,17 @@ def code_columns(df: DataFrame) -> list[str]:
 
 
 def prepare_dataset(
-    house: DataFrame, sales: DataFrame, seed: int = 42, materialize: bool = True
+    house: DataFrame, sales: DataFrame, seed: int = 42
 ) -> DataFrame:
     """A model-ready table: join, defaults, frequency-weighted code fill, mean fill.
 
     The steps run in that order, each learning its statistics from this period's
     joined rows.  Draws are keyed on the sale row, so sales of one house are filled
-    independently of each other.  With ``materialize`` the joined table is checkpointed once,
-    so the later passes (value counts, fill, means) do not repeat the join's shuffle.
+    independently of each other.  The joined table is stored once, so the later passes (value
+    counts, fill, means) do not repeat the join's shuffle and read only their columns.
     """
     codes = code_columns(house)
-    joined = housing_defaults(join_labels(house, number_copies(sales), P.PARCEL_KEY))
-    if materialize:
-        checkpoint_root(joined.sparkSession)
-        joined = joined.checkpoint(eager=True)
+    joined = stored(housing_defaults(join_labels(house, number_copies(sales), P.PARCEL_KEY)), "joined-sales")
     drawn = impute.impute_weighted(joined, codes, [*sales.columns, "_copy"], seed).drop("_copy")
     return impute.impute_mean(drawn, P.MEAN_FILL_COLUMNS)
 
@@ -175,7 +172,7 @@ def complete_case_report(
     def clean(house: DataFrame, sales: DataFrame) -> DataFrame:
         return drop_columns(housing_defaults(join_labels(house, sales)), P.SPARSE_COLUMNS)
 
-    train = clean(train_house, train_sales)
+    train = stored(clean(train_house, train_sales), "complete-case-input")
     test = clean(test_house, test_sales)
     model = fit_logerror_model(train)
     train_scored = metrics.residuals(model.transform(drop_incomplete_rows(train)), P.LABEL, "prediction", "diferror")
@@ -224,7 +221,8 @@ def residual_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def linear_regression_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fitted values of the logerror model on the joined 2016 sales."""
-    train = joined_period(spark, base_dir, 2016)
+    train = joined_period(spark, base_dir, 2016).select(P.PARCEL_KEY, P.SALE_DATE, P.LABEL, *P.REGRESSION_FEATURES)
+    train = stored(train, "joined-sales")
     model = fit_logerror_model(train)
     return model.transform(train).select(P.PARCEL_KEY, P.SALE_DATE, P.LABEL, "prediction")
 
@@ -310,16 +308,12 @@ def sampled_tree_imputation_job(spark: SparkSession, base_dir: str) -> DataFrame
 def attach_by_row_id_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """2016 house records with building quality replaced by its tree-filled value.
 
-    The tree fill runs on a narrow projection (the parcel key and the model's
-    inputs) and its result column is attached back to the full-width records by the
-    parcel key, which is unique per snapshot; the records keep their column order.
+    The tree fill runs on a narrow projection (the row id and the model's inputs), and its
+    result column is attached back to the full-width records, which keep their column order.
     """
-    from tabprep.operators.tables import attach_by_key
-
     house = tables.properties(spark, base_dir, 2016)
-    inputs = [P.PARCEL_KEY, P.TREE_TARGET] + [c for c in P.CATEGORY_COLUMNS + P.MEAN_FILL_COLUMNS if c != P.TREE_TARGET]
-    filled = tree_fill(house.select(*[c for c in inputs if c in house.columns]))
-    return attach_by_key(house, filled, P.PARCEL_KEY, P.TREE_TARGET)
+    inputs = [P.TREE_TARGET] + [c for c in P.CATEGORY_COLUMNS + P.MEAN_FILL_COLUMNS if c != P.TREE_TARGET]
+    return attach_by_row_id(house, lambda rows: tree_fill(rows.select("_row_id", *inputs)), P.TREE_TARGET)
 
 
 def tree_fill_accuracy(house: DataFrame, test_weight: float = 0.1, seed: int = 42) -> DataFrame:
