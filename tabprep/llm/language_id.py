@@ -19,6 +19,8 @@ from tabprep.llm.tables import WorkTables
 from tabprep.llm.words import slices, words_of
 
 GRAMS = 1 << 16
+# The model takes half a megabyte per language on the driver and in every task.
+MAX_LANGUAGES = 500
 TEXT_WEIGHT = 0.2
 SLICE_ROWS = 1000
 LOWER = np.arange(256, dtype=np.uint32)
@@ -28,12 +30,19 @@ MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&\w+;"
 
 
 def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Trigram numbers of all texts in a row, and the place where each text's begin."""
+    """Trigram numbers of all texts in a row, and the place where each text's begin.
+
+    The last two letters of a text begin no trigram; they have the number ``GRAMS``.
+    """
     words = words_of(column)
     data = LOWER[words.data]
     data = np.concatenate([data, np.zeros(2, np.uint32)])
     mixed = (data[:-2] * np.uint32(0x9E3779B1) ^ data[1:-1] * np.uint32(0x85EBCA77) ^ data[2:] * np.uint32(0xC2B2AE3D)) * np.uint32(0x27D4EB2F)
-    return mixed >> np.uint32(16), words.text_starts
+    grams = mixed >> np.uint32(16)
+    ends = np.append(words.text_starts[1:], len(grams))
+    for back in (1, 2):
+        grams[(ends - back)[ends - back >= words.text_starts]] = GRAMS
+    return grams, words.text_starts
 
 
 def train_trigrams(labelled: DataFrame, train_rows: int = 5000) -> tuple[list[str], np.ndarray]:
@@ -42,7 +51,8 @@ def train_trigrams(labelled: DataFrame, train_rows: int = 5000) -> tuple[list[st
     Every language takes part, with at most ``train_rows`` different texts.  They are those
     with the lowest content hashes in slices of up to ``SLICE_ROWS`` texts, which Spark can
     narrow down before it brings a language's hashes together.  Texts are counted on the
-    executors; the driver gets one row of counts per language.
+    executors; the driver gets one row of counts per language, and more than
+    ``MAX_LANGUAGES`` are refused.  Without any labelled text there are no languages.
     """
     slices_each = -(-train_rows // SLICE_ROWS)
     known = labelled.filter("lang is not null and text is not null").withColumn("pick", F.xxhash64("lang", "text"))
@@ -59,12 +69,13 @@ def train_trigrams(labelled: DataFrame, train_rows: int = 5000) -> tuple[list[st
             for low, high in slices(batch.column(1)):
                 grams, starts = _grams(batch.column(1).slice(low, high - low))
                 for lang, text in zip(batch.column(0).slice(low, high - low).to_pylist(), np.split(grams, starts[1:])):
-                    sums[lang] = sums.get(lang, 0) + np.bincount(text, minlength=GRAMS)
+                    sums[lang] = sums.get(lang, 0) + np.bincount(text, minlength=GRAMS + 1)[:GRAMS]
         yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.string()), pa.array([x.tolist() for x in sums.values()], pa.list_(pa.int64()))], ["lang", "counts"])
 
-    totals: dict[str, np.ndarray] = {}
-    for lang, counts in sample.select("lang", "text").repartition("lang").mapInArrow(count, "lang string, counts array<bigint>").collect():
-        totals[lang] = totals.get(lang, 0) + np.array(counts)
+    counted = sample.select("lang", "text").repartition("lang").mapInArrow(count, "lang string, counts array<bigint>")
+    totals = {lang: np.array(counts) for lang, counts in counted.limit(MAX_LANGUAGES + 1).collect()}
+    if len(totals) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages are labelled")
     languages = sorted(totals)
     table = np.array([totals[lang] + 0.1 for lang in languages]).reshape(len(languages), GRAMS)
     return languages, np.log(table / table.sum(1, keepdims=True)).astype(np.float32)
@@ -81,7 +92,7 @@ def text_evidence(text: Column, model: np.ndarray) -> Column:
             bounds = [*starts.tolist(), len(grams)]
             sums = np.zeros((high - low, len(model)))
             for lang, table in enumerate(model):
-                running = np.concatenate([[0.0], np.cumsum(table[grams], dtype=np.float64)])[bounds]
+                running = np.concatenate([[0.0], np.cumsum(np.append(table, np.float32(0))[grams], dtype=np.float64)])[bounds]
                 sums[:, lang] = np.diff(running)
             parts.append(TEXT_WEIGHT * sums)
         return pa.array(np.concatenate(parts).tolist(), pa.list_(pa.float64()))
@@ -102,11 +113,17 @@ def identify_languages(rows: DataFrame, languages: list[str], model: np.ndarray,
     null and then tells nothing.  ``strength`` is the number of rows that a wider group's
     language mix counts as within a narrower one.  A row's own text is left out of its host's
     mix.  An empty text gets the language that the other evidence favours.  Ties go to the
-    first language in alphabetical order.
+    first language in alphabetical order.  Without ``languages`` both new columns are NULL.
+    All other columns stay as they are, whatever their names.
     """
+    kept = [c for c in rows.columns if c not in ("text", "language", "confidence", "declared", "host")]
+    if not languages:
+        return rows.select(*kept, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("confidence"))
+    others_of_row = F.struct(F.lit(0).alias("_"), *kept)
+    rows = rows.select(others_of_row.alias("row"), "text", "declared", "host")
     work = WorkTables(rows.sparkSession, "languages")
     zeros = f"array_repeat(0D, {len(languages)})"
-    named = rows.withColumn("scores", text_evidence(F.col("text"), model)).drop("text", "language", "confidence")
+    named = rows.withColumn("scores", text_evidence(F.col("text"), model)).drop("text")
     named = named.withColumns({
         "declared": F.expr("lower(regexp_extract(declared, '^[A-Za-z]+', 0))"),
         "suffix": F.expr("if(host like '%.%', substring_index(host, '.', -1), null)"),
@@ -130,8 +147,7 @@ def identify_languages(rows: DataFrame, languages: list[str], model: np.ndarray,
     names = "array(" + ", ".join(f"'{lang}'" for lang in languages) + ")"
     found = scored.withColumn("joint", F.expr(scores)).withColumn("confidence", F.expr(f"array_max({_shares('joint')})"))
     found = found.withColumn("language", F.expr(f"element_at({names}, cast(array_position(joint, array_max(joint)) as int))"))
-    kept = [c for c in rows.columns if c not in ("text", "language", "confidence", "declared", "host")]
-    return found.select(*kept, "language", "confidence")
+    return found.select(*[F.col("row").getField(c).alias(c) for c in kept], "language", "confidence")
 
 
 def corpus_languages_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 from hashlib import sha1
 from itertools import chain
-from uuid import NAMESPACE_URL, uuid5
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -66,12 +66,15 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
     return VERSION + b"\r\n" + "\r\n".join([*lines, f"Content-Length: {len(block)}"]).encode() + b"\r\n\r\n" + block
 
 
-def _records_of(row: int, page_id: int | None, url: str | None, payload: bytes, revisit: bool, date: str, segment_bytes: int) -> Iterator[bytes]:
-    name = lambda segment: f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{row}/{segment}')}>"
-    common = {"WARC-Date": date, "WARC-Target-URI": "".join(url.split()) if url else None}
+def _records_of(row: int, page_id: int | None, url: str | None, payload: bytes, revisit: bool, original: str | None, archive: str, date: str, segment_bytes: int) -> Iterator[bytes]:
+    name = lambda segment: f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{archive}/{row}/{segment}')}>"
+    address = lambda value: "".join(value.split()) if value else None
+    common = {"WARC-Date": date, "WARC-Target-URI": address(url)}
     fields = {"WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": name(1), **common}
     fields |= {"WARC-Payload-Digest": f"sha1:{digest_of(payload)}", "Content-Type": "application/http; msgtype=response"}
-    fields |= {"X-Page-ID": page_id, "WARC-Profile": SAME_PAYLOAD if revisit else None}
+    fields["X-Page-ID"] = page_id
+    if revisit:
+        fields |= {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To-Target-URI": address(original), "WARC-Refers-To-Date": date}
     block = HTTP_HEAD + (b"" if revisit else chunked(payload))
     parts = [block[at : at + segment_bytes] for at in range(0, len(block), segment_bytes)]
     yield _record(fields | {"WARC-Segment-Number": 1 if len(parts) > 1 else None}, parts[0])
@@ -85,22 +88,24 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = 16 << 10, r
     """Write pages (``page_id``, ``url``, ``html``) as gzipped WARC files into a new folder.
 
     Of pages with equal html the one with the largest ``page_id`` is stored as a response,
-    the others as revisits of it.  A null html is an empty payload.  Records hold at most
-    ``segment_bytes`` of content, which bounds a file's size as well.
+    the others as revisits of it; rows that repeat that ``page_id`` are all responses.  A null
+    html is an empty payload.  Records hold at most ``segment_bytes`` of content, which bounds a
+    file's size as well.  Record names are unique to each call, so archives can be read together.
     """
+    archive = uuid4().hex
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     named = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
-    repeated = named.groupBy("digest").agg(F.max("page_id").alias("stored_as"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    repeated = named.groupBy("digest").agg(F.max("page_id").alias("stored_as"), F.max_by("url", "page_id").alias("original"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     rows = named.join(repeated, "digest", "left").select(
-        F.monotonically_increasing_id().alias("row"), "page_id", "url", "payload", F.expr("stored_as is not null and not (page_id <=> stored_as)").alias("revisit")
+        F.monotonically_increasing_id().alias("row"), "page_id", "url", "payload", F.expr("stored_as is not null and not (page_id <=> stored_as)").alias("revisit"), "original"
     )
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 table = zip(*(column.to_pylist() for column in batch.slice(at, 256).columns))
-                made = chain.from_iterable(_records_of(*values, date, segment_bytes) for values in table)
+                made = chain.from_iterable(_records_of(*values, archive, date, segment_bytes) for values in table)
                 yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["record"])
 
     written = rows.mapInArrow(records, "record binary").select(F.col("record").cast("string"))

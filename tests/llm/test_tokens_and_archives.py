@@ -1,5 +1,6 @@
 """Tokenisation, packing, web archives, languages and the pipeline."""
 
+import base64
 import gzip
 import hashlib
 import os
@@ -8,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -64,7 +66,7 @@ def test_archives_give_back_every_payload(spark):
 
 def test_incomplete_archives_are_reported(spark, tmp_path):
     """The archive is made up: its only record lacks a segment."""
-    records = list(warc._records_of(0, 5, "u", b"x" * 5000, False, "2024-01-01T00:00:00Z", 2000))
+    records = list(warc._records_of(0, 5, "u", b"x" * 5000, False, None, "a", "2024-01-01T00:00:00Z", 2000))
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(b"\r\n\r\n".join([records[0], records[2], b""])))
     row = warc.read_pages(spark, f"file://{tmp_path}").first()
     assert (row["page_id"], row["complete"], row["payload"]) == (5, False, None)
@@ -105,3 +107,38 @@ def test_rare_languages_are_learnt_beside_many_copies(spark):
     assert languages == ["en", "et", "fi"]
     once = language_id.train_trigrams(table.distinct(), train_rows=20)
     assert once[0] == languages and (once[1] == model).all()
+
+
+def test_a_text_scores_the_same_beside_any_other():
+    alone = language_id._grams(pa.array(["ab cd"]))[0].tolist()
+    grams, starts = language_id._grams(pa.array(["x", "ab cd", None, "", "ab", "ab cd"]))
+    assert [part.tolist() for part in np.split(grams, starts[1:])] == [[language_id.GRAMS], alone, [], [], [language_id.GRAMS] * 2, alone]
+
+
+def test_languages_of_tables_without_labels_or_rows(spark):
+    schema = "suffix string, text string, declared string, host string, scores int, joint string, lang string"
+    rows = spark.createDataFrame([("s", "the cat", None, "a.b", 4, "j", None), (None, None, None, None, None, None, None)], schema)
+    languages, model = language_id.train_trigrams(rows)
+    found = language_id.identify_languages(rows, languages, model)
+    assert languages == [] and {r["language"] for r in found.collect()} == {None}
+    languages, model = language_id.train_trigrams(rows.withColumn("lang", F.lit("en")))
+    found = language_id.identify_languages(rows, languages, model)
+    assert found.columns == ["suffix", "scores", "joint", "lang", "language", "confidence"]
+    assert sorted(map(repr, found.drop("confidence").collect())) == sorted(map(repr, rows.select("suffix", "scores", "joint", "lang", F.lit("en").alias("language")).collect()))
+    assert language_id.identify_languages(rows.limit(0), languages, model).count() == 0
+
+
+def test_two_archives_are_read_together(spark, tmp_path):
+    first = [(1, "http://a", "x" * 9000), (2, "http://b", "x" * 9000), (3, "http://c", None), (4, "http://d", "")]
+    second = [(11, "http://e", "y" * 9000), (12, "http://f", "z")]
+    schema = "page_id long, url string, html string"
+    for name, pages in (("one", first), ("two", second)):
+        warc.write_archives(spark.createDataFrame(pages, schema), f"{tmp_path}/{name}", segment_bytes=1000)
+    read = warc.read_pages(spark, f"{tmp_path}/*")
+    assert read.where("complete").count() == 6
+    got = {r["page_id"]: r for r in warc.resolve_revisits(read).collect()}
+    last = {html or "": page_id for page_id, _, html in first + second}
+    for page_id, _, html in first + second:
+        data, row = (html or "").encode(), got[page_id]
+        assert (row["payload_bytes"], row["payload_digest"]) == (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode())
+        assert (row["record_type"], row["refers_to"]) == (("response", None) if last[html or ""] == page_id else ("revisit", last[html or ""]))
