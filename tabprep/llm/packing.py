@@ -46,6 +46,12 @@ class WordTokens:
         self.pieces = Bounded(self.piece, 200_000)
         self.words = Bounded(self.word, 300_000)
 
+    def forget(self) -> None:
+        """Empty the caches."""
+        self.pieces.clear()
+        self.words.clear()
+        pa.default_memory_pool().release_unused()
+
     def piece(self, piece: str) -> bytes:
         letters = piece if piece.isascii() else piece.encode().decode("latin-1")
         return array("I", [token.id for token in self.model.tokenize(letters.translate(LETTERS))]).tobytes()
@@ -68,16 +74,13 @@ def token_pieces(texts: DataFrame, vocabulary: str, length: int = 4096, end_id:
     """Each text (``doc_id``, ``text``) as token ids followed by ``end_id``, cut into pieces
     of at most ``length``.  A null text counts as empty and is one piece with only ``end_id``.
     """
-    loaded: list[WordTokens] = []
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not loaded:
-            loaded.append(WordTokens(vocabulary))
+        tokens = WordTokens(vocabulary)
         end = array("I", [end_id]).tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = loaded[0](text.as_py() or "") + end
+                ids = tokens(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at : at + 4 * length]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
@@ -86,6 +89,8 @@ def token_pieces(texts: DataFrame, vocabulary: str, length: int = 4096, end_id:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
             )
+        # The worker process goes on to other stages, which need the memory.
+        tokens.forget()
 
     return texts.select(F.col("doc_id").cast("bigint"), F.col("text")).mapInArrow(cut, PIECE_SCHEMA)
 

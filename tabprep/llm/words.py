@@ -54,7 +54,7 @@ def _powers(base: int, size: int) -> np.ndarray:
         steps = np.full(max(size, 1), base, np.uint64)
         steps[0] = 1
         powers = np.multiply.accumulate(steps)
-        if size > 1 << 22:
+        if size > 1 << 20:
             return powers
         _POWERS[base] = powers
     return _POWERS[base][:size]
