@@ -153,8 +153,7 @@ def category_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 def category_frequencies(df: DataFrame, column: str) -> DataFrame:
     """(value, n, share) per distinct non-NULL value; share of the non-NULL rows."""
     counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    # The window runs over the distinct values only, never over raw rows.
-    total = F.sum("n").over(Window.partitionBy(F.lit(1)))
+    total = df.agg(F.count(column)).scalar()
     return counts.select("value", "n", (F.col("n") / total).alias("share"))
 
 

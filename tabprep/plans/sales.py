@@ -12,7 +12,7 @@ from tabprep import presets as P
 from tabprep.operators import profiling, quality
 from tabprep.operators.sampling import sample_rows
 from tabprep.operators.tables import join_labels
-from tabprep.session import scratch_path
+from tabprep.session import scratch_path, stored
 from tabprep.sources import tables
 
 log = logging.getLogger(__name__)
@@ -128,7 +128,7 @@ def logerror_by_landuse_job(spark: SparkSession, base_dir: str) -> DataFrame:
     shuffled row by row.  Groups are matched with a null-safe join (a NULL code is
     its own group).
     """
-    joined = joined_by_period(spark, base_dir, ["propertylandusetypeid"])
+    joined = stored(joined_by_period(spark, base_dir, ["propertylandusetypeid"]), "landuse-sales")
     y = F.col(P.LABEL)
     stats = joined.groupBy("propertylandusetypeid").agg(
         F.count(F.lit(1)).alias("sales"),
