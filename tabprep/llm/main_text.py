@@ -10,6 +10,7 @@ adverts, notices, forms and comments that the page itself marks as such are left
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from math import e, log
 
@@ -84,10 +85,14 @@ def _is_left_out(tag: str, attributes: str, inside_article: bool) -> bool:
 def _read_page(html: str) -> _Page:
     """The page's element tree.  Missing end tags are implied as browsers do for paragraphs, items and cells."""
     page, open_elements, at = _Page(), [0], 0
+    open_tags: Counter[str] = Counter()
+    in_article = [False]
 
     def close(count: int) -> None:
         for _ in range(count):
-            page.last[open_elements.pop()] = len(page.tag) - 1
+            i = open_elements.pop()
+            page.last[i] = len(page.tag) - 1
+            open_tags[page.tag[i]] -= 1
 
     def close_nearest(kinds: set[str], borders: set[str]) -> None:
         for depth in range(len(open_elements) - 1, 0, -1):
@@ -110,7 +115,8 @@ def _read_page(html: str) -> _Page:
         block = "\n" if tag not in _INLINE and tag != "br" else " " if tag in _WORD_BREAKS else ""
         if token["end"]:
             add_text(block)
-            close_nearest({tag}, set())
+            if open_tags[tag] > 0:
+                close_nearest({tag}, set())
             add_text(block)
             continue
         if tag in _CLOSES:
@@ -121,7 +127,9 @@ def _read_page(html: str) -> _Page:
         if tag in _EMPTY:
             continue
         parent = open_elements[-1]
-        inside = any(page.tag[i] in _MARKED for i in open_elements)
+        inside = in_article[parent] or page.tag[parent] in _MARKED
+        in_article.append(inside)
+        open_tags[tag] += 1
         page.parent.append(parent)
         page.tag.append(tag)
         page.last.append(0)
