@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tabprep import presets as P
 from tabprep.functions.columns import present
 from tabprep.operators import features, impute, profiling
+from tabprep.operators.nearest import fill_from_nearest
 from tabprep.operators.tables import (
     drop_columns,
     drop_incomplete_rows,
@@ -86,6 +87,13 @@ def category_cdf_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.category_cdf(tables.properties(spark, base_dir, 2016), "heatingorsystemtypeid")
 
 
+def fill_regions_from_nearest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """City, zip and neighbourhood of every 2017 house, gaps taken from the nearest house that knows the code."""
+    regions = ["regionidcity", "regionidzip", "regionidneighborhood"]
+    house = tables.properties(spark, base_dir, 2017).select(P.PARCEL_KEY, *regions, "latitude", "longitude")
+    return fill_from_nearest(house, regions, P.PARCEL_KEY, "latitude", "longitude").select(P.PARCEL_KEY, *regions)
+
+
 def preview_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
     house = tables.properties(spark, base_dir, 2017).select(
         P.PARCEL_KEY, "regionidcity", "yearbuilt", "taxvaluedollarcnt"
@@ -378,3 +386,21 @@ SELECT parcelid, width AS vector_size,
 FROM properties_2016 CROSS JOIN m
 WHERE heatingorsystemtypeid IS NOT NULL
 """
+
+REGIONS_OF_NEAREST_HOUSE = """
+WITH placed AS (SELECT * FROM properties_2017 WHERE isfinite(latitude) AND isfinite(longitude)),
+pairs AS (
+  SELECT a.parcelid, b.regionidcity AS city, b.regionidzip AS zip, b.regionidneighborhood AS area,
+         row((a.latitude - b.latitude) ** 2 + (a.longitude - b.longitude) ** 2, b.parcelid) AS far
+  FROM placed a CROSS JOIN placed b
+  WHERE a.regionidcity IS NULL OR a.regionidzip IS NULL OR a.regionidneighborhood IS NULL
+),
+near AS (
+  SELECT parcelid, arg_min(city, far) FILTER (city IS NOT NULL) AS city, arg_min(zip, far) FILTER (zip IS NOT NULL) AS zip,
+         arg_min(area, far) FILTER (area IS NOT NULL) AS area
+  FROM pairs GROUP BY parcelid
+)
+SELECT p.parcelid, coalesce(regionidcity, city) AS regionidcity, coalesce(regionidzip, zip) AS regionidzip,
+       coalesce(regionidneighborhood, area) AS regionidneighborhood
+FROM properties_2017 p LEFT JOIN near USING (parcelid)
+"""

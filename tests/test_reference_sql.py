@@ -49,6 +49,7 @@ CASES = [
     (sales.validate_transactions_job, sales.SALE_ROW_STATUS),
     (house_records.one_hot_codes_job, house_records.HEATING_CODES_ONE_HOT),
     (error_models.past_error_by_zip_job, error_models.MEAN_EARLIER_ERROR_PER_ZIP),
+    (house_records.fill_regions_from_nearest_job, house_records.REGIONS_OF_NEAREST_HOUSE),
     (restaurants.one_hot_strings_job, restaurants.RESTAURANT_TYPE_ONE_HOT),
 ]
 
