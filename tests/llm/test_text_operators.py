@@ -175,3 +175,50 @@ def test_equal_groups_match_reference_sql(spark, sf0001):
         want = con.execute(exact_dedup.EQUAL_TEXT_GROUPS).fetchall()
     assert sorted(map(tuple, exact_dedup.exact_groups_job(spark, sf0001).collect())) == sorted(want)
 
+
+
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def classes_of(n, pairs):
+    """The smallest member of each member's class."""
+    root = list(range(n))
+    for _ in range(n):
+        before = list(root)
+        for u, v in pairs:
+            root[u] = root[v] = min(root[u], root[v])
+        if root == before:
+            break
+    return root
+
+
+def test_lines_one_word_apart_form_the_classes_of_a_full_comparison(spark):
+    rng = random.Random(11)
+    lines = [f"the parcel number {i} left harbour today" for i in range(30)]  # more than fit a bucket
+    lines += [f"the parcel number {i} {i + 1} left harbour today" for i in range(0, 40, 3)]
+    lines += [f"row {i}" for i in range(12)] + ["", "the parcel number left harbour today", "the  parcel number left harbour today"]
+    for _ in range(60):
+        words = [rng.choice("abcd") for _ in range(rng.randint(3, 7))]
+        lines.append(" ".join(words))
+    lines = sorted(set(lines))
+    table = spark.createDataFrame(list(enumerate(lines)), "id bigint, line string").selectExpr("id", f"{line_dedup.words_as_characters('line')} as line")
+    assert [len(r.line) for r in table.sort("id").collect()] == [len(line.split()) for line in lines]
+    found = [tuple(r) for r in line_dedup.similar_lines(table, 1, WorkTables(spark, "test"), bucket=6, stars=True).collect()]
+    near = [(i, j) for i in range(len(lines)) for j in range(i) if word_edits(lines[i].split(), lines[j].split()) <= 1]
+    assert {(max(pair), min(pair)) for pair in found} <= set(near)
+    assert classes_of(len(lines), found) == classes_of(len(lines), near)
+
+
+def test_a_line_with_one_changed_word_is_a_repeat(spark):
+    # Made-up texts; the extra columns have names that the operator uses itself.
+    rows = [(1, "Our shop opens at nine on weekdays\nfirst", 5, "a"), (2, "Our shop opens at half-past-seven on weekdays\nsecond", 6, None), (3, None, 7, "c"), (4, "", 8, "d")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, text_hash int, lines string")
+    cleaned = line_dedup.drop_repeated_lines(docs)
+    assert cleaned.columns == docs.columns
+    assert sorted(map(tuple, cleaned.collect())) == [rows[0], (2, "second", 6, None), rows[2], rows[3]]
