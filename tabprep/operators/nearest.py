@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabprep.session import stored
 
 GRID_BITS = 24
-LEVEL_BITS = 2
+LEVEL_BITS = 3
 
 
 def _squared(x: str, y: str) -> str:
@@ -56,8 +56,8 @@ def _nearest(known: DataFrame, missing: DataFrame) -> DataFrame:
     found = []
     for bits in [*range(GRID_BITS, -1, -LEVEL_BITS), None]:
         cells = points if bits is None else _cells(known, bits)
-        if bits is not None and GRID_BITS - bits <= 4 * LEVEL_BITS:
-            cells = F.broadcast(cells)  # at most 257 x 257 cells for each column
+        if bits is not None and GRID_BITS - bits <= 6:
+            cells = F.broadcast(cells)  # at most 65 x 65 cells for each column
         aside = "greatest(west - x, x - east, 0D)", "greatest(south - y, y - north, 0D)"
         reached = open_cells.join(cells, ["kind", "outer_x", "outer_y"]).withColumn("away", F.expr(_squared(*aside)))
         reached = reached.filter("best is null or away <= best.far").withColumn(
