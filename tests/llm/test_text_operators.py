@@ -42,6 +42,27 @@ def test_repetition_rules_on_odd_rows(odd):
     assert quality_rules.keep_clean(odd.limit(0)).count() == 0
 
 
+def test_every_count_and_both_verdicts_match_plain_python(spark):
+    rng = random.Random(5)
+    own = [f"w{i}" for i in range(1200)]
+    texts = {"clean": " ".join(own[:40]), "100 repeated": " ".join(own + own[:100]), "101 repeated": " ".join(own + own[:101])}
+    for i in range(60):
+        texts[f"made up {i}"] = "".join(rng.choice(["é#", "<b>", "c|", "$d", *own[:30]]) + rng.choice(" \t\n\n") for _ in range(rng.randint(0, 60)))
+    got = quality_rules.judge_repetition(spark.createDataFrame(list(texts.items()), "name string, text string"))
+    rows = {r.name: r for r in got.select("name", "measures.*", "base_failed", "kept").collect()}
+    for name, text in texts.items():
+        words, row = text.split(), rows[name]
+        lines = [line for line in text.split("\n") if line.split()]
+        windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+        seen = Counter(windows)
+        repeated = len({i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(5)})
+        counts = len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), repeated
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == counts
+        assert row.base_failed == (len(words) < 10 or 100 * repeated > 20 * len(words))
+        assert row.kept == (not row.base_failed and name != "101 repeated")
+    assert rows["clean"].kept and rows["100 repeated"].kept and not rows["101 repeated"].base_failed
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_edit_join_finds_every_pair(spark, edits):
     rng = random.Random(edits)
