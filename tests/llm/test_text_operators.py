@@ -243,3 +243,35 @@ def test_a_line_with_one_changed_word_is_a_repeat(spark):
     cleaned = line_dedup.drop_repeated_lines(docs)
     assert cleaned.columns == docs.columns
     assert sorted(map(tuple, cleaned.collect())) == [rows[0], (2, "second", 6, None), rows[2], rows[3]]
+
+
+def test_crowded_lines_one_edit_apart_form_the_classes_of_brute_force(spark):
+    # Made-up lines: three originals, each with many variants that share most segments.
+    draw = random.Random(3)
+    lines = set()
+    for base in ("abcdefghijklmnopqrstuvwxyz0123456789ABCDEFGHIJ", "mnbvcxzlkj", "qwertyuiopasd"):
+        for _ in range(90):
+            letters = list(base)
+            for _ in range(draw.choice((1, 1, 2))):
+                at = draw.randrange(len(letters))
+                letters[at : at + draw.choice((0, 1, 1))] = draw.choice(("", "X", "Y", "Z"))
+            lines.add("".join(letters))
+    lines = sorted(lines)
+
+    def near(a: str, b: str) -> bool:
+        a, b = sorted((a, b), key=len)
+        same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+        return a[same:] == b[same + 1 :] or (len(a) == len(b) and a[same + 1 :] == b[same + 1 :])
+
+    def classes(pairs: set[tuple[int, int]]) -> list[int]:
+        found = list(range(len(lines)))
+        for u, v in pairs:
+            found = [min(found[u], found[v]) if c in (found[u], found[v]) else c for c in found]
+        return found
+
+    expected = {(i, j) for j in range(len(lines)) for i in range(j) if near(lines[i], lines[j])}
+    table = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    links = line_dedup.similar_lines(table, 1, WorkTables(spark, "lines"), bucket=2, stars=True).collect()
+    links = {tuple(sorted(link)) for link in links}
+    assert links <= expected
+    assert classes(links) == classes(expected)
