@@ -9,23 +9,29 @@ The same search runs over characters and over words, where a changed word is one
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.llm.components import connected_components
 from tabprep.llm.tables import WorkTables
+from tabprep.llm.words import mix, slices, words_of
 
 POWERS = ",".join(str(1 << i) for i in range(20, -1, -1))
 
 
-def _pieces(edits: int) -> str:
+def _pieces(edits: int, delta: str = "delta", placed: bool = True) -> str:
     """SQL for the substrings of ``rest`` to probe with for a partner that is ``delta``
     characters shorter, as structs of key, place, size and ``indexed``.
 
     For partners of equal length, the unshifted substrings are the segments of ``rest``
     itself.  They are marked as ``indexed`` and serve as index entries and as probes.
+    Without ``placed`` the structs have only ``key`` and ``indexed``.
     """
-    parts = edits + 1
+    parts, which = edits + 1, delta
 
     def pieces(delta: int, places: list[tuple[int, int]]) -> str:
         size = f"(chars - {delta})" if delta else "chars"
@@ -35,14 +41,15 @@ def _pieces(edits: int) -> str:
             start = "(" + " + ".join([str(shift), *(f"(({size} + {j}) div {parts})" for j in range(i))]) + ")"
             part = f"substring(rest, {start} + 1, {length})"
             indexed = str(delta == 0 and shift == 0).lower()
-            made.append(f"struct(xxhash64(scope, {size}, {i}, {part}) as key, {start} as at, {length} as size, {indexed} as indexed)")
+            place = f"{start} as at, {length} as size, " if placed else ""
+            made.append(f"struct(xxhash64(scope, {size}, {i}, {part}) as key, {place}{indexed} as indexed)")
         return f"array({', '.join(made)})"
 
     cases = []
     for delta in range(parts):
         shifts = {i: range(max(-i, delta - (edits - i)), min(i, delta + edits - i) + 1) for i in range(parts)}
         cases.append(f"when {delta} then {pieces(delta, [(i, shift) for i in shifts for shift in shifts[i]])}")
-    return f"case delta {' '.join(cases)} end"
+    return f"case {which} {' '.join(cases)} end"
 
 
 def banded_distance(a: str, b: str, edits: int) -> Column:
@@ -89,20 +96,89 @@ def words_as_characters(line: str) -> str:
     return f"decode(unhex(array_join(transform({words}, word -> {code}), '')), 'UTF-32')"
 
 
-def share_half_the_words(lines: DataFrame, min_words: int, work: WorkTables) -> DataFrame:
-    """Ids of the lines (``id``, ``line``) that begin or end with the same half of their words
-    as another one that is as long or one word shorter; no others can be one word apart."""
-    words = r"array_remove(split(line, '[ \\t\\x0B\\f\\r]+'), '') as words"
+def words_in(line: str) -> Column:
+    """The words of the string column ``line``."""
+    return F.array_remove(F.split(line, r"[ \t\x0B\f\r]+"), "")
+
+
+def _half_keys(min_words: int) -> str:
+    """SQL for the hashes of both halves of ``words``, at their own number and for a line one
+    word shorter.  Lines that are one word apart have one of these in common."""
     keys = []
-    for size in ("size(words)", "(size(words) - 1)"):
-        keys.append(f"xxhash64({size}, 0, slice(words, 1, {size} div 2))")
-        keys.append(f"xxhash64({size}, 1, slice(words, 1 + size(words) - ({size} - {size} div 2), {size} - {size} div 2))")
-    halves = lines.selectExpr("id", words).selectExpr("id", f"if(size(words) >= {min_words}, array({', '.join(keys)}), null) as keys")
-    found = work.keep(halves, "halves").selectExpr("id", "posexplode(keys) as (at, key)")
-    # The first two keys stand for the line at its own length, the others look for a shorter one.
-    shared = found.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min("at").alias("at"))
-    shared = shared.filter("low < high and at < 2")
-    return work.keep(found.join(shared, "key", "left_semi").select("id").distinct(), "alike")
+    for size, indexed in (("size(words)", "true"), ("(size(words) - 1)", "false")):
+        rest = f"({size} - {size} div 2)"
+        for half, words in enumerate((f"slice(words, 1, {size} div 2)", f"slice(words, 1 + size(words) - {rest}, {rest})")):
+            keys.append(f"struct(xxhash64({size}, {half}, {words}) as key, {indexed} as indexed)")
+    return f"if(size(words) >= {min_words}, array({', '.join(keys)}), array())"
+
+
+def _having(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """``rows`` whose hash in ``column`` is among ``values``, which has each once.
+
+    A table of bits, never larger than a million rows, goes to every executor and leaves out
+    most other rows before the join, so that few rows are shuffled.
+    """
+    word, bit = f"{column} & 1048575", f"shiftleft(1L, cast(shiftright({column}, 20) & 63 as int))"
+    bits = values.selectExpr(f"{word} as _word", f"{bit} as _bit").groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    likely = rows.join(F.broadcast(bits), F.expr(word) == F.col("_word")).filter(f"(_bits & {bit}) != 0").drop("_word", "_bits")
+    # Not a semi join: Spark would move that before the other one.
+    return likely.join(values, column)
+
+
+def _lines_sharing_segments(keyed: DataFrame, long: DataFrame, work: WorkTables) -> DataFrame:
+    """Each line of ``long`` (``id``, ``line``) once that shares one of its ``keys`` in
+    ``keyed`` with another line; no other lines can be similar."""
+    found = keyed.selectExpr("id", "inline(keys)")
+    shared = found.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.bool_or("indexed").alias("indexed"))
+    shared = work.keep(shared.filter("low < high and indexed").select("key"), "shared")
+    ids = work.keep(_having(found.select("id", "key"), "key", shared).select("id").distinct(), "sharing")
+    return work.keep(_having(long, "id", ids).dropDuplicates(["id"]), "long")
+
+
+def _word_gap_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of each line: of its words but for the one in each place (kind 0), of its words
+    with one left out and the others moved up (1), and of all its words (2)."""
+    for batch in batches:
+        for low, high in slices(batch.column(1)):
+            ids, words = batch.column(0).slice(low, high - low), words_of(batch.column(1).slice(low, high - low))
+            hashes, rows = words.hashes(), words.rows
+            begin, end, here = words.first[rows], words.first[rows + 1], np.arange(len(rows))
+            at = (here - begin).astype(np.uint64)
+            placed, moved = mix(hashes + mix(at + np.uint64(1))), mix(hashes + mix(at))
+            sums, moved_sums = (np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)]) for values in (placed, moved))
+            whole = sums[words.first[1:]] - sums[words.first[:-1]]
+            changed = mix(whole[rows] - placed + mix(at + np.uint64(1)))
+            without = sums[here] - sums[begin] + moved_sums[end] - moved_sums[here + 1]
+            # Of equal words in a row, any one left out gives the same line.
+            new = (at == 0) | (hashes != np.roll(hashes, 1))
+            keys = np.concatenate([changed, without[new], whole]).view(np.int64)
+            owners = ids.take(pa.array(np.concatenate([rows, rows[new], np.arange(len(ids))])))
+            kinds = np.repeat(np.arange(3, dtype=np.int32), [len(changed), new.sum(), len(whole)])
+            yield pa.RecordBatch.from_arrays([owners, pa.array(keys), pa.array(kinds)], ["id", "key", "kind"])
+
+
+def count_lines_a_word_apart(lines: DataFrame, work: WorkTables) -> DataFrame:
+    """``links`` of each line (``id``, ``line``): the number of others with the same words but
+    for one that is changed, added or missing.
+
+    The lines are counted by what they have in common, not in pairs, so a large group of
+    similar lines costs no more than its words.
+    """
+    keys = work.keep(lines.select("id", "line").mapInArrow(_word_gap_batches, "id bigint, key bigint, kind int"), "gaps")
+    counts = keys.groupBy("key").agg(F.count("id").alias("n"), F.count_if(F.col("kind") == 2).alias("whole")).filter("n > 1")
+    # Lines with the very same words meet in every place, and count once.
+    per_line = keys.join(counts, "key").groupBy("id").agg(
+        F.expr("sum(case kind when 0 then n when 1 then whole else n - 1 end) as n"),
+        F.expr("count_if(kind = 0) as places"), F.expr("max(if(kind = 2, whole, 1)) as same"),
+    )
+    return per_line.selectExpr("id", "n - places * same as links")
+
+
+def _a_word_apart(a: str, b: str) -> str:
+    """SQL for whether the arrays ``a`` and ``b`` differ by one word at most."""
+    differ = f"cast(array_position(zip_with({a}, {b}, (x, y) -> x <=> y), false) as int)"
+    tail = lambda one, other: f"slice({one}, {differ} + if(size({one}) >= size({other}), 1, 0), size({one}) + 1)"
+    return f"({differ} = 0 or {tail(a, b)} = {tail(b, a)})"
 
 
 def _one_place_apart(hits: DataFrame, rests: DataFrame) -> DataFrame:
@@ -168,6 +244,38 @@ def similar_lines(lines: DataFrame, edits: int, work: WorkTables, bucket: int =
     return sides.filter(banded_distance("a", "b", edits)).select("u", "v")
 
 
+def line_classes(
+    texts: DataFrame, text: str = "text", doc_id: str = "doc_id", edits: int = 1, min_chars: int = 20, min_words: int = 5
+) -> DataFrame:
+    """Lines that have an equal or similar one, as ``repeated_lines`` describes them, with
+    ``repeats``: false for the first line of each class."""
+    work = WorkTables(texts.sparkSession, "lines")
+    split = texts.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "content"))
+    filled = split.filter(F.col("content").rlike(r"[^ \t\n\x0B\f\r]")).withColumn("id", F.xxhash64("content"))
+    long = F.char_length("content") >= min_chars
+    pieces = [_pieces(edits, str(delta), placed=False) for delta in range(edits + 1)]
+    keyed = filled.select("*", F.col("content").alias("rest"), F.char_length("content").alias("chars"), F.lit(0).cast("bigint").alias("scope"), words_in("content").alias("words"))
+    keyed = keyed.withColumn("keys", F.when(long, F.expr(f"concat({', '.join(pieces)}, {_half_keys(min_words)})")))
+    keyed = work.keep(keyed.select("doc_id", "text_hash", "line", "id", "keys"), "places")
+    lines = _lines_sharing_segments(keyed, filled.filter(long).select("id", F.col("content").alias("line")), work)
+    by_letter = work.keep(similar_lines(lines, edits, work), "by-letter")
+    worded = lines.filter(F.size(words_in("line")) >= min_words)
+    by_word = work.keep(similar_lines(work.keep(worded.selectExpr("id", f"{words_as_characters('line')} as line"), "worded"), 1, work, stars=True), "by-word")
+    # Lines are linked by a word through one of them.  How many are linked is counted in full.
+    linked = worded.join(by_word.select(F.explode(F.array("u", "v")).alias("id")).distinct(), "id", "left_semi")
+    words = lines.select("id", words_in("line").alias("words"))
+    sides = by_letter.join(words.toDF("u", "a"), "u").join(words.toDF("v", "b"), "v")
+    only = sides.filter(f"size(a) < {min_words} or size(b) < {min_words} or not {_a_word_apart('a', 'b')}")
+    degrees = count_lines_a_word_apart(linked, work).union(only.select(F.explode(F.array("u", "v")), F.lit(1).cast("bigint")))
+    degrees = degrees.groupBy("id").agg(F.sum("links").alias("links"))
+    classes = connected_components(by_letter.union(by_word), work).toDF("id", "class_id").join(degrees, "id")
+    places = keyed.drop("keys").join(classes, "id", "left")
+    places = work.keep(places.withColumn("class_id", F.coalesce("class_id", "id")).fillna(0, ["links"]), "classes")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "line")
+    first = places.groupBy("class_id").agg(F.min(order).alias("first"), F.count("id").alias("n")).filter("n > 1").drop("n")
+    return places.join(first, "class_id").select("doc_id", "text_hash", "line", "class_id", "links", (order != F.col("first")).alias("repeats")).distinct()
+
+
 def repeated_lines(
     texts: DataFrame, text: str = "text", doc_id: str = "doc_id", edits: int = 1, min_chars: int = 20, min_words: int = 5
 ) -> DataFrame:
@@ -178,30 +286,13 @@ def repeated_lines(
     added or left out.  Lines that are linked, directly or over others, form a class, and so do
     equal lines of any length.  The first line of a class by ``doc_id`` and position stays.
     For every other one the result has ``doc_id``, ``text_hash``, ``line`` (from 0),
-    ``class_id`` and ``links``, the number of different lines that it is linked with.  Where
-    more than 16 lines share half of their words, those that differ in the same word only are
-    linked through one of them.
+    ``class_id`` and ``links``, the number of different lines that it is linked with.
 
     Blank lines separate paragraphs and never count as repeats.  Null and empty texts and empty
     tables have no repeats.  Rows with equal ``doc_id`` and text are treated as one document.
     Lines are told apart by 64-bit hashes.
     """
-    work = WorkTables(texts.sparkSession, "lines")
-    split = texts.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "content"))
-    filled = split.filter(F.col("content").rlike(r"[^ \t\n\x0B\f\r]")).withColumn("id", F.xxhash64("content"))
-    long = filled.filter(F.char_length("content") >= min_chars)
-    by_letter = similar_lines(long.select("id", F.col("content").alias("line")), edits, work)
-    alike = share_half_the_words(long.select("id", F.col("content").alias("line")), min_words, work)
-    worded = long.join(alike, "id", "left_semi").selectExpr("id", f"{words_as_characters('content')} as line")
-    by_word = similar_lines(work.keep(worded, "worded"), 1, work, stars=True)
-    links = work.keep(by_letter.union(by_word).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct(), "links")
-    degrees = links.select(F.explode(F.array("u", "v")).alias("id")).groupBy("id").agg(F.count("id").alias("links"))
-    classes = connected_components(links, work).toDF("id", "class_id").join(degrees, "id")
-    places = filled.select("doc_id", "text_hash", "line", "id").join(classes, "id", "left")
-    places = work.keep(places.withColumn("class_id", F.coalesce("class_id", "id")).fillna(0, ["links"]), "places")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "line")
-    first = places.groupBy("class_id").agg(F.min(order).alias("first"), F.count("id").alias("n")).filter("n > 1").drop("n")
-    return places.join(first, "class_id").filter(order != F.col("first")).select("doc_id", "text_hash", "line", "class_id", "links").distinct()
+    return line_classes(texts, text, doc_id, edits, min_chars, min_words).filter("repeats").drop("repeats")
 
 
 def drop_repeated_lines(
@@ -227,13 +318,13 @@ def drop_repeated_lines(
 
 
 def repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document the lines that repeat earlier ones: their numbers and classes, and
-    how many different lines are within an edit of them."""
+    """For every document the lines that repeat earlier ones, with their numbers and classes,
+    and with how many different lines its lines are linked, first ones of a class included."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    repeats = repeated_lines(documents).groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("line", "class_id", "links"))).alias("repeats"), F.sum("links").alias("links")
-    )
+    repeat = F.when(F.col("repeats"), F.struct("line", "class_id", "links"))
+    found = line_classes(documents).groupBy("doc_id").agg(F.sort_array(F.collect_list(repeat)).alias("repeats"), F.sum("links").alias("links"))
     lines = documents.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
-    return lines.join(repeats, "doc_id", "left").select(
-        "doc_id", "n_lines", F.coalesce(F.size("repeats"), F.lit(0)).alias("n_repeated"), F.coalesce("links", F.lit(0)).alias("links"), "repeats"
+    return lines.join(found, "doc_id", "left").select(
+        "doc_id", "n_lines", F.coalesce(F.size("repeats"), F.lit(0)).alias("n_repeated"), F.coalesce("links", F.lit(0)).alias("links"),
+        F.when(F.size("repeats") > 0, F.col("repeats")).alias("repeats"),
     )

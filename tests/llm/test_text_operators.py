@@ -275,3 +275,21 @@ def test_crowded_lines_one_edit_apart_form_the_classes_of_brute_force(spark):
     links = {tuple(sorted(link)) for link in links}
     assert links <= expected
     assert classes(links) == classes(expected)
+
+
+def test_links_count_every_similar_line(spark):
+    # Made-up lines: many that differ in the same word, which are never paired up.
+    draw = random.Random(7)
+    lines = {f"the parcel number {'x' * i} left the old harbour today" for i in range(1, 40)}
+    lines |= {f"the parcel number {'x' * i} y left the old harbour today" for i in range(1, 12)}
+    lines |= {"the parcel number left the old harbour today", "the parcel  number x left the old harbour today", "theparcel number x left the old harbour today"}
+    lines |= {" ".join(draw.choice(("lorem", "ipsum")) for _ in range(draw.randint(4, 7))) for _ in range(60)}
+    lines = sorted(line for line in lines if len(line) >= 20)
+
+    def near(a, b):
+        words = a.split(), b.split()
+        return word_edits(a, b) <= 1 or (min(map(len, words)) >= 5 and word_edits(*words) <= 1)
+
+    expected = {i: sum(near(a, b) for b in lines if b != a) for i, a in enumerate(lines)}
+    found = line_dedup.line_classes(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")).collect()
+    assert {i: n for i, n in expected.items() if n} == {r.doc_id: r.links for r in found}
