@@ -2,11 +2,13 @@
 
 The search is exact, and its cost follows the number of places rather than its square.  Known
 places are summed up in a grid of cells inside cells.  Every place with a gap goes down from
-the largest cell and leaves out the cells that lie further away than a place it has met.
+the largest cell and leaves out the cells that lie further away than a place it has met,
+at first one from its own neighbourhood.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -31,7 +33,7 @@ def _known_and_missing(places: DataFrame, columns: Sequence[str]) -> tuple[DataF
     unit = max(high_x - low_x, high_y - low_y) / (1 << GRID_BITS) or 1.0
     grid = [f"cast(floor(({c} / 2 - {low!r}D) / {unit!r}D) as bigint) as cell_{c}" for c, low in (("x", low_x), ("y", low_y))]
     known = each.filter("known is not null").selectExpr("kind", "x", "y", "known.id", "known.code", *grid)
-    return stored(known, "known-places"), each.filter("known is null and gap").select("kind", "x", "y")
+    return stored(known, "known-places"), each.filter("known is null and gap").selectExpr("kind", "x", "y", *grid)
 
 
 def _cells(known: DataFrame, bits: int) -> DataFrame:
@@ -44,18 +46,38 @@ def _cells(known: DataFrame, bits: int) -> DataFrame:
     return cells.selectExpr("*", *outer, "west < east or south < north as several")
 
 
-def _nearest(known: DataFrame, missing: DataFrame) -> DataFrame:
-    """``code`` of the nearest known place for each missing one (``kind``, ``x``, ``y``)."""
-    open_cells = missing.selectExpr(
-        "kind", "x", "y", "0L as outer_x", "0L as outer_y", "cast(null as struct<far:double,id:bigint,code:string>) as best"
-    )
-    points = known.selectExpr(
+def _points(known: DataFrame) -> DataFrame:
+    """The known places themselves, as the last cells."""
+    return known.selectExpr(
         "kind", "cell_x as outer_x", "cell_y as outer_y", "cell_x", "cell_y", "x as west", "x as east", "y as south", "y as north",
         "struct(id, code, x, y) as one", "false as several",
     )
+
+
+def _first_guesses(known: DataFrame, missing: DataFrame, fine: int) -> DataFrame:
+    """The missing places with ``best``: a known place from the same small cell, or null.
+
+    A good guess leaves few cells to look into.  Cells have ``2 ** fine`` grid steps, and
+    larger ones serve where these are empty.
+    """
+    guessed = missing.withColumn("best", F.expr("cast(null as struct<far:double,id:bigint,code:string>)"))
+    for bits in (fine, fine + 2):
+        cell = [F.shiftright(f"cell_{c}", bits).alias(f"near_{c}") for c in "xy"]
+        cells = known.groupBy("kind", *cell).agg(F.min("id").alias("id"), F.min_by(F.struct("x", "y", "code"), "id").alias("one"))
+        own = f"if(id is null, null, struct({_squared('one.x - x', 'one.y - y')} as far, id, one.code as code))"
+        guessed = guessed.select("*", *cell).join(cells, ["kind", "near_x", "near_y"], "left")
+        guessed = guessed.selectExpr("kind", "x", "y", "cell_x", "cell_y", f"least(best, {own}) as best")
+    return guessed
+
+
+def _nearest(known: DataFrame, missing: DataFrame) -> DataFrame:
+    """``code`` of the nearest known place for each missing one (``kind``, ``x``, ``y``)."""
+    # Cells of this size hold about one known place each, if these are spread evenly.
+    fine = max(GRID_BITS - int(math.log2(max(known.count(), 1)) / 2), 0)
+    open_cells = _first_guesses(known, missing, fine).selectExpr("kind", "x", "y", "0L as outer_x", "0L as outer_y", "best")
     found = []
     for bits in [*range(GRID_BITS, -1, -LEVEL_BITS), None]:
-        cells = points if bits is None else _cells(known, bits)
+        cells = _points(known) if bits is None else _cells(known, bits)
         if bits is not None and GRID_BITS - bits <= 6:
             cells = F.broadcast(cells)  # at most 65 x 65 cells for each column
         aside = "greatest(west - x, x - east, 0D)", "greatest(south - y, y - north, 0D)"
@@ -70,6 +92,11 @@ def _nearest(known: DataFrame, missing: DataFrame) -> DataFrame:
         open_cells = level.filter("open").selectExpr("kind", "x", "y", "cell_x as outer_x", "cell_y as outer_y", "best")
         if open_cells.isEmpty():
             break
+        if bits is not None and bits <= fine:
+            # Few cells are still crowded; the places in all others are done with.
+            cell = [F.shiftright(f"cell_{c}", bits) == F.col(f"outer_{c}") for c in "xy"]
+            crowded = open_cells.select(F.col("kind").alias("_kind"), "outer_x", "outer_y").distinct()
+            known = stored(known.join(crowded, [F.col("kind") == F.col("_kind"), *cell], "left_semi"), "known-places")
     return reduce(DataFrame.union, found).groupBy("kind", "x", "y").agg(F.min("best").alias("best")).select("kind", "x", "y", "best.code")
 
 

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tabprep.operators.nearest import fill_from_nearest
+from tabprep.operators.nearest import _first_guesses, fill_from_nearest
 
 SCHEMA = "id bigint, lat double, lon double, zip int, area string, x string, best int"
 
@@ -56,3 +56,10 @@ def test_no_rows_and_no_places(spark):
     assert fill_from_nearest(none, ["zip"], "id", "lat", "lon").isEmpty()
     unplaced = spark.createDataFrame([(1, None, 2.0, None, "a", None, 3)], SCHEMA)
     assert fill_from_nearest(unplaced, ["zip"], "id", "lat", "lon").collect() == unplaced.collect()
+
+
+def test_search_starts_from_a_place_close_by(spark):
+    known = spark.range(4096).selectExpr("0 as kind", "id % 64 * 1D as x", "id div 64 * 1D as y", "id", "'a' as code", "id % 64 as cell_x", "id div 64 as cell_y")
+    missing = spark.createDataFrame([(0, 40.5, 20.5, 40, 20), (0, 3.5, 60.5, 3, 60)], "kind int, x double, y double, cell_x bigint, cell_y bigint")
+    guesses = _first_guesses(known, missing, 0).collect()
+    assert len(guesses) == 2 and all(r.best.far <= 2 * 4**2 for r in guesses)
