@@ -40,7 +40,7 @@ def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 def seeds_of(column: pa.Array) -> tuple[np.ndarray, ...]:
     """Seeds of each text: row, hash, first word, the byte position and size of the text around
-    it that is to be aligned, and whether the text has this hash for the first time.
+    it that is to be aligned, and how often the text had this hash before.
 
     Of every ``WINDOW`` successive word runs the one with the smallest hash is a seed, so
     texts that share ``WINDOW + SEED_WORDS - 1`` words in a row share a seed.  Each seed comes
@@ -70,20 +70,20 @@ def seeds_of(column: pa.Array) -> tuple[np.ndarray, ...]:
     order = np.lexsort((places, found, rows))
     first = np.ones(len(order), bool)
     first[1:] = (rows[order][1:] != rows[order][:-1]) | (found[order][1:] != found[order][:-1])
-    leading = np.empty(len(order), bool)
-    leading[order] = first
+    here, before = np.arange(len(order)), np.empty(len(order), np.int64)
+    before[order] = here - np.maximum.accumulate(np.where(first, here, 0))
     start = words.starts[np.maximum(places - WORDS_BEFORE, words.first[rows])]
     end = words.ends[np.minimum(places + WORDS_AFTER, words.first[rows + 1] - 1)]
-    return rows, found.view(np.int64), places - words.first[rows], start - words.text_starts[rows], end - start, leading
+    return rows, found.view(np.int64), places - words.first[rows], start - words.text_starts[rows], end - start, before
 
 
 def _seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, high in slices(batch.column(1)):
-            rows, hashes, words, places, sizes, leading = seeds_of(batch.column(1).slice(low, high - low))
+            rows, hashes, words, places, sizes, before = seeds_of(batch.column(1).slice(low, high - low))
             ids = batch.column(0).slice(low, high - low).take(pa.array(rows))
-            columns = [ids, pa.array(hashes), pa.array(words.astype(np.int32)), pa.array(places), pa.array(sizes.astype(np.int32)), pa.array(leading)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "seed", "word", "place", "size", "leading"])
+            columns = [ids, pa.array(hashes), pa.array(words.astype(np.int32)), pa.array(places), pa.array(sizes.astype(np.int32)), pa.array(before.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "seed", "word", "place", "size", "nth"])
 
 
 def chains(anchors: list[tuple[int, int]]) -> list[list[int]]:
@@ -246,19 +246,23 @@ def shared_passages(texts: DataFrame, text: str = "text", doc_id: str = "doc_id"
     Every occurrence of a seed is matched with the smallest ``doc_id`` that has its few words
     and with the smallest that has the long run of words from there on.  So the work grows
     with the number of occurrences however many documents share a passage, and documents that
-    only have the same common phrases do not hide the one that has the passage.
+    only have the same common phrases do not hide the one that has the passage.  If that
+    document repeats the seed, the first occurrence is matched with its first, the second with
+    its second and so on, over again after its last: copies of a text that repeats itself give
+    one long chain instead of one for each occurrence.
     Null and empty texts have no passages, and rows with a null ``doc_id`` are left out.
     Rows that share a ``doc_id`` are not compared with each other.
     """
     work = WorkTables(texts.sparkSession, "passages")
     plain = texts.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).filter("doc_id is not null")
-    seeds = work.keep(plain.mapInArrow(_seed_batches, "doc_id bigint, seed bigint, word int, place bigint, size int, leading boolean"), "seeds")
+    seeds = work.keep(plain.mapInArrow(_seed_batches, "doc_id bigint, seed bigint, word int, place bigint, size int, nth int"), "seeds")
     # Most seeds occur in one document only, so the places are fetched for the others alone.
-    sources = seeds.groupBy("seed").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
-    hits = work.keep(seeds.join(sources.filter("source < last").drop("last"), "seed"), "hits")
-    origins = hits.filter("doc_id = source and leading").dropDuplicates(["seed"])
-    origins = origins.selectExpr("seed", "word as source_word", "place as source_place", "size as source_size")
-    matches = hits.filter("doc_id > source").join(origins, "seed")
+    sources = seeds.groupBy("seed").agg(F.expr("min(struct(doc_id, -nth as nth)) as source"), F.max("doc_id").alias("last"))
+    sources = sources.filter("source.doc_id < last").selectExpr("seed", "source.doc_id as source", "1 - source.nth as times")
+    hits = work.keep(seeds.join(sources, "seed").withColumn("nth", F.expr("nth % times")).drop("times"), "hits")
+    origins = hits.filter("doc_id = source").dropDuplicates(["seed", "nth"])
+    origins = origins.selectExpr("seed", "nth", "word as source_word", "place as source_place", "size as source_size")
+    matches = hits.filter("doc_id > source").join(origins, ["seed", "nth"])
     per_text = matches.groupBy("doc_id").agg(F.collect_list(F.struct("source", "word", "source_word", "place", "source_place", "size", "source_size")).alias("matches"))
     spans = work.keep(
         per_text.mapInArrow(_chain_batches, "doc_id bigint, source_id bigint, here bigint, here_end bigint, there bigint, there_end bigint"), "chains"

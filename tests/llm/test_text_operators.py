@@ -144,6 +144,16 @@ def test_passages_of_long_words_are_found_whole(spark):
     assert sorted((r["doc_id"], r["words"], r["start"], r["end"]) for r in found) == [(i, 51, 30 * 61, 81 * 61 - 1) for i in range(1, 40, 2)]
 
 
+def test_copies_of_a_text_that_repeats_itself_share_one_passage(spark, monkeypatch):
+    # Made-up text: one sentence over and over.
+    text = " ".join(" ".join(f"w{i}" for i in range(30)) for _ in range(60))
+    stored, keep = {}, WorkTables.keep
+    monkeypatch.setattr(WorkTables, "keep", lambda self, df, name: stored.setdefault(name, keep(self, df, name)))
+    found = substring_dedup.shared_passages(spark.createDataFrame([(i, text) for i in range(8)], "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["start"], r["end"], r["source_ids"]) for r in found) == [(i, 0, len(text), [0]) for i in range(1, 8)]
+    assert stored["chains"].count() <= 4 * 7
+
+
 def test_block_names_tell_texts_apart(spark, odd):
     docs = spark.createDataFrame([(1, "ab" * 30), (2, "ab" * 30), (3, "ab" * 29 + "ac"), (4, "ab")], "doc_id long, text string")
     groups = {r["doc_id"]: (r["keep_id"], r["kept"]) for r in exact_dedup.exact_groups(docs, block_bytes=4).collect()}
