@@ -9,16 +9,11 @@ The same search runs over characters and over words, where a changed word is one
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.llm.components import connected_components
 from tabprep.llm.tables import WorkTables
-from tabprep.llm.words import mix, slices, words_of
 
 POWERS = ",".join(str(1 << i) for i in range(20, -1, -1))
 
@@ -135,26 +130,22 @@ def _lines_sharing_segments(keyed: DataFrame, long: DataFrame, work: WorkTables)
     return work.keep(_having(long, "id", ids).dropDuplicates(["id"]), "long")
 
 
-def _word_gap_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of each line: of its words but for the one in each place (kind 0), of its words
-    with one left out and the others moved up (1), and of all its words (2)."""
-    for batch in batches:
-        for low, high in slices(batch.column(1)):
-            ids, words = batch.column(0).slice(low, high - low), words_of(batch.column(1).slice(low, high - low))
-            hashes, rows = words.hashes(), words.rows
-            begin, end, here = words.first[rows], words.first[rows + 1], np.arange(len(rows))
-            at = (here - begin).astype(np.uint64)
-            placed, moved = mix(hashes + mix(at + np.uint64(1))), mix(hashes + mix(at))
-            sums, moved_sums = (np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)]) for values in (placed, moved))
-            whole = sums[words.first[1:]] - sums[words.first[:-1]]
-            changed = mix(whole[rows] - placed + mix(at + np.uint64(1)))
-            without = sums[here] - sums[begin] + moved_sums[end] - moved_sums[here + 1]
-            # Of equal words in a row, any one left out gives the same line.
-            new = (at == 0) | (hashes != np.roll(hashes, 1))
-            keys = np.concatenate([changed, without[new], whole]).view(np.int64)
-            owners = ids.take(pa.array(np.concatenate([rows, rows[new], np.arange(len(ids))])))
-            kinds = np.repeat(np.arange(3, dtype=np.int32), [len(changed), new.sum(), len(whole)])
-            yield pa.RecordBatch.from_arrays([owners, pa.array(keys), pa.array(kinds)], ["id", "key", "kind"])
+def _word_gaps(lines: DataFrame) -> DataFrame:
+    """Keys of each line (``id``, ``line``): of its words but for the one in each place (kind 0),
+    of its words with one left out and the others moved up (1), and of all its words (2).
+
+    A key is the exclusive or of the hashes of words with their places, so running totals
+    give all keys of a line in one pass over its words.
+    """
+    # Of equal words in a row, any one left out gives the same line.
+    hashes = "struct(xxhash64(word, i) as here, xxhash64(word, i - 1) as moved, word <=> get(words, i - 1) as again)"
+    words = lines.select("id", words_in("line").alias("words")).selectExpr("id", f"posexplode(transform(words, (word, i) -> {hashes})) as (at, word)")
+    sums = words.selectExpr(
+        "id", "at", "word.*", "bit_xor(word.here) over (partition by id) as whole", "bit_xor(word.moved) over (partition by id) as shifted",
+        "bit_xor(word.here ^ word.moved) over (partition by id order by at rows unbounded preceding) as so_far",
+    )
+    keys = "struct(xxhash64(whole ^ here, at) as key, 0 as kind)", "if(again, null, struct(so_far ^ here ^ shifted as key, 1 as kind))", "if(at = 0, struct(whole as key, 2 as kind), null)"
+    return sums.selectExpr("id", f"inline(array({', '.join(keys)}))").filter("key is not null")
 
 
 def count_lines_a_word_apart(lines: DataFrame, work: WorkTables) -> DataFrame:
@@ -164,7 +155,7 @@ def count_lines_a_word_apart(lines: DataFrame, work: WorkTables) -> DataFrame:
     The lines are counted by what they have in common, not in pairs, so a large group of
     similar lines costs no more than its words.
     """
-    keys = work.keep(lines.select("id", "line").mapInArrow(_word_gap_batches, "id bigint, key bigint, kind int"), "gaps")
+    keys = work.keep(_word_gaps(lines), "gaps")
     counts = keys.groupBy("key").agg(F.count("id").alias("n"), F.count_if(F.col("kind") == 2).alias("whole")).filter("n > 1")
     # Lines with the very same words meet in every place, and count once.
     per_line = keys.join(counts, "key").groupBy("id").agg(

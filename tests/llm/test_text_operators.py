@@ -303,3 +303,10 @@ def test_links_count_every_similar_line(spark):
     expected = {i: sum(near(a, b) for b in lines if b != a) for i, a in enumerate(lines)}
     found = line_dedup.line_classes(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")).collect()
     assert {i: n for i, n in expected.items() if n} == {r.doc_id: r.links for r in found}
+
+
+def test_lines_are_joined_without_python_workers(spark, monkeypatch):
+    lines = [f"the parcel number {i} left harbour today" for i in range(20)]
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id bigint, text string").localCheckpoint()
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-python")
+    assert {r.links for r in line_dedup.line_classes(docs).collect()} == {19}
