@@ -172,66 +172,67 @@ def _a_word_apart(a: str, b: str) -> str:
     return f"({differ} = 0 or {tail(a, b)} = {tail(b, a)})"
 
 
-def _one_place_apart(hits: DataFrame, rests: DataFrame) -> DataFrame:
-    """Links (u, v) in groups of lines that share a segment and differ by one edit in the rest.
+def _one_place_apart(hits: DataFrame, rests: DataFrame, work: WorkTables, stars: bool) -> DataFrame:
+    """Groups (``key``) of lines that share a segment and differ by one edit in the rest, with
+    ``id``, ``delta`` and ``indexed`` as in ``hits``.
 
-    The short rests are compared with one character left out, each in turn.  Lines that are
-    then equal are linked to the smallest id among them, so the number of links is linear.
+    Each rest of n characters is cut into blocks of about the root of n.  Lines one edit apart
+    agree outside one block, and in it once a character is left out, each in turn.  With
+    ``stars`` only the smallest id of a group is ``indexed``.
     """
-    rests = hits.join(rests, "row").selectExpr("key", "id", "indexed", "concat(left(rest, at), substring(rest, at + size + 1)) as rest")
-    without = "posexplode(transform(sequence(1, char_length(rest)), j -> concat(left(rest, j - 1), substring(rest, j + 1)))) as (place, rest)"
-    gaps = rests.filter("rest != ''").selectExpr("key", "id", "indexed", without)
-    changed, spot = gaps.filter("indexed"), ["key", "place", "rest"]
-    stars = changed.join(changed.groupBy(spot).agg(F.min("id").alias("u")), spot).select("u", F.col("id").alias("v"))
-    shorter = rests.filter("indexed").groupBy("key", "rest").agg(F.min("id").alias("u"))
-    longer = gaps.filter("not indexed").select("key", "rest", F.col("id").alias("v"))
-    return stars.union(shorter.join(longer, ["key", "rest"]).select("u", "v")).filter("u != v")
+    rests = hits.join(rests, "row").selectExpr(
+        "key", "id", "delta", "indexed", "concat(left(rest, at), substring(rest, at + size + 1)) as rest", "left", "cast(ceil(sqrt(greatest(left, 1))) as int) as step"
+    )
+    blocks = rests.selectExpr("*", "explode(sequence(0, greatest(left - 1, 0) div step)) as block").selectExpr(
+        "id", "delta", "indexed", "substring(rest, block * step + 1, step + delta) as inner",
+        "xxhash64(key, block, left(rest, block * step), substring(rest, (block + 1) * step + delta + 1)) as outer",
+    )
+    blocks = work.keep(blocks, "blocks")
+    outer = blocks.groupBy("outer").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.bool_or("indexed").alias("any"))
+    blocks = blocks.join(outer.filter("low < high and any").select("outer"), "outer")
+    # Place 0 leaves nothing out: so a line meets those that are one character longer.
+    gaps = blocks.selectExpr("*", "explode(sequence(0, char_length(inner))) as at").filter("indexed or at > 0")
+    gaps = gaps.selectExpr("xxhash64(outer, if(indexed, at, 0), concat(left(inner, at - 1), substring(inner, at + 1))) as key", "id", "delta", "indexed")
+    gaps = work.keep(gaps, "places")
+    shared = gaps.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.expr("min(if(indexed, id, null)) as first"))
+    found = gaps.join(shared.filter("low < high and first is not null"), "key")
+    return found.selectExpr("key", "id", "delta", "id = first as indexed" if stars else "indexed")
 
 
 def similar_lines(lines: DataFrame, edits: int, work: WorkTables, bucket: int = 16, stars: bool = False) -> DataFrame:
     """Pairs (u, v) of ids of different lines (``id``, ``line``) within ``edits`` edits.
 
-    ``lines`` may repeat rows.  A segment shared by more than ``bucket`` lines is not paired
-    up: what is left of these lines without the segment must itself be within ``edits``
-    edits, so the same split is applied to it, until few lines share all those segments or
-    no more than ``edits`` characters are left.  These last groups are as large as the
-    alphabet.  Where that has no bound, ``stars`` (for one edit) links lines through one of
-    them instead of in pairs, as soon as no more than ``bucket`` characters are left.
+    Each id stands in one row.  A segment shared by more than ``bucket`` lines is not paired
+    up.  For one edit, these lines are compared by what is left of them when one place is left
+    out, which takes the same few steps for lines of any length.  For more edits, what is left
+    of them without the segment must itself be within ``edits`` edits, so the same split is
+    applied to it, until few lines share all those segments or no more than ``edits``
+    characters are left.  The last groups are as large as the alphabet.  Where that has no
+    bound, ``stars`` (for one edit) links their lines through one of them instead of in pairs.
     """
-    short = bucket if stars else edits
     pieces, probes = _pieces(edits), ", ".join(map(str, range(edits + 1)))
     rows = lines.selectExpr("id", "id as row", "line as rest", "char_length(line) as chars", "0L as scope", f"explode(array({probes})) as delta")
-    pairs = texts = None
+    rests, pairs = lines.selectExpr("id as row", "line as rest"), None
+    crowd = f"n > {bucket}" if edits == 1 else f"n > {bucket} and left > {edits}"
     while True:
         found = rows.selectExpr("id", "row", "delta", "chars - delta as length", f"explode({pieces}) as piece")
         found = found.selectExpr("id", "row", "delta", "length - piece.size as left", "piece.*")
-        shared = found.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.bool_or("indexed").alias("indexed"))
-        shared = shared.filter("low < high and indexed").select("key")
-        hits = work.keep(found.join(shared, "key").distinct(), "hits")
-        if texts is None:
-            # The texts of lines with a candidate are fetched once, for all that follows.  The
-            # ids are stored first, so that Spark knows their size when it plans the join.
-            wanted = work.keep(hits.select("id").distinct(), "wanted")
-            texts = work.keep(lines.join(wanted, "id", "left_semi").distinct(), "texts")
-            rests = texts.withColumnsRenamed({"id": "row", "line": "rest"})
-        counts = hits.groupBy("key").agg(F.count_if("indexed").alias("indexed"))
-        large = counts.filter(F.col("indexed") > bucket).select("key")
-        crowded = hits.filter(F.col("left") > short).join(large, "key", "left_semi")
-        few = hits.join((large if stars else crowded.select("key").distinct()), "key", "left_anti")
-        index = few.filter("indexed").select("key", F.col("id").alias("u"))
-        probe = few.select("key", F.col("id").alias("v"), "delta")
+        shared = found.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count_if("indexed").alias("n"))
+        hits = work.keep(found.join(shared.filter("low < high and n > 0").select("key", "n"), "key"), "hits")
+        crowded, groups = hits.filter(crowd), hits.filter(f"not ({crowd})").select("key", "id", "delta", "indexed")
+        if edits == 1:
+            groups = groups.union(_one_place_apart(crowded, rests, work, stars))
+        index = groups.filter("indexed").select("key", F.col("id").alias("u"))
+        probe = groups.select("key", F.col("id").alias("v"), "delta")
         new = work.keep(index.join(probe, "key").filter("u < v or (delta > 0 and u != v)").select("u", "v").distinct(), "pairs")
-        if stars:
-            new = new.union(work.keep(_one_place_apart(hits.filter(F.col("left") <= short).join(large, "key", "left_semi"), rests), "stars"))
-        pairs = new if pairs is None else pairs.union(new)
-        if crowded.isEmpty():
+        pairs = new if pairs is None else pairs.union(new).distinct()
+        if edits == 1 or crowded.isEmpty():
             break
         rest = "concat(left(rest, at), substring(rest, at + size + 1)) as rest"
         rows = crowded.join(rests, "row").selectExpr("id", "monotonically_increasing_id() as row", rest, "key as scope", "delta")
         rows = work.keep(rows.withColumn("chars", F.char_length("rest")), "rests")
         rests = rows.select("row", "rest")
-    pairs = work.keep(pairs.distinct(), "candidates")
-    sides = pairs.join(texts.toDF("u", "a"), "u").join(texts.toDF("v", "b"), "v")
+    sides = pairs.join(lines.select("id", "line").toDF("u", "a"), "u").join(lines.select("id", "line").toDF("v", "b"), "v")
     return sides.filter(banded_distance("a", "b", edits)).select("u", "v")
 
 

@@ -310,3 +310,17 @@ def test_lines_are_joined_without_python_workers(spark, monkeypatch):
     docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id bigint, text string").localCheckpoint()
     monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-python")
     assert {r.links for r in line_dedup.line_classes(docs).collect()} == {19}
+
+
+def test_crowded_long_lines_take_as_few_steps_as_short_ones(spark, monkeypatch):
+    # Made-up lines that differ in one letter.
+    steps, keep = [], WorkTables.keep
+    monkeypatch.setattr(WorkTables, "keep", lambda self, df, name: steps.append(name) or keep(self, df, name))
+    for size in (30, 3000):
+        base = "".join(random.Random(size).choices("abcdefgh ", k=size))
+        lines = [base[:-5] + letter + base[-4:] for letter in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"] + [base[:-5] + base[-4:]]
+        table = spark.createDataFrame(list(enumerate(lines)), "id bigint, line string")
+        found = line_dedup.similar_lines(table, 1, WorkTables(spark, "test"))
+        assert found.count() == 27 * 26 // 2
+        steps.append(size)
+    assert steps.index(30) == steps.index(3000) - steps.index(30) - 1 <= 4
